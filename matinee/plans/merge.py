@@ -1,6 +1,6 @@
 """Merging deliveries into stored tables, at a cost that follows the delivery, not the history.
 
-Deliveries are numbered from 1. One that a table has already taken in changes nothing.
+A file's deliveries are numbered from 1. One that a table has already taken in changes nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -17,12 +17,22 @@ from matinee.sources.versioned import VersionedTable
 _ORIGIN = "delivery BIGINT, existed BOOLEAN"
 
 
-def merge_movies(movies: DataFrame, delivery: Delivery, number: int, target: Warehouse) -> None:
-    """Upsert delivered movies by ``mid`` into the catalogue, which starts out as ``movies``."""
-    table = _catalogue(target)
-    table.commit(movies, 0)
+def run_merge(source: Warehouse, delivery: Delivery, number: int, target: Warehouse) -> None:
+    """Upsert a delivery's movies into the catalogue, and add its ratings to the totals per movie.
+
+    Either file may be absent. The first merge starts from ``movies`` and ``ratings`` in ``source``.
+    """
     with delivery.validated(target) as typed:
-        _upsert(table, latest_movies(typed["movie_lines"]), number)
+        if "movie_lines" in typed:
+            table = _catalogue(target)
+            table.commit(source.read("movies"), 0)
+            _upsert(table, latest_movies(typed["movie_lines"]), number)
+        if "rating_lines" in typed:
+            table = _totals(target)
+            table.commit(score_totals(source.read("ratings"), "mid"), 0)
+            delivered = score_totals(typed["rating_lines"], "mid")
+            touched = table.read().join(delivered, "mid", "left_semi").select(*delivered.columns)
+            _upsert(table, merge_totals(touched.union(delivered), "mid"), number)
 
 
 def merged_movies(target: Warehouse) -> DataFrame:
@@ -30,16 +40,6 @@ def merged_movies(target: Warehouse) -> DataFrame:
     return _with_status(_catalogue(target))
 
 
-def merge_ratings(ratings: DataFrame, delivery: Delivery, number: int, target: Warehouse) -> None:
-    """Add delivered ratings to the totals per movie, which start out as those of ``ratings``."""
-    table = _totals(target)
-    table.commit(score_totals(ratings, "mid"), 0)
-    with delivery.validated(target) as typed:
-        delivered = score_totals(typed["rating_lines"], "mid")
-        touched = table.read().join(delivered, "mid", "left_semi").select(*delivered.columns)
-        _upsert(table, merge_totals(touched.union(delivered), "mid"), number)
-
-
 def merged_totals(target: Warehouse) -> DataFrame:
     """The totals per movie, with a ``status`` as in :func:`merged_movies`."""
     return _with_status(_totals(target))

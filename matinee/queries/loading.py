@@ -90,15 +90,14 @@ def lookup_by_movie(spark: SparkSession, folder: str) -> DataFrame:
 def merge_movie_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The stored catalogue after upserting the delivered movies."""
     source, target = Warehouse(spark, folder), Warehouse.temporary(spark)
-    merge.merge_movies(source.read("movies"), Delivery.stored_in(source, "movie_lines"), 1, target)
+    merge.run_merge(source, Delivery.stored_in(source, "movie_lines"), 1, target)
     return merge.merged_movies(target)
 
 
 def merge_delivery_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The stored counts and means per movie after merging in the delivered ratings."""
     source, target = Warehouse(spark, folder), Warehouse.temporary(spark)
-    delivery = Delivery.stored_in(source, "rating_lines")
-    merge.merge_ratings(source.read("ratings"), delivery, 1, target)
+    merge.run_merge(source, Delivery.stored_in(source, "rating_lines"), 1, target)
     return with_mean(merge.merged_totals(target)).select("mid", "n_ratings", "avg_score", "status")
 
 

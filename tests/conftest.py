@@ -5,6 +5,7 @@ import pytest
 
 from matinee.session import build_session, overridden
 from matinee.sources.tables import Warehouse
+from tests import odd_tables
 from tests.helpers import TINY_LIMITS
 
 
@@ -29,6 +30,17 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory) -> Path:
+    return odd_tables.write_tables(tmp_path_factory.mktemp("odd"), odd_tables.ROWS)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory) -> Path:
+    no_rows = dict.fromkeys(odd_tables.ROWS, ())
+    return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), no_rows)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -24,10 +24,14 @@ TINY_LIMITS = {
 }
 
 
-def table(spark: SparkSession, schema: str, rows) -> DataFrame:
+def arrow_table(schema: str, rows) -> pa.Table:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def table(spark: SparkSession, schema: str, rows) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def vectors(spark: SparkSession, by_id: dict) -> Vectors:
