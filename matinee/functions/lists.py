@@ -1,5 +1,7 @@
 """Expressions on ranked lists, arrays of ``(mid, score)``. They work in the row, unshuffled."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from matinee.functions.numbers import is_finite
 from matinee.schemas import RECS
 
 
-def entry(mid: Column, score: Column) -> Column:
-    return F.struct(mid.alias("mid"), score.alias("score"))
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing the value once however often the body's lambdas use it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def or_empty(recs: Column | str) -> Column:
@@ -28,16 +31,19 @@ def entries_above(recs: Column | str, threshold: float) -> Column:
 
 def last_entries(recs: Column | str) -> Column:
     """One entry per movie, in no particular order: the last usable one."""
-    placed = F.transform(
-        usable_entries(recs),
-        lambda e, place: F.struct(e.mid.alias("mid"), place.alias("place"), e.alias("entry")),
-    )
+
+    def with_place(entry: Column, place: Column) -> Column:
+        return F.struct(entry.mid.alias("mid"), place.alias("place"), entry.alias("entry"))
 
     def run_ends(ordered: Column) -> Column:
         return F.filter(ordered, lambda e, i: ~e.mid.eqNullSafe(F.get(ordered, i + 1).mid)).entry
 
-    # The one-element array names the sorted list, so that it is not sorted again per entry.
-    return F.transform(F.array(F.sort_array(placed)), run_ends)[0]
+    def without_repeats(entries: Column) -> Column:
+        has_repeats = F.array_size(F.array_distinct(entries.mid)) < F.array_size(entries)
+        last_ones = let(F.sort_array(F.transform(entries, with_place)), run_ends)
+        return F.when(has_repeats, last_ones).otherwise(entries)
+
+    return let(usable_entries(recs), without_repeats)
 
 
 def best_first(recs: Column | str) -> Column:

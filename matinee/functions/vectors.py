@@ -20,6 +20,20 @@ def dot(a: Column | str, b: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
+def unrolled_dot(a_column: str, b_column: str, span: slice) -> Column:
+    """The dot product over known positions. It compiles, so it is several times faster."""
+
+    def terms(start: int, stop: int) -> str:
+        if stop - start == 1:
+            return f"double(`{a_column}`[{start}]) * `{b_column}`[{start}]"
+        middle = (start + stop) // 2
+        return f"({terms(start, middle)} + {terms(middle, stop)})"
+
+    # Whole-stage code would hold all terms in one method, too large for the JIT compiler. With a
+    # higher-order function in it, here an empty sum, the expression is compiled in small pieces.
+    return F.expr(f"{terms(span.start, span.stop)} + aggregate(array(), 0D, (total, x) -> total)")
+
+
 def norm(vector: Column | str) -> Column:
     return F.sqrt(dot(vector, vector))
 

@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -34,9 +35,14 @@ ITERATIONS = 5
 SEED = 42
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_MAX_VECTOR_BYTES_PER_BLOCK = 256 << 20
 
-# Blocks are placed explicitly, so there is nothing to adapt and the half-steps run as one job.
-_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false"}
+_WHILE_ITERATING = {
+    # Blocks are placed explicitly, so there is nothing to adapt and half-steps run as one job.
+    "spark.sql.adaptive.enabled": "false",
+    # What is shuffled before a checkpoint is never read again, and would pile up on the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -71,16 +77,16 @@ def refit(
     ratings: DataFrame, movies: Vectors, reg: float = Hyperparameters.reg, iterations: int = ITERATIONS
 ) -> Factors:
     """Fit the ratings of the given movies, starting from their vectors."""
-    pairs = _Pairs.of(_ratings_of(ratings, movies))
-    start = pairs.movie_readers().join(movies.table, "id")
-    return _alternate(pairs, start, Solver([Hyperparameters(movies.size, reg)]), iterations)
+    solver = Solver([Hyperparameters(movies.size, reg)])
+    pairs = _Pairs.of(_ratings_of(ratings, movies), solver)
+    return _alternate(pairs, pairs.movie_readers().join(movies.table, "id"), solver, iterations)
 
 
 def fold_in(ratings: DataFrame, movies: Vectors, reg: float = Hyperparameters.reg) -> DataFrame:
     """``(uid, n_ratings, features)``: the best vector of each user, the movies' being fixed."""
-    pairs = _Pairs.of(_ratings_of(ratings, movies))
-    given = pairs.movie_readers().join(movies.table, "id")
-    users = pairs.side("uid", "mid").solve(given, Solver([Hyperparameters(movies.size, reg)]))
+    solver = Solver([Hyperparameters(movies.size, reg)])
+    pairs = _Pairs.of(_ratings_of(ratings, movies), solver)
+    users = pairs.side("uid", "mid").solve(pairs.movie_readers().join(movies.table, "id"), solver)
     return users.selectExpr("id AS uid", "n_ratings", "features")
 
 
@@ -135,13 +141,14 @@ class _Pairs:
     n_hot: dict[str, int]
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> "_Pairs":
+    def of(cls, ratings: DataFrame, solver: Solver) -> Self:
         spark = ratings.sparkSession
         by_pair = scored(ratings).groupBy("uid", "mid")
         rows, n_pairs = checkpoint_and_count(
             by_pair.agg(F.count("*").alias("count"), F.sum("score").alias("total"))
         )
-        block_size, n_cores = BLOCK_RATINGS.of(spark), cores(spark)
+        block_size = min(BLOCK_RATINGS.of(spark), _MAX_VECTOR_BYTES_PER_BLOCK // solver.vector_bytes)
+        n_cores = cores(spark)
         n_blocks = n_cores * max(1, math.ceil(n_pairs / block_size / n_cores))
         hot, n_hot = _hot_ids(rows, shard_size=math.ceil(block_size / 4))
 
@@ -202,12 +209,11 @@ def _hot_ids(pairs: DataFrame, shard_size: int) -> tuple[DataFrame, dict[str, in
 
 
 def _ratings_of(ratings: DataFrame, movies: Vectors) -> DataFrame:
-    rated, ids = ratings.select("uid", "mid", "score"), movies.table.selectExpr("id AS mid")
-    return sized_join(rated, ids, ["mid"], "left_semi", lookup_bytes=movies.count * ROW_BYTES)
+    return movies.ids("mid").rows_of(ratings.select("uid", "mid", "score"))
 
 
 def _fit_from_random(ratings: DataFrame, solver: Solver, iterations: int, seed: int) -> Factors:
-    pairs = _Pairs.of(ratings)
+    pairs = _Pairs.of(ratings, solver)
     start = pairs.movie_readers().withColumn("features", _random_vector(solver, seed))
     return _alternate(pairs, start, solver, iterations)
 
@@ -237,7 +243,7 @@ def _alternate(pairs: _Pairs, movies: DataFrame, solver: Solver, iterations: int
     """Solve the users and then the movies, ``iterations`` times."""
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
-    with overridden(pairs.rows.sparkSession, _FIXED_PLAN), _cached_sides(pairs) as sides:
+    with overridden(pairs.rows.sparkSession, _WHILE_ITERATING), _cached_sides(pairs) as sides:
         by_user, by_movie = sides
         for done in range(1, iterations):
             movies = by_movie.solve(by_user.solve(movies, solver), solver)

@@ -3,13 +3,17 @@
 Items are grouped in cells around k-means centres, and a query is scored against its most
 promising cells only (an inverted file; Jégou, Douze and Schmid, 2011). The number of cells to
 visit is not guessed: some queries are searched exactly, and the fewest cells that reach the
-wanted recall on them are used for all. Returned scores are exact. Crowded cells are cut into the
-same bounded tiles as in an exact search.
+wanted recall on them are used for all. Returned scores are exact.
+
+Cells are packed into shards of about one block of items, and a query travels to a shard once,
+however many of its cells it visits. Busy or crowded shards are cut into the same bounded tiles as
+an exact search.
 """
 
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +23,16 @@ from pyspark.sql import functions as F
 from matinee.operators.search import (
     LIST_LENGTH,
     NEIGHBOUR_SIMILARITY,
-    Match,
     item_tiles,
     merge_lists,
+    neighbour_match,
+    prediction_match,
     query_tiles,
     search,
     search_tiles,
 )
-from matinee.operators.vectors import Vectors, to_lists, to_matrix, unit_rows
+from matinee.operators.tile import Match, Pairs, Tile, places
+from matinee.operators.vectors import Vectors, to_lists, to_matrix, unit_rows, unnest
 from matinee.session import TILE_VECTORS, concurrently, cores
 from matinee.sources.scratch import checkpointed
 
@@ -35,7 +41,10 @@ _MAX_CELLS = 8_192
 _TRAINING_ITEMS_PER_CELL = 16
 _TRIAL_QUERIES = 512
 _LLOYD_ITERATIONS = 8
+
 _ROWS_PER_STEP = 1_024
+_SHARD_FILL = 0.8
+_WAVES = (1, 4, 16, 64, 256)
 
 
 @dataclass(frozen=True)
@@ -47,7 +56,7 @@ class _Router:
     by_direction: bool = False
 
     @classmethod
-    def nearest(cls, centres: np.ndarray, metric: np.ndarray, by_direction: bool) -> "_Router":
+    def nearest(cls, centres: np.ndarray, metric: np.ndarray, by_direction: bool) -> Self:
         """Rank by the distance ``(x - centre) @ metric @ (x - centre)``."""
         weights = metric @ centres.T
         return cls(weights, -0.5 * np.einsum("cf,fc->c", centres, weights), by_direction)
@@ -83,8 +92,8 @@ def approximate_recommend(
     users: Vectors, movies: Vectors, limit: int = LIST_LENGTH, recall: float = 0.95, seed: int = 42
 ) -> DataFrame:
     """``(uid, recs)``, holding about the share ``recall`` of the exact lists' entries."""
-    lists = _search_cells(users, movies, Match.prediction(limit), {0.0: recall}, seed)
-    return merge_lists(lists, limit).withColumnRenamed("id", "uid")
+    lists = _search_cells(users, movies, prediction_match(limit), {0.0: recall}, seed)
+    return lists.withColumnRenamed("id", "uid")
 
 
 def approximate_similar_pairs(
@@ -98,7 +107,7 @@ def approximate_similar_pairs(
 
     Pairs come in both directions, and next to none above ``close`` is missed.
     """
-    match = Match.neighbour(above=above)
+    match = neighbour_match(above=above)
     lists = _search_cells(movies, movies, match, {close: 1.0, above: recall}, seed)
     return (
         lists.selectExpr("id", "inline(recs)")
@@ -111,7 +120,10 @@ def approximate_similar_pairs(
 def _search_cells(
     queries: Vectors, items: Vectors, match: Match, recall_above: Mapping[float, float], seed: int
 ) -> DataFrame:
-    """Partial ``(id, recs)`` lists. ``recall_above`` maps a score to the recall wanted above it."""
+    """``(id, recs)``; ``recall_above`` maps a score to the recall wanted above it.
+
+    Lists without a limit may come in several rows.
+    """
     spark = queries.table.sparkSession
     queries, items = queries.nonzero(), items.nonzero()
     n_cells = min(_MAX_CELLS, 2 * math.isqrt(items.count) + 1)
@@ -132,24 +144,56 @@ def _search_cells(
     trial_queries = Vectors(spark.createDataFrame(trial), queries.size, len(trial))
     homed, trial_matches = concurrently(
         spark,
-        lambda: checkpointed(home.route(items, 1).selectExpr("id", "features", "cells[0] AS cell")),
+        lambda: checkpointed(home.route(items, 1)),
         lambda: checkpointed(search(trial_queries, items, match)),
     )
     itineraries = visit.route(trial_queries, visit.n_cells)
     n_visits = _visits_needed(trial_matches, itineraries, homed, recall_above)
     routed = checkpointed(visit.route(queries, min(n_visits, visit.n_cells)))
-    visiting = routed.selectExpr("id", "features", "explode(cells) AS cell")
 
     block = TILE_VECTORS.of(spark)
-    grids = F.broadcast(_grid_per_cell(visiting, homed, block))
-    n_tasks = max(cores(spark), (queries.count * n_visits + items.count) // block)
-    return search_tiles(
-        query_tiles(visiting.join(grids, "cell")),
-        item_tiles(homed.join(grids, "cell")),
-        match,
-        items.size,
-        n_tasks,
+    n_shards = min(visit.n_cells, math.ceil(items.count / (_SHARD_FILL * block)))
+    shards = f"explode(array_distinct(transform(cells, cell -> cell % {n_shards}))) AS shard"
+    visiting, hosted = routed.selectExpr("*", shards), homed.selectExpr("*", shards)
+    busy_blocks = math.ceil(cores(spark) / n_shards)
+    grids = F.broadcast(checkpointed(_grid_per_shard(visiting, hosted, block, busy_blocks)))
+    n_tiles, n_item_blocks = grids.selectExpr(
+        "coalesce(sum(query_blocks * item_blocks), 1)", "sum(item_blocks)"
+    ).first()
+    asking, offered = visiting.join(grids, "shard"), hosted.join(grids, "shard")
+    lists = search_tiles(
+        query_tiles(asking), item_tiles(offered), match, items.size, n_tiles, _visit_cells
     )
+    return lists if match.limit is None or n_item_blocks == 1 else merge_lists(lists, match.limit)
+
+
+def _visit_cells(tile: Tile) -> Iterator[pa.RecordBatch]:
+    """Score each query of a tile against the items in its ``cells``.
+
+    With a limit, the most promising cells go first and set the score that later ones must beat.
+    """
+    homes = unnest(tile.items["cells"])[0]
+    itineraries = unnest(tile.queries["cells"])[0].reshape(len(tile.queries), -1)
+
+    def visit(legs: np.ndarray, to_beat: np.ndarray | None) -> Iterator[Pairs]:
+        by_cell = np.argsort(legs, axis=None, kind="stable")
+        cells, starts = np.unique(legs.ravel()[by_cell], return_index=True)
+        for cell, rows in zip(cells, np.split(by_cell // legs.shape[1], starts[1:])):
+            if len(columns := np.flatnonzero(homes == cell)):
+                yield from tile.matches(rows, columns, to_beat)
+
+    if tile.match.limit is None:
+        yield from map(tile.lists, visit(itineraries, None))
+        return
+
+    kept = Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))
+    to_beat = np.full(len(tile.queries), tile.match.above, float)
+    waves = [wave for wave in _WAVES if wave < itineraries.shape[1]]
+    for legs in np.split(itineraries, waves, axis=1):
+        kept = tile.best(Pairs(*map(np.concatenate, zip(kept, *visit(legs, to_beat)))))
+        last = kept.take(places(kept.rows) == tile.match.limit - 1)
+        to_beat[last.rows] = last.scores
+    yield tile.lists(kept)
 
 
 def _draw(vectors: Vectors, n: int, seed: int) -> pa.Table:
@@ -187,7 +231,7 @@ def _visits_needed(
     """How far down their ranking of cells the trial queries must go to reach every recall."""
     depths = (
         matches.selectExpr("id", "inline(recs)")
-        .join(homed.selectExpr("id AS mid", "cell"), "mid")
+        .join(homed.selectExpr("id AS mid", "cells[0] AS cell"), "mid")
         .join(F.broadcast(itineraries.select("id", "cells")), "id")
         .selectExpr("score", "array_position(cells, cell) AS depth")
     )
@@ -200,15 +244,15 @@ def _visits_needed(
     return math.ceil(max(depth or 1 for depth in needed)) + 1
 
 
-def _grid_per_cell(visiting: DataFrame, homed: DataFrame, block: int) -> DataFrame:
-    """The number of query and item blocks of each cell: at most ``_MAX_CELLS`` rows."""
+def _grid_per_shard(visiting: DataFrame, hosted: DataFrame, block: int, at_least: int) -> DataFrame:
+    """The number of query and item blocks of each shard: at most ``_MAX_CELLS`` rows."""
     return (
-        visiting.selectExpr("cell", "true AS is_query")
-        .union(homed.selectExpr("cell", "false AS is_query"))
-        .groupBy("cell")
+        visiting.selectExpr("shard", "true AS is_query")
+        .union(hosted.selectExpr("shard", "false AS is_query"))
+        .groupBy("shard")
         .agg(
-            F.expr(f"ceil(count_if(is_query) / {block}) AS query_blocks"),
+            F.expr(f"greatest(ceil(count_if(is_query) / {block}), {at_least}) AS query_blocks"),
             F.expr(f"ceil(count_if(NOT is_query) / {block}) AS item_blocks"),
         )
-        .where("query_blocks > 0 AND item_blocks > 0")
+        .where("item_blocks > 0")
     )

@@ -36,30 +36,35 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of ``facts`` take several tasks.
 
-    Only the ``lookup`` rows of hot keys are copied. Keys are counted on ``facts``, or on
-    ``counted_on`` if a cheaper table has the same hot keys.
+    Only the ``lookup`` rows of hot keys are copied. The keys are counted right away, on ``facts``
+    or, where a cheaper table has the same hot keys, on ``counted_on``.
     """
-    spark = facts.sparkSession
+    spark, keys = facts.sparkSession, list(on)
     partitions = shuffle_partitions(spark)
     rows_per_task = rows_per_task or HOT_KEY_ROWS.of(spark)
-    hot_keys = F.broadcast(
+    hot_keys = (
         (facts if counted_on is None else counted_on)
-        .groupBy(*on)
+        .groupBy(keys)
         .count()
         .where(f"count > {rows_per_task}")
-        .orderBy(F.desc("count"), *on)
+        .orderBy(F.desc("count"))
         .limit(_MAX_HOT_KEYS)
-        .selectExpr(*on, f"least(ceil(count / {rows_per_task}), {partitions}) * 4 AS _salts")
+        .selectExpr(*keys, f"least(ceil(count / {rows_per_task}), {partitions}) * 4 AS _salts")
+        .toArrow()
     )
-    salts = F.expr("coalesce(_salts, 1)")
+    if len(hot_keys):
+        hot, salts = F.broadcast(spark.createDataFrame(hot_keys)), F.expr("coalesce(_salts, 1)")
+        one_salt = F.pmod(row_salt(facts), salts).alias("_salt")
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        facts = facts.join(hot, keys, "left").select(*facts.columns, one_salt)
+        lookup = lookup.join(hot, keys, "left").select(*lookup.columns, every_salt)
+        keys.append("_salt")
+    facts, lookup = facts.repartition(partitions, *keys), lookup.repartition(partitions, *keys)
+    return facts.join(lookup.hint("merge"), keys, how).drop("_salt")
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        rows = rows.join(hot_keys, list(on), "left").select(*rows.columns, salt.alias("_salt"))
-        return rows.repartition(partitions, *on, "_salt")
 
-    scattered = salted(facts, F.pmod(row_salt(facts), salts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+def fits_broadcast(table: DataFrame, measured_bytes: float) -> bool:
+    return measured_bytes <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def sized_join(
@@ -72,6 +77,6 @@ def sized_join(
     counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """Broadcast ``lookup`` if its measured size allows; otherwise join with salting."""
-    if lookup_bytes <= BROADCAST_BYTES.of(facts.sparkSession):
+    if fits_broadcast(lookup, lookup_bytes):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how, counted_on=counted_on)

@@ -1,16 +1,24 @@
-"""A snapshot of the movies' neighbour lists, and the two ways to look things up in it.
+"""Stored neighbour lists, and a snapshot of them in which the recommender looks things up.
 
 Similarity is read from a movie's own list only, never in reverse.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.lists import best_first, last_entries
-from matinee.operators.joins import ROW_BYTES, sized_join
-from matinee.sources.scratch import checkpoint_and_measure
+from matinee.functions.lists import best_first, entries_above, last_entries
+from matinee.operators.joins import ROW_BYTES, across_cores, fits_broadcast, salted_join, sized_join
+from matinee.sources.scratch import checkpoint_and_count, checkpoint_and_measure, checkpointed
+
+# What a ``(mid, score)`` entry takes inside an array.
+ENTRY_BYTES = 32
+
+# Looking a movie up scans at most this many entries of a list.
+_PAGE = 256
 
 
 def neighbour_edges(stored: DataFrame) -> DataFrame:
@@ -18,61 +26,101 @@ def neighbour_edges(stored: DataFrame) -> DataFrame:
     return stored.select("mid", F.inline(last_entries("recs")).alias("other_mid", "sim"))
 
 
+def pruned_lists(stored: DataFrame, above: float) -> DataFrame:
+    """Stored lists with only their usable entries scored ``above`` a value, if any are left."""
+    return stored.withColumn("recs", entries_above("recs", above)).where("array_size(recs) > 0")
+
+
 @dataclass(frozen=True)
 class Neighbours:
-    """Clean ``(list_id, recs)`` lists, best first, where a list's id is that of its movie.
+    """Clean neighbour lists by ``list_id``, which is the id of the list's movie.
+
+    ``lists`` has each as ``recs``, best first. ``pages`` has it as maps ``sims`` of bounded size,
+    for the ids from ``low`` up to ``high``. Both are checkpointed, so the table they came from
+    may be replaced while they are in use.
 
-    The lists are checkpointed, so the table they came from may be replaced while they are in
-    use. They are broadcast if their measured size allows, and joined with salting otherwise.
+    A lookup broadcasts the smaller of the snapshot and the request if its measured size allows,
+    and shuffles both otherwise.
     """
 
     lists: DataFrame
-    n_entries: int
+    pages: DataFrame
+    bytes: int
     longest: int
+    request_bytes: float = field(default=math.inf, kw_only=True)
 
     @classmethod
-    def from_stored(cls, stored: DataFrame) -> "Neighbours":
+    def from_stored(cls, stored: DataFrame) -> Self:
         """Load ``(mid, recs)`` lists that may be unsorted or have broken or repeated entries."""
-        return cls.from_ranked(stored.select("mid", best_first(last_entries("recs")).alias("recs")))
+        cleaned = best_first(last_entries("recs")).alias("recs")
+        return cls.from_ranked(across_cores(stored).select("mid", cleaned))
 
     @classmethod
-    def from_ranked(cls, ranked: DataFrame) -> "Neighbours":
+    def from_ranked(cls, ranked: DataFrame) -> Self:
         """Load ``(mid, recs)`` lists as the similarity operators write them, in their order."""
-        lists, measured = _snapshot(ranked, "mid")
-        return cls(lists, **measured)
-
-    def attach(self, rows: DataFrame, depth: str | None = None, how: str = "inner") -> DataFrame:
-        """Add ``recs``, the list of each row's ``mid``, cut to the SQL expression ``depth``."""
+        return cls(*_snapshot(ranked, "mid"))
+
+    def for_requests_within(self, request_bytes: int) -> Self:
+        """The same snapshot for callers whose rows are known to stay within a size."""
+        return replace(self, request_bytes=request_bytes)
+
+    def attach(
+        self,
+        rows: DataFrame,
+        depth: str | None = None,
+        counted_on: DataFrame | None = None,
+        how: str = "inner",
+    ) -> DataFrame:
+        """Join on ``recs``, the list of each row's ``mid``, cut to the SQL expression ``depth``.
+
+        Hot movies are salted; ``counted_on`` may name a cheaper table with the same movies.
+        """
         addressed = self._addressed(rows)
-        joined = sized_join(addressed, self.lists, ["list_id"], how, lookup_bytes=self._bytes)
+        joined = self._broadcast_join(addressed, self.lists, how)
+        if joined is None:
+            counted_on = addressed if counted_on is None else self._addressed(counted_on)
+            joined = salted_join(addressed, self.lists, ["list_id"], how, counted_on=counted_on)
         recs = self._own_list(f"int(least({depth or self.longest}, {self.longest}))")
         return joined.selectExpr(*rows.columns, f"{recs} AS recs")
 
-    def of(self, rows: DataFrame, depth: str | None = None) -> DataFrame:
-        """Each row once per neighbour of its ``mid``, with ``rank``, ``other_mid`` and ``sim``."""
+    def of(
+        self, rows: DataFrame, depth: str | None = None, counted_on: DataFrame | None = None
+    ) -> DataFrame:
+        """:meth:`attach` unnested: a row per neighbour, with ``rank``, ``other_mid``, ``sim``."""
         return (
-            self.attach(rows, depth)
+            self.attach(rows, depth, counted_on)
             .selectExpr(*rows.columns, "posexplode(recs) AS (rank, entry)")
             .selectExpr(*rows.columns, "rank", "entry.mid AS other_mid", "entry.score AS sim")
         )
 
-    def between(self, pairs: DataFrame, above: float | None = None) -> DataFrame:
-        """Add ``sim``, the score of ``other_mid`` in the list of ``mid``, or 0 if it is not there.
+    def against(self, rows: DataFrame, others: str, above: float | None = None) -> DataFrame:
+        """Unnest ``others``, an array of structs with an ``other_mid``, and add ``sim`` to each.
+
+        That is the score of ``other_mid`` in the list of the row's ``mid``, or 0 if it is not
+        there. With ``above``, only the listed pairs that are strictly more similar stay.
 
-        With ``above``, only the listed pairs that are strictly more similar stay.
+        A row meets its list with the array still packed, so the pairs are never shuffled. If a
+        much-asked movie overfills a partition, adaptive execution splits it.
         """
-        edges = self.lists.selectExpr("list_id", "inline(recs) AS (other_mid, sim)")
-        if above is not None:
-            edges = edges.where(F.col("sim") > above)
-        how = "left" if above is None else "inner"
-        joined = sized_join(
-            self._addressed(pairs), edges, ["list_id", "other_mid"], how, lookup_bytes=self._bytes
+        addressed, how = self._addressed(rows), "left" if above is None else "inner"
+        joined = self._broadcast_join(addressed, self.pages, how)
+        if joined is None:
+            joined = addressed.join(self.pages.hint("merge"), "list_id", how)
+        sim = f"if({self._may_be_listed('other_mid')}, sims[other_mid], NULL) AS sim"
+        pairs = (
+            joined.selectExpr(f"* EXCEPT ({others}, list_id)", f"inline({others})")
+            .where("(low IS NULL OR low <= other_mid) AND (high IS NULL OR other_mid < high)")
+            .selectExpr("* EXCEPT (low, high, sims)", sim)
         )
-        return joined.selectExpr(*pairs.columns, "coalesce(sim, 0) AS sim")
+        return pairs.fillna({"sim": 0.0}) if above is None else pairs.where(F.col("sim") > above)
 
-    @property
-    def _bytes(self) -> int:
-        return self.n_entries * ROW_BYTES
+    def _broadcast_join(self, rows: DataFrame, snapshot: DataFrame, how: str) -> DataFrame | None:
+        if how == "inner" and self.request_bytes < self.bytes:
+            if fits_broadcast(rows, self.request_bytes):
+                return F.broadcast(rows).join(snapshot, "list_id")
+        elif fits_broadcast(snapshot, self.bytes):
+            return rows.join(F.broadcast(snapshot), "list_id", how)
+        return None
 
     def _addressed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", "mid AS list_id")
@@ -80,6 +128,9 @@ class Neighbours:
     def _own_list(self, depth: str) -> str:
         return f"slice(recs, 1, {depth})"
 
+    def _may_be_listed(self, movie: str) -> str:
+        return "true"
+
 
 @dataclass(frozen=True)
 class SharedNeighbours(Neighbours):
@@ -92,28 +143,44 @@ class SharedNeighbours(Neighbours):
     n_members: int
 
     @classmethod
-    def from_profiles(cls, lists: DataFrame, members: DataFrame) -> "SharedNeighbours":
+    def from_profiles(cls, lists: DataFrame, members: DataFrame) -> Self:
         """Load ranked ``(profile, recs)`` lists and the ``(mid, profile)`` of every movie."""
-        lists, measured = _snapshot(lists, "profile")
         members = members.selectExpr("mid", "profile AS list_id")
-        members, counted = checkpoint_and_measure(members, n_members=F.count("*"))
-        return cls(lists, members=members, **measured, **counted)
+        return cls(*_snapshot(lists, "profile"), *checkpoint_and_count(members))
 
     def _addressed(self, rows: DataFrame) -> DataFrame:
         size = self.n_members * ROW_BYTES
-        addressed = sized_join(rows, self.members, ["mid"], "left", lookup_bytes=size)
-        if "other_mid" not in rows.columns:
-            return addressed
-        return addressed.withColumn("list_id", F.expr("if(mid != other_mid, list_id, NULL)"))
+        return sized_join(rows, self.members, ["mid"], "left", lookup_bytes=size)
 
     def _own_list(self, depth: str) -> str:
-        return f"slice(filter(slice(recs, 1, {depth} + 1), entry -> entry.mid != mid), 1, {depth})"
+        others = f"filter(slice(recs, 1, {depth} + 1), e -> {self._may_be_listed('e.mid')})"
+        return f"slice({others}, 1, {depth})"
 
+    def _may_be_listed(self, movie: str) -> str:
+        return f"{movie} != mid"
 
-def _snapshot(lists: DataFrame, key: str) -> tuple[DataFrame, dict[str, int]]:
-    snapshot, measured = checkpoint_and_measure(
-        lists.selectExpr(f"{key} AS list_id", "recs"),
-        n_entries=F.expr("coalesce(sum(array_size(recs)), 0)"),
+
+def _snapshot(ranked: DataFrame, key: str) -> tuple[DataFrame, DataFrame, int, int]:
+    lists, measured = checkpoint_and_measure(
+        ranked.selectExpr(f"{key} AS list_id", "recs"),
+        bytes=F.expr(f"coalesce(sum({ROW_BYTES} + {ENTRY_BYTES}L * array_size(recs)), 0)"),
         longest=F.expr("coalesce(max(array_size(recs)), 0)"),
     )
-    return snapshot.where("array_size(recs) > 0"), measured
+    lists = lists.where("array_size(recs) > 0")
+    return lists, _paged(lists, measured["longest"]), measured["bytes"], measured["longest"]
+
+
+def _paged(lists: DataFrame, longest: int) -> DataFrame:
+    if longest <= _PAGE:
+        whole = "bigint(NULL) AS low", "bigint(NULL) AS high", "map_from_entries(recs) AS sims"
+        return lists.selectExpr("list_id", *whole)
+    return checkpointed(
+        lists.selectExpr("list_id", "sort_array(recs) AS recs")
+        .selectExpr("*", f"explode(sequence(0, size(recs) - 1, {_PAGE})) AS at")
+        .selectExpr(
+            "list_id",
+            "if(at > 0, recs[at].mid, NULL) AS low",
+            f"get(recs, at + {_PAGE}).mid AS high",
+            f"map_from_entries(slice(recs, at + 1, {_PAGE})) AS sims",
+        )
+    )

@@ -8,20 +8,24 @@ ratings whose movie is very similar to it, and its score is::
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.lists import or_empty
 from matinee.functions.numbers import log_boost
-from matinee.operators.history import recent_ratings, recents_at_each_event
-from matinee.operators.joins import salted_join
-from matinee.operators.neighbours import Neighbours
+from matinee.operators.history import in_parts, packed, recent_ratings, with_recents
+from matinee.operators.joins import ROW_BYTES, salted_join
+from matinee.operators.neighbours import ENTRY_BYTES, Neighbours
 from matinee.operators.ranking import by_score, nest, top_k
+from matinee.session import shuffle_partitions
 from matinee.sources.delimited import RECENT_RATINGS
 from matinee.sources.scratch import checkpointed
 
+_IS_SEEN = "uid = seen_uid AND other_mid = seen_mid"
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -33,110 +37,139 @@ class Recommender:
     evidence_above: float = 0.7
     like_above: float = 3.0
 
+    def for_batch_of(self, n_triggers: int) -> Self:
+        """The same recommender, planned for no more than that many triggers at a time."""
+        per_trigger = self.n_candidates * (ROW_BYTES + ENTRY_BYTES * self.n_recents)
+        bounded = self.neighbours.for_requests_within(n_triggers * per_trigger)
+        return replace(self, neighbours=bounded)
+
     def lists(self, triggers: DataFrame, recents: DataFrame, seen: DataFrame) -> DataFrame:
         """Give each trigger, one per ``uid``, its ``recs`` in place of its ``mid``.
 
         ``recents`` has ``(uid, mid, score)`` and ``seen`` has ``(uid, mid)``. A list may be empty.
         """
-        candidates = self._candidates(triggers.select("uid", "mid"), _seen(seen), ["uid"])
-        return self._ranked(triggers, candidates, recents, "uid")
+        triggers = _spread(triggers, ["uid"])
+        candidates = self._candidates(triggers, seen, ["uid"]).select("uid", "mid")
+        informed = candidates.join(packed(recents).hint("merge"), "uid")
+        return self._ranked(triggers.drop("mid"), informed, ["uid"])
 
     def backfill(self, ratings: DataFrame) -> DataFrame:
         """``(uid, recs)`` for every user, triggered by their latest stored rating."""
         recents = checkpointed(recent_ratings(ratings, self.n_recents).drop("ts"))
         return self.lists(recents.where("pos = 1").select("uid", "mid"), recents, ratings)
 
-    def replay(self, events: DataFrame, ratings: DataFrame) -> DataFrame:
-        """``(seq, uid, recs)``: each event's list, from the ratings and the events up to it."""
-        events = checkpointed(events.select("seq", "uid", "mid", "score"))
-        triggers = events.drop("score")
-        candidates = self._candidates(triggers, _seen_since(events, ratings), ["seq"])
-        recents = recents_at_each_event(events, ratings, self.n_recents)
-        return self._ranked(triggers, candidates, recents, "seq")
-
     def candidates(self, events: DataFrame, seen: DataFrame) -> DataFrame:
         """``(seq, pos, uid, mid, sim)``: the candidates of every event."""
+        key = ["uid", "rated"]
         triggers, distinct = _distinct_triggers(events)
-        found = self._candidates(distinct, _seen(seen), ["uid", "rated"])
-        return salted_join(triggers, found, ["uid", "rated"]).select(
-            "seq", "pos", "uid", "mid", "sim"
-        )
+        found = salted_join(triggers, self._candidates(distinct, seen, key), key)
+        return found.select("seq", "pos", "uid", "mid", "sim")
 
     def explain(self, events: DataFrame, recents: DataFrame, seen: DataFrame) -> DataFrame:
         """``(seq, mid, n_up, n_down, base, boost, score)`` for every event's scored candidates."""
         key = ["uid", "rated"]
         triggers, distinct = _distinct_triggers(events)
-        candidates = self._candidates(distinct, _seen(seen), key).select(*key, "mid")
-        pairs = salted_join(candidates, _as_evidence(recents, "uid"), ["uid"], counted_on=distinct)
-        return salted_join(triggers, self._scores(pairs, key), key).drop(*key)
+        found = self._candidates(distinct, seen, key)
+        candidates = found.groupBy(key).agg(F.collect_list("mid").alias("mids"))
+        informed = salted_join(candidates, packed(recents), ["uid"], counted_on=triggers)
+        scores = self._scores(informed.selectExpr(*key, "recents", "explode(mids) AS mid"), key)
+        return salted_join(triggers, scores, key).drop(*key)
+
+    def replay(self, events: DataFrame, ratings: DataFrame) -> DataFrame:
+        """``(seq, uid, recs)``: each event's list, from the ratings and the events up to it."""
+        events = in_parts(events.select("seq", "uid", "mid", "score"))
+        span = ["uid", "mid", "part"]
+        still_unseen = "filter(contenders, c -> c.since IS NULL OR c.since > seq).other_mid"
+        informed = (
+            with_recents(events, ratings, self.n_recents)
+            .join(self._contenders(events, ratings, span).hint("merge"), span)
+            .selectExpr("seq", "recents", f"slice({still_unseen}, 1, {self.n_candidates}) AS mids")
+        )
+        informed = _spread(informed, ["seq"]).selectExpr("seq", "recents", "explode(mids) AS mid")
+        return self._ranked(events.select("seq", "uid"), informed, ["seq"])
+
+    def _neighbours(self, triggers: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Each trigger once per neighbour that could be among its candidates."""
+        if self.neighbours.longest <= 10 * self.n_candidates:
+            return self.neighbours.of(triggers)
+        # Only seen movies are passed over, so a long list need not be read any deeper.
+        n_seen = seen.groupBy("uid").agg(F.count("*").alias("n_seen"))
+        join = DataFrame.join if list(key) == ["uid"] else salted_join
+        depth = f"{self.n_candidates} + coalesce(n_seen, 0)"
+        counted = join(triggers, n_seen, ["uid"], "left")
+        return self.neighbours.of(counted, depth, counted_on=triggers).drop("n_seen")
 
     def _candidates(self, triggers: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Each trigger once per candidate, whose id replaces ``mid``, with ``pos`` and ``sim``."""
-        carried = [column for column in triggers.columns if column != "mid"]
-        depth = None
-        if self.neighbours.longest > 10 * self.n_candidates:
-            # Only seen movies are passed over, so a long list need not be read any deeper.
-            n_seen = seen.groupBy(F.expr("seen_uid AS uid")).agg(F.count("*").alias("n_seen"))
-            triggers = salted_join(triggers, n_seen, ["uid"], "left")
-            depth = f"{self.n_candidates} + coalesce(n_seen, 0)"
-        is_seen = "uid = seen_uid AND other_mid = seen_mid"
-        if "since" in seen.columns:
-            is_seen += " AND (since IS NULL OR since <= seq)"
-        unseen = self.neighbours.of(triggers, depth).join(seen, F.expr(is_seen), "left_anti")
+        """The ``key`` of each trigger once per candidate, with ``pos``, ``mid`` and ``sim``."""
+        pairs = seen.selectExpr("uid AS seen_uid", "mid AS seen_mid").distinct()
+        unseen = self._neighbours(triggers, seen, key).join(pairs, F.expr(_IS_SEEN), "left_anti")
         best = top_k(unseen, key, ["rank"], self.n_candidates)
-        return best.selectExpr(*carried, "pos", "other_mid AS mid", "sim")
+        return best.selectExpr(*key, "pos", "other_mid AS mid", "sim")
+
+    def _contenders(self, events: DataFrame, ratings: DataFrame, span: Sequence[str]) -> DataFrame:
+        """For the events of each span, the neighbours that can be a candidate of any of them.
 
-    def _scores(self, pairs: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Score candidates (``mid``) that are paired with recent ``(other_mid, rating)``."""
-        liked = F.col("rating") > self.like_above
+        These are unseen at its first event, and end once enough stay unseen beyond its last. A
+        list is thus searched once per span, however often a user rates its movie.
+        """
+        seen = ratings.selectExpr("uid", "mid", "bigint(NULL) AS seq").union(
+            events.select("uid", "mid", "seq")
+        )
+        bounds = F.min("seq").alias("first"), F.max("seq").alias("last")
+        spans = _spread(events, span).groupBy(*span).agg(*bounds)
+        ahead = Window.partitionBy(*span).orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
         return (
-            self.neighbours.between(pairs, self.evidence_above)
+            self._neighbours(spans, seen, span)
+            .join(_seen_since(seen), F.expr(_IS_SEEN), "left")
+            .where("seen_uid IS NULL OR since > first")
+            .withColumn("lasting", F.expr("count_if(since IS NULL OR since > last)").over(ahead))
+            .where(f"lasting < {self.n_candidates}")
+            .groupBy(*span)
+            .agg(F.expr("sort_array(collect_list(struct(rank, other_mid, since))) AS contenders"))
+        )
+
+    def _scores(self, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Score each candidate ``mid`` that has evidence among the ``recents`` in its row."""
+        return (
+            self.neighbours.against(candidates, "recents", self.evidence_above)
             .groupBy(*key, "mid")
             .agg(
-                F.count_if(liked).cast("int").alias("n_up"),
-                F.count_if(~liked).cast("int").alias("n_down"),
+                F.expr(f"int(count_if(rating > {self.like_above!r}D)) AS n_up"),
+                F.expr(f"int(count_if(rating <= {self.like_above!r}D)) AS n_down"),
                 F.expr("avg(sim * rating) AS base"),
             )
             .withColumn("boost", log_boost("n_up", "n_down"))
             .withColumn("score", F.expr("base + boost"))
         )
 
-    def _ranked(
-        self, triggers: DataFrame, candidates: DataFrame, recents: DataFrame, key: str
-    ) -> DataFrame:
-        """Rank candidates. A key has a fixed number of candidates and recents, so none is hot."""
-        pairs = candidates.select(key, "mid").join(_as_evidence(recents, key).hint("merge"), key)
-        lists = nest(self._scores(pairs, [key]), [key], by_score())
-        listed = triggers.drop("mid").join(lists.hint("merge"), key, "left")
+    def _ranked(self, triggers: DataFrame, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+        lists = nest(self._scores(candidates, key), key, by_score())
+        listed = triggers.join(lists.hint("merge"), list(key), "left")
         return listed.withColumn("recs", or_empty("recs"))
 
 
-def similarity_to_recents(events: DataFrame, recents: DataFrame, neighbours: Neighbours) -> DataFrame:
+def similarity_to_recents(
+    events: DataFrame, recents: DataFrame, neighbours: Neighbours
+) -> DataFrame:
     """``(seq, pos, mid, other_mid, sim)``: each event's movie against its user's recent ones."""
-    others = recents.selectExpr("uid", "pos", "mid AS other_mid")
-    pairs = salted_join(events.select("seq", "uid", "mid"), others, ["uid"])
-    return neighbours.between(pairs.select("seq", "pos", "mid", "other_mid"))
+    others = recents.groupBy("uid").agg(F.expr("collect_list(struct(pos, mid AS other_mid)) AS r"))
+    informed = salted_join(checkpointed(events.select("seq", "uid", "mid")), others, ["uid"])
+    return neighbours.against(informed, "r").select("seq", "pos", "mid", "other_mid", "sim")
 
 
-def _as_evidence(recents: DataFrame, key: str) -> DataFrame:
-    return recents.selectExpr(key, "mid AS other_mid", "score AS rating")
+def _spread(triggers: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Fix the number of tasks: triggers are small rows that each cause hundreds of lookups."""
+    return triggers.repartition(shuffle_partitions(triggers.sparkSession), *key)
 
 
 def _distinct_triggers(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The events as ``(seq, uid, rated)``, and each of their pairs once, to be worked out once."""
     triggers = checkpointed(events.selectExpr("seq", "uid", "mid AS rated"))
-    return triggers, triggers.select("uid", "rated").distinct().selectExpr("*", "rated AS mid")
-
-
-def _seen(ratings: DataFrame) -> DataFrame:
-    return ratings.selectExpr("uid AS seen_uid", "mid AS seen_mid").distinct()
+    pairs = _spread(triggers.select("rated", "uid").distinct(), ["uid", "rated"])
+    return triggers, pairs.selectExpr("*", "rated AS mid")
 
 
-def _seen_since(events: DataFrame, ratings: DataFrame) -> DataFrame:
+def _seen_since(seen: DataFrame) -> DataFrame:
     """Rated pairs with the ``seq`` from which on they are seen; null stands for always."""
-    return (
-        ratings.selectExpr("uid", "mid", "bigint(NULL) AS seq")
-        .union(events.select("uid", "mid", "seq"))
-        .groupBy(F.expr("uid AS seen_uid"), F.expr("mid AS seen_mid"))
-        .agg(F.expr("if(any(seq IS NULL), NULL, min(seq)) AS since"))
-    )
+    pairs = seen.groupBy(F.expr("uid AS seen_uid"), F.expr("mid AS seen_mid"))
+    return pairs.agg(F.expr("if(any(seq IS NULL), NULL, min(seq)) AS since"))

@@ -6,50 +6,32 @@ is broadcast, and no vector is hot, because blocks are drawn by id.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numbers import SCORE_DECIMALS
-from matinee.operators.joins import ROW_BYTES, sized_join
 from matinee.operators.ranking import by_score, nest, top_k
-from matinee.operators.vectors import Vectors, to_matrix, unit_rows, unnest
+from matinee.operators.tile import Match, Tile
+from matinee.operators.vectors import Vectors
 from matinee.schemas import RECS
 from matinee.session import TILE_VECTORS, cores
 
 LIST_LENGTH = 20
 NEIGHBOUR_SIMILARITY = 0.6
 
-_SCORES_PER_STEP = 1 << 19
 _MAX_TASKS_PER_CORE = 64
 
 
-@dataclass(frozen=True)
-class Match:
-    """What a query wants: the items scored strictly ``above`` a value, the best ``limit`` or all.
+def prediction_match(limit: int = LIST_LENGTH) -> Match:
+    """A user's movies with the highest positive predicted rating."""
+    return Match(0.0, limit)
 
-    With ``skip_self``, the item that has the query's id is no match.
-    """
 
-    above: float
-    limit: int | None
-    cosine: bool = False
-    skip_self: bool = False
-
-    @classmethod
-    def prediction(cls, limit: int = LIST_LENGTH) -> "Match":
-        """A user's movies with the highest positive predicted rating."""
-        return cls(0.0, limit)
-
-    @classmethod
-    def neighbour(cls, limit: int | None = None, above: float = NEIGHBOUR_SIMILARITY) -> "Match":
-        """A movie's most similar other movies."""
-        return cls(above, limit, cosine=True, skip_self=True)
+def neighbour_match(limit: int | None = None, above: float = NEIGHBOUR_SIMILARITY) -> Match:
+    """A movie's most similar other movies."""
+    return Match(above, limit, cosine=True, skip_self=True)
 
 
 def recommend(
@@ -57,14 +39,14 @@ def recommend(
 ) -> DataFrame:
     """``(uid, recs)``: each user's best predicted movies, less any ``(uid, mid)`` in ``rated``."""
     excluded = None if rated is None else rated.selectExpr("uid AS id", "mid")
-    return search(users, movies, Match.prediction(limit), excluded).withColumnRenamed("id", "uid")
+    return search(users, movies, prediction_match(limit), excluded).withColumnRenamed("id", "uid")
 
 
 def similar_movies(
     movies: Vectors, limit: int | None = None, above: float = NEIGHBOUR_SIMILARITY
 ) -> DataFrame:
     """``(mid, recs)``: each movie's neighbours by cosine, all of them unless limited."""
-    return search(movies, movies, Match.neighbour(limit, above)).withColumnRenamed("id", "mid")
+    return search(movies, movies, neighbour_match(limit, above)).withColumnRenamed("id", "mid")
 
 
 def search(
@@ -72,12 +54,12 @@ def search(
 ) -> DataFrame:
     """``(id, recs)`` of every query with a match, barring the ``(id, mid)`` pairs ``excluded``."""
     spark = queries.table.sparkSession
-    if match.cosine:
+    if match.cosine or match.above >= 0:
         queries, items = queries.nonzero(), items.nonzero()
     block = TILE_VECTORS.of(spark)
     item_blocks = max(1, math.ceil(items.count / block))
     query_blocks = max(math.ceil(queries.count / block), math.ceil(cores(spark) / item_blocks))
-    grid = ["0 AS cell", f"{query_blocks} AS query_blocks", f"{item_blocks} AS item_blocks"]
+    grid = ["0 AS shard", f"{query_blocks} AS query_blocks", f"{item_blocks} AS item_blocks"]
 
     asking = query_tiles(queries.table.selectExpr("id", "features", *grid))
     if excluded is not None:
@@ -89,7 +71,7 @@ def search(
 
 
 def query_tiles(queries: DataFrame) -> DataFrame:
-    """Copy each query to its row of its cell's ``query_blocks`` by ``item_blocks`` grid."""
+    """Copy each query to its row of its shard's ``query_blocks`` by ``item_blocks`` grid."""
     return queries.selectExpr(
         "*",
         "true AS is_query",
@@ -99,7 +81,7 @@ def query_tiles(queries: DataFrame) -> DataFrame:
 
 
 def item_tiles(items: DataFrame) -> DataFrame:
-    """Copy each item to its column of its cell's grid."""
+    """Copy each item to its column of its shard's grid."""
     return items.selectExpr(
         "*",
         "false AS is_query",
@@ -109,23 +91,30 @@ def item_tiles(items: DataFrame) -> DataFrame:
 
 
 def search_tiles(
-    queries: DataFrame, items: DataFrame, match: Match, size: int, n_tasks: int
+    queries: DataFrame,
+    items: DataFrame,
+    match: Match,
+    size: int,
+    n_tasks: int,
+    strategy: Callable[[Tile], Iterator[pa.RecordBatch]] = Tile.search,
 ) -> DataFrame:
     """One ``(id, recs)`` row for each query and tile in which it has matches."""
     n_tasks = min(n_tasks, _MAX_TASKS_PER_CORE * cores(queries.sparkSession))
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _search_tile(pa.Table.from_batches(batches), match, size)
+        tile = Tile(pa.Table.from_batches(batches), match, size)
+        if len(tile.queries) and len(tile.items):
+            yield from strategy(tile)
 
     return (
         queries.unionByName(items, allowMissingColumns=True)
         .selectExpr(
             "* EXCEPT (query_block, query_blocks, item_block, item_blocks)",
             "query_block * item_blocks + item_block AS tile",
-            f"int((cell + tile) % {n_tasks}) AS task",
+            f"int((shard * query_blocks + tile) % {n_tasks}) AS task",
         )
         .repartitionById(n_tasks, "task")
-        .groupBy("task", "cell", "tile")
+        .groupBy("task", "shard", "tile")
         .applyInArrow(search_tile, f"id BIGINT, recs {RECS}")
     )
 
@@ -140,82 +129,6 @@ def merge_lists(lists: DataFrame, limit: int | None) -> DataFrame:
 
 def _exclusions_per_block(excluded: DataFrame, items: Vectors, item_blocks: int) -> DataFrame:
     """Gather a query's exclusions by item block, so that no list is longer than a block."""
-    item_ids = items.table.selectExpr("id AS mid")
-    known = sized_join(
-        excluded, item_ids, ["mid"], "left_semi", lookup_bytes=items.count * ROW_BYTES
-    )
+    known = items.ids("mid").rows_of(excluded)
     block = F.expr(f"pmod(xxhash64(mid), {item_blocks}) AS item_block")
     return known.groupBy("id", block).agg(F.collect_set("mid").alias("excluded"))
-
-
-def _search_tile(tile: pa.Table, match: Match, size: int) -> Iterator[pa.RecordBatch]:
-    queries = tile.filter(tile["is_query"]).combine_chunks()
-    items = tile.filter(pc.invert(tile["is_query"])).sort_by("id")
-    if not len(items):
-        return
-
-    def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        vectors = to_matrix(rows["features"], size).astype(np.float64, copy=False)
-        return unit_rows(vectors) if match.cosine else vectors
-
-    item_ids, item_matrix = items["id"].to_numpy(), matrix(items)
-    for step in queries.to_batches(max(32, _SCORES_PER_STEP // len(items))):
-        scores = matrix(step) @ item_matrix.T
-        rows = np.arange(len(step))
-        if match.skip_self:
-            _bar(scores, rows, step["id"].to_numpy(), item_ids)
-        if "excluded" in step.column_names:
-            barred_ids, lengths = unnest(step["excluded"])
-            _bar(scores, np.repeat(rows, lengths), barred_ids, item_ids)
-
-        rows, columns = _winners(scores, match)
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        entries = pa.StructArray.from_arrays(
-            [item_ids[columns], scores[rows, columns]], ["mid", "score"]
-        )
-        recs = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), entries)
-        yield pa.record_batch({"id": step["id"].take(rows[starts]), "recs": recs})
-
-
-def _bar(scores: np.ndarray, rows: np.ndarray, ids: np.ndarray, item_ids: np.ndarray) -> None:
-    """Rule out the item ``ids[i]`` for the query ``rows[i]``, where the tile has that item."""
-    columns = np.searchsorted(item_ids, ids).clip(max=len(item_ids) - 1)
-    present = item_ids[columns] == ids
-    scores[rows[present], columns[present]] = -np.inf
-
-
-def _winners(scores: np.ndarray, match: Match) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the matches, by row, then best first, then by column."""
-    n_rows, n_columns = scores.shape
-    floor = np.full(n_rows, np.nextafter(match.above, np.inf))
-    limited = match.limit is not None and match.limit < n_columns
-    if limited:
-        # The k-th highest of the maxima of some stripes is a cheap bound on the k-th best score.
-        stripes = min(n_columns, 8 * match.limit)
-        striped = scores[:, : n_columns - n_columns % stripes].reshape(n_rows, -1, stripes)
-        bound = np.partition(striped.max(axis=1), -match.limit, axis=1)[:, -match.limit]
-        floor = np.fmax(floor, bound - 2 * 10.0**-SCORE_DECIMALS)
-
-    rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), n_columns)
-    keys = _comparable(scores[rows, columns])
-    if limited:
-        # Many copies of one vector tie at the bound. Only the first k can win, so spare the sort.
-        tied = np.flatnonzero(keys == _comparable(bound)[rows])
-        surplus = tied[_places(rows[tied]) >= match.limit]
-        rows, columns, keys = (np.delete(values, surplus) for values in (rows, columns, keys))
-
-    order = np.lexsort((-keys, rows))
-    if limited:
-        order = order[_places(rows) < match.limit]
-    return rows[order], columns[order]
-
-
-def _comparable(scores: np.ndarray) -> np.ndarray:
-    scale = 10.0**SCORE_DECIMALS
-    rounded = np.rint(scores.clip(-scale, scale) * scale) / scale
-    return np.where(np.abs(scores) < scale, rounded, scores)
-
-
-def _places(sorted_rows: np.ndarray) -> np.ndarray:
-    """Each element's place, from 0, among its equals."""
-    return np.arange(len(sorted_rows)) - np.searchsorted(sorted_rows, sorted_rows)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.months import year_month
+from matinee.functions.months import has_month, year_month
 from matinee.functions.numbers import is_finite
 from matinee.operators.catalogue import GENRES, match_genres
 from matinee.operators.ranking import nest, top_k
@@ -65,7 +65,7 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
 
 def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
     """``(yearmonth, mid, n_ratings)`` over all months, of a table or a stream."""
-    dated = with_month(ratings).where("yearmonth IS NOT NULL")
+    dated = with_month(ratings.where(has_month("ts")))
     return dated.groupBy("yearmonth", "mid").agg(F.count("*").alias("n_ratings"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from matinee.functions.numbers import SCORE_DECIMALS
 from matinee.functions.text import trim_blanks
 from matinee.operators.joins import ROW_BYTES, salted_join, sized_join
+from matinee.operators.lookup import KeySet
 from matinee.operators.ranking import by_score, top_k
 from matinee.operators.search import LIST_LENGTH, NEIGHBOUR_SIMILARITY
 from matinee.sources.scratch import checkpoint_and_measure, checkpointed
@@ -38,22 +39,23 @@ def tag_neighbours(
     """
     if not above > 0:
         raise ValueError("The similarity threshold must be positive.")
+    n_movies = movies.count()
+    catalogue = KeySet(movies.select("mid"), n_movies)
     counts, measured = checkpoint_and_measure(
-        _term_counts(movies, tags),
+        catalogue.rows_of(_term_counts(tags)),
         size=F.expr(f"coalesce(sum(octet_length(term) + {ROW_BYTES}), 0)"),
     )
     size = measured["size"]
-    postings = checkpointed(_postings(counts, movies.count(), size))
+    postings = checkpointed(_postings(counts, n_movies, size))
     pairs = checkpointed(_proposed_pairs(postings, limit, above))
     cosines = _cosines(pairs, postings, size).where(F.col("score") > above)
     best = top_k(cosines, ["mid"], by_score("other_mid"), limit)
     return best.select("mid", "pos", "other_mid", "score")
 
 
-def _term_counts(movies: DataFrame, tags: DataFrame) -> DataFrame:
+def _term_counts(tags: DataFrame) -> DataFrame:
     terms = tags.select("mid", F.lower(trim_blanks("tag")).alias("term")).where("term != ''")
-    counts = terms.groupBy("mid", "term").agg(F.count("*").alias("tf"))
-    return counts.join(movies.select("mid"), "mid", "left_semi")
+    return terms.groupBy("mid", "term").agg(F.count("*").alias("tf"))
 
 
 def _postings(counts: DataFrame, n_movies: int, size: int) -> DataFrame:
@@ -145,5 +147,5 @@ def _cosines(pairs: DataFrame, postings: DataFrame, size: int) -> DataFrame:
     shorter = postings.selectExpr("mid AS shorter", "term", "w")
     longer = postings.selectExpr("mid AS longer", "term", "w AS other_w")
     terms = sized_join(sides, shorter, ["shorter"], lookup_bytes=size)
-    shared = sized_join(terms, longer, ["longer", "term"], lookup_bytes=size)
+    shared = terms.join(longer, ["longer", "term"])
     return shared.groupBy("mid", "other_mid").agg(F.expr("sum(w * other_w) AS score"))

@@ -1,6 +1,7 @@
 """Tables of latent or content vectors, and their form as matrices inside a task."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from matinee.functions.vectors import is_nonzero, is_usable
 from matinee.operators.joins import ROW_BYTES
+from matinee.operators.lookup import KeySet
 
 N_FACTORS = 50
 
@@ -24,14 +26,18 @@ class Vectors:
     count: int
 
     @classmethod
-    def usable(cls, table: DataFrame, key: str, size: int = N_FACTORS) -> "Vectors":
+    def usable(cls, table: DataFrame, key: str, size: int = N_FACTORS) -> Self:
         """Take in a stored table, leaving out null, short and non-finite vectors."""
         rows = table.where(is_usable("features", size)).selectExpr(f"{key} AS id", "features")
         return cls(rows, size, table.count())
 
-    def nonzero(self) -> "Vectors":
+    def nonzero(self) -> Self:
         """The vectors that have a direction, and so a cosine."""
-        return Vectors(self.table.where(is_nonzero("features")), self.size, self.count)
+        return replace(self, table=self.table.where(is_nonzero("features")))
+
+    def ids(self, column: str) -> KeySet:
+        """The ids that have a vector, to restrict tables that call them ``column``."""
+        return KeySet(self.table.selectExpr(f"id AS {column}"), self.count)
 
     @property
     def bytes(self) -> int:
@@ -54,8 +60,16 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def scaled(matrix: np.ndarray, axis: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Divide exactly by the power of two that brings the largest number just below 1.
+
+    Returns the result and the exponent, which is per row for ``axis`` 1.
+    """
+    _, exponent = np.frexp(np.abs(matrix).max(axis=axis, keepdims=True, initial=0))
+    return np.ldexp(matrix, -exponent), exponent
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale non-zero rows to length 1, however large or small their numbers."""
-    _, exponent = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    scaled = np.ldexp(matrix, -exponent)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    tame, _ = scaled(matrix, axis=1)
+    return tame / np.linalg.norm(tame, axis=1, keepdims=True)

@@ -45,11 +45,7 @@ def serve(
     messages: DataFrame | None = None,
     interval: str | None = BATCH_INTERVAL,
 ) -> StreamingQuery:
-    """Start the live recommender on ``messages``, by default the ``rating_messages`` table.
-
-    To switch to fresh neighbours, stop it and call this again with the same target. It resumes
-    at the next message, and a user's list stays as it is until they rate again.
-    """
+    """Start the live recommender on ``messages``, by default the ``rating_messages`` table."""
     if messages is None:
         messages = source.table("rating_messages").stream()
     ratings, recent_lists = source.table("ratings"), source.table("recent_lists")
@@ -57,6 +53,22 @@ def serve(
     return start_recommender(messages, recommender, ratings, recent_lists, target, interval)
 
 
+def swap_neighbours(
+    running: StreamingQuery,
+    source: Warehouse,
+    target: Warehouse,
+    fresh: Neighbours,
+    messages: DataFrame | None = None,
+    interval: str | None = BATCH_INTERVAL,
+) -> StreamingQuery:
+    """Stop a query from :func:`serve`, and resume it at its next message with other neighbours.
+
+    These are already loaded, so the pause is short. A user's list stays until they rate again.
+    """
+    running.stop()
+    return serve(source, target, fresh, messages, interval)
+
+
 def run_backfill(source: Warehouse, target: Warehouse, neighbours: Neighbours) -> None:
     """Give every user a starting list. A table that has starting rows or updates stays as it is."""
     table = recs_table(target)
@@ -87,6 +99,6 @@ def upsert_neighbour_lists(
         cuts = [first + (last + 1 - first) * step // n_batches for step in range(n_batches + 1)]
         for version, (start, end) in enumerate(pairwise(cuts), start=1):
             triggers = latest(updates.where(f"seq >= {start} AND seq < {end}"), "uid", ["seq"])
-            lists = neighbours.attach(triggers, str(LIST_LENGTH), "left")
+            lists = neighbours.attach(triggers, str(LIST_LENGTH), how="left")
             rows = lists.select("uid", F.expr("seq AS last_seq"), or_empty("recs").alias("recs"))
             table.commit(rows, version)

@@ -18,6 +18,13 @@ def decimal(text: str) -> str:
     return f"CASE WHEN {is_valid} THEN {value} END"
 
 
+def fault(text: str, n_fields: int, *numbers: str) -> str:
+    """Why a parsed line is malformed, or null."""
+    bad_numbers = " ".join(f"WHEN {name} IS NULL THEN 'bad_{name}'" for name in numbers)
+    return f"""CASE WHEN coalesce({trimmed(text)}, '') = '' THEN 'blank'
+WHEN len(f) < {n_fields} THEN 'too_few_fields' {bad_numbers} END"""
+
+
 def _fields(table: str, text: str, separator: str, **fields) -> str:
     typed = (f"{read(f'f[{i}]')} AS {name}" for i, (name, read) in enumerate(fields.items(), 1))
     split = f"SELECT *, string_split({text}, '{separator}') AS f FROM {table}"
@@ -36,6 +43,7 @@ _TAG = {"uid": integer, "mid": integer, "tag": trimmed, "ts": integer}
 PARSED_MOVIES = _fields("movie_lines", "raw_line", "^", **_MOVIE)
 PARSED_RATINGS = _fields("rating_lines", "raw_line", ",", **_RATING)
 PARSED_TAGS = _fields("tag_lines", "raw_line", ",", **_TAG)
+PARSED_MESSAGES = _fields("rating_messages", "payload", "|", **_RATING)
 
 DELIVERED_MOVIES = _well_formed(PARSED_MOVIES, "raw_line")
 DELIVERED_RATINGS = _well_formed(PARSED_RATINGS, "raw_line")
@@ -45,7 +53,7 @@ LATEST_DELIVERED_MOVIES = f"""(
 SELECT * EXCLUDE (line_no) FROM {DELIVERED_MOVIES}
 QUALIFY line_no = max(line_no) OVER (PARTITION BY mid))"""
 
-EVENTS = _well_formed(_fields("rating_messages", "payload", "|", **_RATING), "payload", "arrived_at")
+EVENTS = _well_formed(PARSED_MESSAGES, "payload", "arrived_at")
 
 USER_LISTS = """(
 SELECT try_cast(list_key[5:] AS BIGINT) AS uid, entries[1:20] AS entries FROM recent_lists

@@ -52,6 +52,12 @@ def tags_per_movie(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.tags_per_movie(Warehouse(spark, folder).read("tags"))
 
 
+def movies_with_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored movie with its joined tags, which are null if it has none."""
+    source = Warehouse(spark, folder)
+    return catalogue.movies_with_tags(source.read("movies"), source.read("tags"))
+
+
 def search_documents_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export one JSON document per stored movie, with its tags, and read the export back."""
     source, corpus = Warehouse(spark, folder), load.search_corpus(Warehouse.temporary(spark))

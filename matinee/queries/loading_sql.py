@@ -8,7 +8,7 @@ from matinee.queries.formats_sql import (
     PARSED_MOVIES,
     PARSED_RATINGS,
     PARSED_TAGS,
-    trimmed,
+    fault,
 )
 
 
@@ -18,13 +18,8 @@ def _joined_tags(tags: str) -> str:
 
 
 def _verdicts(source: str, parsed: str, n_fields: int, *numbers: str) -> str:
-    bad_numbers = " ".join(f"WHEN {name} IS NULL THEN 'bad_{name}'" for name in numbers)
-    return f"""
-SELECT '{source}' AS source, line_no,
-       CASE WHEN {trimmed("raw_line")} = '' THEN 'blank'
-            WHEN len(f) < {n_fields} THEN 'too_few_fields' {bad_numbers} END AS reason,
-       raw_line
-FROM {parsed}"""
+    reason = fault("raw_line", n_fields, *numbers)
+    return f"SELECT '{source}' AS source, line_no, {reason} AS reason, raw_line FROM {parsed}"
 
 
 _VERDICTS = f"""(
@@ -49,7 +44,9 @@ FROM {_VERDICTS} GROUP BY source"""
 
 TAGS_PER_MOVIE = _joined_tags("tags")
 
-SEARCH_DOCUMENTS_EXPORT = f"SELECT * FROM movies LEFT JOIN ({TAGS_PER_MOVIE}) USING (mid)"
+MOVIES_WITH_TAGS = f"SELECT * FROM movies LEFT JOIN ({TAGS_PER_MOVIE}) USING (mid)"
+
+SEARCH_DOCUMENTS_EXPORT = MOVIES_WITH_TAGS
 
 LOOKUP_BY_USER = """
 SELECT * FROM (

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.operators import history, neighbours
 from matinee.operators.ranking import flatten
 from matinee.operators.realtime import Recommender, similarity_to_recents
-from matinee.plans.offline import prune_lists
 from matinee.plans.realtime import (
     run_backfill,
     seed_from_recent_lists,
@@ -34,10 +33,11 @@ def neighbour_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replace_stored_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the neighbour lists, prune them in place to those that count as evidence, read back."""
+    """Store the neighbour lists, replace them by the entries that count as evidence, read back."""
+    stored = Warehouse(spark, folder).read("movie_neighbours")
     table = Warehouse.temporary(spark).table("movie_neighbours")
-    table.replace(Warehouse(spark, folder).read("movie_neighbours"))
-    prune_lists(table, Recommender.evidence_above)
+    table.replace(stored)
+    table.replace(neighbours.pruned_lists(stored, Recommender.evidence_above))
     return flatten(table.read(), "other_mid")
 
 

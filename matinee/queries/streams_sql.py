@@ -1,7 +1,7 @@
 """The final tables of :mod:`matinee.queries.streams` in DuckDB SQL, each as one batch."""
 
 from matinee.queries.content_sql import CONTENT_MOVIE_RECS
-from matinee.queries.formats_sql import EVENTS
+from matinee.queries.formats_sql import EVENTS, PARSED_MESSAGES, fault
 from matinee.queries.realtime_sql import NEIGHBOUR_EDGES, scoring_steps
 from matinee.queries.scoring_sql import MOVIE_RECS
 from matinee.queries.statistics_sql import best_per_genre, counts_per_month
@@ -26,6 +26,10 @@ CONTENT_TO_STREAM_RECS = _lists_from_computed(CONTENT_MOVIE_RECS)
 
 STREAM_PARSE_EVENTS = f"SELECT * FROM {EVENTS}"
 
+STREAM_REJECTED_MESSAGES = f"""
+SELECT seq, {fault("payload", 4, "uid", "mid", "score", "ts")} AS reason, payload
+FROM {PARSED_MESSAGES} WHERE reason IS NOT NULL"""
+
 STREAM_JOIN_NEIGHBOURS = f"""
 SELECT seq, other_mid, uid, mid, sim FROM {EVENTS} JOIN ({NEIGHBOUR_EDGES}) USING (mid)"""
 

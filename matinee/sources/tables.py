@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from matinee.schemas import TABLES
 from matinee.sources.folders import is_file
 from matinee.sources.scratch import scratch_folder
 
+_BOUNDED_BATCHES = {"maxBytesPerTrigger": str(16 << 30)}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -28,8 +31,11 @@ class Table:
         return self.spark.read.load(self.location, self.format, self.schema, **self.options)
 
     def stream(self, **options: str) -> DataFrame:
-        """Read the table as a stream, which delivers every file that is added to it."""
-        location, options = self.location, {**self.options, **options}
+        """Read the table as a stream, which delivers every file that is added to it.
+
+        Without options of its own, a backlog comes in batches of bounded size.
+        """
+        location, options = self.location, {**self.options, **(options or _BOUNDED_BATCHES)}
         if location and is_file(self.spark, location):
             # The file source takes a folder or a pattern, so a lone file is named by a pattern.
             location = f"{location[:-1]}[{location[-1]}]"
@@ -49,7 +55,7 @@ class Warehouse:
     format: str = "parquet"
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> Self:
         """An empty warehouse in shared scratch space."""
         return cls(spark, scratch_folder(spark))
 

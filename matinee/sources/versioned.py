@@ -65,6 +65,8 @@ class VersionedTable:
         if folded := [older for older in live if older > version - span]:
             stamped = rows.withColumn("version", F.lit(version))
             rows = self.current(self._scan(folded).unionByName(stamped))
+        if self.key:
+            rows = rows.sortWithinPartitions(*self.key)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(version), "overwrite")
 

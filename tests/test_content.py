@@ -5,6 +5,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, HashingTF, Tokenizer
+from pyspark.ml.functions import vector_to_array
 
 from matinee.operators import tag_similarity
 from matinee.operators.content import GenreModel, bucket_weights
@@ -53,6 +56,19 @@ def test_colliding_tokens_add_up_in_their_bucket(spark):
     ]
 
 
+def test_vectors_equal_those_of_the_stock_transformers(spark, data_dir):
+    movies = Warehouse(spark, str(data_dir / "sf0.01")).read("movies").where("genres IS NOT NULL")
+    texts = movies.selectExpr("mid", "translate(genres, '|', ' ') AS text")
+    stages = [
+        Tokenizer(inputCol="text", outputCol="words"),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=50),
+        IDF(inputCol="tf", outputCol="features"),
+    ]
+    stock = Pipeline(stages=stages).fit(texts).transform(texts)
+    ours = GenreModel.fit(movies).transform(movies).select("mid", "features")
+    assert rows_of(ours) == rows_of(stock.select("mid", vector_to_array("features")))
+
+
 def test_the_job_stores_dense_vectors_and_a_reusable_model(spark, odd_folder, warehouse):
     source = Warehouse(spark, str(odd_folder))
     run_content_features(source, warehouse)

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from matinee.operators.lookup import KeySet, clustered
+from matinee.operators.neighbours import pruned_lists
 from matinee.operators.statistics import with_mean
 from matinee.plans import merge
 from matinee.plans.load import Delivery, MalformedDelivery, run_load, search_corpus
-from matinee.plans.offline import prune_lists
 from matinee.schemas import LINE, TABLES
 from matinee.session import overridden
 from matinee.sources.delimited import read_lines
@@ -82,12 +82,13 @@ def test_each_delivery_is_merged_once(spark, odd_folder, warehouse):
     assert rows_of(movies) == [(2, None, "kept"), (30, "b", "updated")]
 
 
-def test_pruning_in_place_twice_changes_nothing_more(spark, warehouse):
+def test_replacing_nested_lists_leaves_no_old_rows(spark, warehouse):
     stored = warehouse.table("movie_neighbours")
     lists = [(1, [(2, 0.7), (3, 0.8), (1, 0.9)]), (2, [(1, 0.7)]), (3, None)]
-    stored.replace(table(spark, TABLES["movie_neighbours"], lists))
+    whole = table(spark, TABLES["movie_neighbours"], lists)
+    stored.replace(whole)
     for _ in range(2):
-        prune_lists(stored, 0.7)
+        stored.replace(pruned_lists(whole, 0.7))
         assert rows_of(stored.read()) == [(1, [(3, 0.8), (1, 0.9)])]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from matinee.operators.history import recents_at_each_event
+from matinee.operators.history import in_parts, with_recents
 from matinee.operators.neighbours import Neighbours, SharedNeighbours
 from matinee.operators.realtime import Recommender
 from matinee.schemas import RATING, RECS, TABLES
@@ -10,6 +10,7 @@ from matinee.session import overridden
 from tests.helpers import rows_of, table
 
 EVENT = f"seq BIGINT, {RATING}"
+ASKED = "mid BIGINT, others ARRAY<STRUCT<other_mid: BIGINT>>"
 
 SIMILARITIES = {
     (1, 2): 0.90,
@@ -71,10 +72,11 @@ def test_recents_carry_over_the_ranges_of_a_hot_user(spark, n_ranges):
     histories, expected = {1: [1, 2], 2: []}, []
     for seq, uid, mid, _, _ in events:
         histories[uid].append(mid)
-        expected += [(seq, recent, 1.0) for recent in histories[uid][-5:]]
+        expected.append((seq, histories[uid][:-6:-1]))
     with overridden(spark, {"spark.sql.shuffle.partitions": str(n_ranges)}):
-        recents = recents_at_each_event(table(spark, EVENT, events), table(spark, RATING, stored), 5)
-        assert rows_of(recents) == sorted(expected)
+        parts = in_parts(table(spark, EVENT, events))
+        recents = with_recents(parts, table(spark, RATING, stored), 5)
+        assert rows_of(recents.select("seq", "recents.other_mid")) == expected
 
 
 def test_a_shared_list_never_offers_a_movie_itself(spark):
@@ -84,5 +86,13 @@ def test_a_shared_list_never_offers_a_movie_itself(spark):
     )
     lists = shared.attach(table(spark, "mid BIGINT", [(1,), (2,), (9,)]), depth="2")
     assert rows_of(lists) == [(1, [(2, 1.0), (3, 0.8)]), (2, [(1, 1.0), (3, 0.8)])]
-    pairs = table(spark, "mid BIGINT, other_mid BIGINT", [(1, 1), (1, 2), (9, 1)])
-    assert rows_of(shared.between(pairs)) == [(1, 1, 0.0), (1, 2, 1.0), (9, 1, 0.0)]
+    asked = table(spark, ASKED, [(1, [(1,), (2,)]), (9, [(1,)])])
+    assert rows_of(shared.against(asked, "others")) == [(1, 1, 0.0), (1, 2, 1.0), (9, 1, 0.0)]
+
+
+def test_every_id_is_looked_up_once_across_the_pages_of_a_long_list(spark, any_limits):
+    sims = {mid: 0.6 + mid * 7 % 40 / 100 for mid in range(2, 1500, 2)}
+    neighbours = recommender(spark, {(-1, mid): sim for mid, sim in sims.items()}).neighbours
+    ids = [-(2**63), *range(1502), 2**63 - 1]
+    found = neighbours.against(table(spark, ASKED, [(-1, [(mid,) for mid in ids])]), "others")
+    assert rows_of(found) == [(-1, mid, round(sims.get(mid, 0), 6)) for mid in ids]

@@ -1,13 +1,15 @@
 """Exact and approximate searches against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from hypothesis.extra.numpy import array_shapes, arrays
+from hypothesis.extra.numpy import arrays
 
 from matinee.operators.approximate import approximate_recommend, approximate_similar_pairs
-from matinee.operators.search import Match, _winners, recommend, similar_movies
+from matinee.operators.search import recommend, similar_movies
+from matinee.operators.tile import Match, Tile
 from matinee.queries import scoring, scoring_sql
 from tests.helpers import rows_of, run_sql, table, vectors
 
@@ -52,22 +54,39 @@ def test_many_copies_of_a_vector_tie_by_id(spark, any_limits):
     assert all(lists[mid] == [(0, 1.0), (1, 1.0), (2, 1.0)] for mid in range(3, 200))
 
 
-@settings(deadline=None, database=None)
+def matrices(max_rows: int):
+    """Few distinct numbers, some too close for single precision, whose products are exact."""
+    numbers = st.sampled_from([-1, 0, 2**-6, 1, 1 + 2**-36, 1 + 2**-27, 64])
+    return arrays(float, st.tuples(st.integers(1, max_rows), st.just(3)), elements=numbers)
+
+
+@settings(deadline=None, database=None, max_examples=300)
 @given(
-    arrays(
-        float,
-        array_shapes(min_dims=2, max_dims=2, max_side=60),
-        elements=st.sampled_from([-np.inf, -1, 0, 0.5, 0.5 + 1e-12, 0.5 + 2e-9, 1, 3e15, 1e300]),
-    ),
+    matrices(5).map(np.rint),
+    matrices(80),
+    st.sampled_from([2.0**-500, 1.0, 2.0**400]),
     st.none() | st.integers(1, 6),
+    st.booleans(),
 )
-def test_winners_equal_a_full_sort(scores, limit):
+def test_a_tile_equals_a_full_sort(queries, items, scale, limit, skip_self):
+    queries, items = queries * scale, items * scale
+    rows = [
+        {"id": id, "features": features.tolist(), "is_query": side is queries}
+        for side in (queries, items)
+        for id, features in enumerate(side)
+    ]
+    tile = Tile(pa.Table.from_pylist(rows), Match(0.0, limit, skip_self=skip_self), 3)
+    found = [row for batch in tile.search() for row in batch.to_pylist()]
     expected = [
-        (row, column)
-        for row, values in enumerate(scores.tolist())
-        for _, column in sorted((-round(v, 9), c) for c, v in enumerate(values) if v > 0)[:limit]
+        (query, item, scores[item])
+        for query, scores in enumerate((queries @ items.T).tolist())
+        for _, item in sorted(
+            (-round(score, 9), item)
+            for item, score in enumerate(scores)
+            if score > 0 and not (skip_self and item == query)
+        )[:limit]
     ]
-    assert list(zip(*_winners(scores, Match(0.0, limit)))) == expected
+    assert [(row["id"], *entry.values()) for row in found for entry in row["recs"]] == expected
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "odd"])

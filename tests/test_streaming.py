@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matinee.operators.neighbours import Neighbours
-from matinee.plans.realtime import run_backfill, serve, stored_neighbours
+from matinee.plans.realtime import run_backfill, serve, stored_neighbours, swap_neighbours
 from matinee.queries import streams, streams_sql
 from matinee.schemas import TABLES
 from matinee.sources.tables import Table, Warehouse
@@ -149,10 +149,15 @@ def test_a_running_recommender_replaces_only_the_senders_list(warehouse, two_use
 
 def test_fresh_neighbours_apply_from_the_next_message_on(spark, warehouse, two_users):
     two_users.send("7|1|5.0|2", "8|1|2.0|2")
-    serve(warehouse, warehouse, stored_neighbours(warehouse), interval=None).awaitTermination()
-    two_users.send("8|1|2.0|3")
     fresh = table(spark, TABLES["movie_neighbours"], [(1, [(20, 0.8)]), (20, [(1, 0.8)])])
-    serve(warehouse, warehouse, Neighbours.from_ranked(fresh), interval=None).awaitTermination()
+    query = serve(warehouse, warehouse, stored_neighbours(warehouse))
+    try:
+        query.processAllAvailable()
+        query = swap_neighbours(query, warehouse, warehouse, Neighbours.from_ranked(fresh))
+        two_users.send("8|1|2.0|3")
+        query.processAllAvailable()
+    finally:
+        query.stop()
     assert rows_of(recs_table(warehouse).read()) == [(7, 1, [(10, 4.5)]), (8, 3, [(20, 1.6)])]
 
 
