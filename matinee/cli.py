@@ -17,8 +17,8 @@ from matinee.plans.load import Delivery, run_load
 from matinee.plans.statistics import run_statistics
 from matinee.plans.system import run_system
 from matinee.session import build_session
-from matinee.sources.delimited import read_lines
 from matinee.sources.tables import Warehouse
+from matinee.sources.text import read_lines
 from matinee.sources.topic import kafka_messages
 from matinee.streaming import history, ingest, statistics
 from matinee.streaming.batches import BATCH_INTERVAL

@@ -21,6 +21,11 @@ def comparable(score: Column | str) -> Column:
     return F.when(F.abs(score) < scale, F.rint(score * scale) / scale).otherwise(score)
 
 
+def uniform_sql(seed: int, *columns: str) -> str:
+    """SQL for a number in [0, 1) that looks random but depends only on the seed and the columns."""
+    return f"shiftrightunsigned(xxhash64({seed:d}L, {', '.join(columns)}), 11) / pow(2, 53)"
+
+
 def log_boost(up: Column | str, down: Column | str) -> Column:
     """``log10(up) - log10(down)``, where a count of 0 weighs as little as a count of 1."""
     one = F.lit(1)

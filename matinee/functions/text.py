@@ -7,7 +7,8 @@ from matinee.functions.numbers import is_finite
 
 _BLANKS = "".join(map(chr, range(0x21)))
 _INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[\x00-\x20]*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[\x00-\x20]*+\z"
+_PADDING = r"[\x00-\x20]*+"
+_DECIMAL = rf"\A{_PADDING}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_PADDING}\z"
 _TOKEN_SEPARATORS = "| \t\n\x0b\x0c\r"
 
 

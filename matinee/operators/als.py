@@ -19,6 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.numbers import uniform_sql
 from matinee.operators.joins import ROW_BYTES, sized_join
 from matinee.operators.least_squares import Hyperparameters, Solver
 from matinee.operators.statistics import scored
@@ -35,7 +36,8 @@ ITERATIONS = 5
 SEED = 42
 
 _ITERATIONS_PER_CHECKPOINT = 5
-_MAX_VECTOR_BYTES_PER_BLOCK = 256 << 20
+# The most that a block receives in vectors, should every rating have a different partner.
+_BLOCK_VECTOR_BYTES = 256 << 20
 
 _WHILE_ITERATING = {
     # Blocks are placed explicitly, so there is nothing to adapt and half-steps run as one job.
@@ -74,7 +76,10 @@ def fit_side_by_side(
 
 
 def refit(
-    ratings: DataFrame, movies: Vectors, reg: float = Hyperparameters.reg, iterations: int = ITERATIONS
+    ratings: DataFrame,
+    movies: Vectors,
+    reg: float = Hyperparameters.reg,
+    iterations: int = ITERATIONS,
 ) -> Factors:
     """Fit the ratings of the given movies, starting from their vectors."""
     solver = Solver([Hyperparameters(movies.size, reg)])
@@ -139,17 +144,20 @@ class _Pairs:
     n_blocks: int
     n_tasks: int
     n_hot: dict[str, int]
+    typical_score: float
 
     @classmethod
     def of(cls, ratings: DataFrame, solver: Solver) -> Self:
         spark = ratings.sparkSession
         by_pair = scored(ratings).groupBy("uid", "mid")
-        rows, n_pairs = checkpoint_and_count(
-            by_pair.agg(F.count("*").alias("count"), F.sum("score").alias("total"))
+        rows, measured = checkpoint_and_measure(
+            by_pair.agg(F.count("*").alias("count"), F.sum("score").alias("total")),
+            pairs=F.count("*"),
+            typical_score=F.expr("coalesce(nullif(round(avg(abs(total) / count), 1), 0), 1)"),
         )
-        block_size = min(BLOCK_RATINGS.of(spark), _MAX_VECTOR_BYTES_PER_BLOCK // solver.vector_bytes)
+        block_size = min(BLOCK_RATINGS.of(spark), _BLOCK_VECTOR_BYTES // solver.vector_bytes)
         n_cores = cores(spark)
-        n_blocks = n_cores * max(1, math.ceil(n_pairs / block_size / n_cores))
+        n_blocks = n_cores * max(1, math.ceil(measured["pairs"] / block_size / n_cores))
         hot, n_hot = _hot_ids(rows, shard_size=math.ceil(block_size / 4))
 
         for key, partner in (("uid", "mid"), ("mid", "uid")):
@@ -162,7 +170,8 @@ class _Pairs:
                 rows = rows.withColumn(shards, F.lit(1))
             block = f"int(pmod(hash({key}) + pmod(xxhash64({partner}), {shards}), {n_blocks}))"
             rows = rows.withColumn(f"{key}_block", F.expr(block))
-        return cls(rows, n_blocks, min(n_blocks, max(n_cores, shuffle_partitions(spark))), n_hot)
+        n_tasks = min(n_blocks, max(n_cores, shuffle_partitions(spark)))
+        return cls(rows, n_blocks, n_tasks, n_hot, measured["typical_score"])
 
     def side(self, key: str, partner: str) -> _Side:
         rows = (
@@ -214,19 +223,20 @@ def _ratings_of(ratings: DataFrame, movies: Vectors) -> DataFrame:
 
 def _fit_from_random(ratings: DataFrame, solver: Solver, iterations: int, seed: int) -> Factors:
     pairs = _Pairs.of(ratings, solver)
-    start = pairs.movie_readers().withColumn("features", _random_vector(solver, seed))
+    features = _random_vector(solver, pairs.typical_score, seed)
+    start = pairs.movie_readers().withColumn("features", features)
     return _alternate(pairs, start, solver, iterations)
 
 
-def _random_vector(solver: Solver, seed: int) -> Column:
-    """Positive numbers drawn from the seed and ``id``, of about unit length per model.
+def _random_vector(solver: Solver, typical_score: float, seed: int) -> Column:
+    """Positive numbers drawn from the seed and ``id``; two such vectors predict a typical score.
 
-    Scores are not centred, so vectors that start in one direction express the common level of
-    ratings at once. From a start around zero, five iterations predict no better than the mean.
+    Scores are not centred. Starting with their level shared evenly between the two sides leaves
+    the few iterations to the tastes, and predicts held-out ratings better than a unit start.
     """
-    uniform = f"shiftrightunsigned(xxhash64({seed:d}L, id, factor), 11) / pow(2, 53)"
+    jitter = f"(0.5 + {uniform_sql(seed, 'id', 'factor')})"
     parts = [
-        f"transform(sequence(1, {size}), factor -> {uniform} * sqrt(3 / {size}))"
+        f"transform(sequence(1, {size}), factor -> {jitter} * sqrt({typical_score}D / {size}))"
         for size in (model.n_factors for model in solver.models)
     ]
     return F.expr(f"CAST(concat({', '.join(parts)}) AS {solver.vector_type})")

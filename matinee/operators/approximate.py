@@ -226,19 +226,26 @@ def _fit_routers(
 
 
 def _visits_needed(
-    matches: DataFrame, itineraries: DataFrame, homed: DataFrame, recall_above: Mapping[float, float]
+    matches: DataFrame,
+    itineraries: DataFrame,
+    homed: DataFrame,
+    recall_above: Mapping[float, float],
 ) -> int:
-    """How far down their ranking of cells the trial queries must go to reach every recall."""
+    """How far down their ranking of cells the trial queries must go to reach every recall.
+
+    Recall is taken over all pairs and also per query, so that a few long lists cannot hide misses.
+    """
     depths = (
-        matches.selectExpr("id", "inline(recs)")
+        matches.selectExpr("id", "ceil(1e6 / size(recs)) AS share", "inline(recs)")
         .join(homed.selectExpr("id AS mid", "cells[0] AS cell"), "mid")
         .join(F.broadcast(itineraries.select("id", "cells")), "id")
-        .selectExpr("score", "array_position(cells, cell) AS depth")
+        .selectExpr("score", "share", "array_position(cells, cell) AS depth")
     )
     needed = depths.selectExpr(
         *(
-            f"percentile(depth, {recall}) FILTER (WHERE score > {score})"
+            f"percentile(depth, {recall}, {weight}) FILTER (WHERE score > {score})"
             for score, recall in recall_above.items()
+            for weight in ("1", "share")
         )
     ).first()
     return math.ceil(max(depth or 1 for depth in needed)) + 1

@@ -25,6 +25,11 @@ def across_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
 
 
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition small rows that each cause much work, which Spark would merge into few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -59,8 +64,7 @@ def salted_join(
         facts = facts.join(hot, keys, "left").select(*facts.columns, one_salt)
         lookup = lookup.join(hot, keys, "left").select(*lookup.columns, every_salt)
         keys.append("_salt")
-    facts, lookup = facts.repartition(partitions, *keys), lookup.repartition(partitions, *keys)
-    return facts.join(lookup.hint("merge"), keys, how).drop("_salt")
+    return spread(facts, keys).join(spread(lookup, keys).hint("merge"), keys, how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame, measured_bytes: float) -> bool:

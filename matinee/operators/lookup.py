@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matinee.operators.joins import ROW_BYTES, row_salt, sized_join
 from matinee.session import PUSHED_KEYS
@@ -24,17 +23,17 @@ def fetch(table: DataFrame, key: str, ids: Iterable[int]) -> DataFrame:
 
 
 class KeySet:
-    """Distinct ids, in a one-column table of at most ``size`` rows, to restrict other tables to.
+    """The ids in a one-column table of at most ``size`` rows, to restrict other tables to.
 
     A few ids are pushed into the scan, more are broadcast, and any number can be joined.
     """
 
     def __init__(self, ids: DataFrame, size: int):
         (self._key,) = ids.columns
-        self._ids = ids
+        self._ids = ids.distinct()
         self._size = size
         few = size <= PUSHED_KEYS.of(ids.sparkSession)
-        self._pushed = [id for (id,) in ids.collect()] if few else None
+        self._pushed = sorted({id for (id,) in ids.collect()}) if few else None
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         if self._pushed is not None:

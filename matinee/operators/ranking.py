@@ -28,7 +28,9 @@ def by_score(tie: str = "mid") -> list[Column]:
     return [-comparable("score"), F.col(tie)]
 
 
-def nest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ("pos",)) -> DataFrame:
+def nest(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ("pos",)
+) -> DataFrame:
     """Collect each group's ``(mid, score)`` rows into a ``recs`` list, ascending in ``order``."""
     keyed = F.struct(F.struct(*order).alias("key"), F.struct("mid", "score").alias("entry"))
     return rows.groupBy(*key).agg(F.sort_array(F.collect_list(keyed)).entry.alias("recs"))

@@ -7,6 +7,7 @@ ratings whose movie is very similar to it, and its score is::
     mean(similarity * rating) + log10(max(1, likes)) - log10(max(1, dislikes))
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from matinee.functions.lists import or_empty
 from matinee.functions.numbers import log_boost
 from matinee.operators.history import in_parts, packed, recent_ratings, with_recents
-from matinee.operators.joins import ROW_BYTES, salted_join
+from matinee.operators.joins import ROW_BYTES, salted_join, spread
 from matinee.operators.neighbours import ENTRY_BYTES, Neighbours
 from matinee.operators.ranking import by_score, nest, top_k
-from matinee.session import shuffle_partitions
+from matinee.session import SMALL_BATCH_ROWS
 from matinee.sources.delimited import RECENT_RATINGS
 from matinee.sources.scratch import checkpointed
 
@@ -36,19 +37,21 @@ class Recommender:
     n_recents: int = RECENT_RATINGS
     evidence_above: float = 0.7
     like_above: float = 3.0
+    max_triggers: float = math.inf
 
     def for_batch_of(self, n_triggers: int) -> Self:
         """The same recommender, planned for no more than that many triggers at a time."""
         per_trigger = self.n_candidates * (ROW_BYTES + ENTRY_BYTES * self.n_recents)
         bounded = self.neighbours.for_requests_within(n_triggers * per_trigger)
-        return replace(self, neighbours=bounded)
+        return replace(self, neighbours=bounded, max_triggers=n_triggers)
 
     def lists(self, triggers: DataFrame, recents: DataFrame, seen: DataFrame) -> DataFrame:
         """Give each trigger, one per ``uid``, its ``recs`` in place of its ``mid``.
 
         ``recents`` has ``(uid, mid, score)`` and ``seen`` has ``(uid, mid)``. A list may be empty.
         """
-        triggers = _spread(triggers, ["uid"])
+        if self.max_triggers > SMALL_BATCH_ROWS.of(triggers.sparkSession):
+            triggers = spread(triggers, ["uid"])
         candidates = self._candidates(triggers, seen, ["uid"]).select("uid", "mid")
         informed = candidates.join(packed(recents).hint("merge"), "uid")
         return self._ranked(triggers.drop("mid"), informed, ["uid"])
@@ -85,7 +88,7 @@ class Recommender:
             .join(self._contenders(events, ratings, span).hint("merge"), span)
             .selectExpr("seq", "recents", f"slice({still_unseen}, 1, {self.n_candidates}) AS mids")
         )
-        informed = _spread(informed, ["seq"]).selectExpr("seq", "recents", "explode(mids) AS mid")
+        informed = spread(informed, ["seq"]).selectExpr("seq", "recents", "explode(mids) AS mid")
         return self._ranked(events.select("seq", "uid"), informed, ["seq"])
 
     def _neighbours(self, triggers: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -116,7 +119,7 @@ class Recommender:
             events.select("uid", "mid", "seq")
         )
         bounds = F.min("seq").alias("first"), F.max("seq").alias("last")
-        spans = _spread(events, span).groupBy(*span).agg(*bounds)
+        spans = spread(events, span).groupBy(*span).agg(*bounds)
         ahead = Window.partitionBy(*span).orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
         return (
             self._neighbours(spans, seen, span)
@@ -157,15 +160,10 @@ def similarity_to_recents(
     return neighbours.against(informed, "r").select("seq", "pos", "mid", "other_mid", "sim")
 
 
-def _spread(triggers: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Fix the number of tasks: triggers are small rows that each cause hundreds of lookups."""
-    return triggers.repartition(shuffle_partitions(triggers.sparkSession), *key)
-
-
 def _distinct_triggers(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The events as ``(seq, uid, rated)``, and each of their pairs once, to be worked out once."""
     triggers = checkpointed(events.selectExpr("seq", "uid", "mid AS rated"))
-    pairs = _spread(triggers.select("rated", "uid").distinct(), ["uid", "rated"])
+    pairs = spread(triggers.select("rated", "uid").distinct(), ["uid", "rated"])
     return triggers, pairs.selectExpr("*", "rated AS mid")
 
 

@@ -84,7 +84,8 @@ class Tile:
         for some in np.split(rows, range(step, len(rows), step)):
             rough = self._rough_queries[some] @ rough_items.T
             self._rule_out(rough, some, self._item_ids[columns])
-            floors = self._floors(rough, some, self.match.above if to_beat is None else to_beat[some])
+            known = self.match.above if to_beat is None else to_beat[some]
+            floors = self._floors(rough, some, known)
             at_row, at_column = np.divmod(np.flatnonzero(rough >= floors[:, None]), len(columns))
             if len(at_row) > _DENSE_SHARE * rough.size:
                 scores = (self._queries[some] @ self._items[columns].T)[at_row, at_column]
@@ -141,9 +142,9 @@ class Tile:
         n_rows, n_columns = rough.shape
         with np.errstate(over="ignore"):
             floors = np.ldexp(known - _TIE, exponents) - errors
-            if limit is not None and n_columns >= 8 * limit:
-                # The k-th highest maximum of some stripes is a cheap bound on the k-th best score.
-                stripes = 8 * limit
+            if limit is not None and n_columns > limit and np.median(known) == self.match.above:
+                # With no score to beat, the k-th highest maximum of some stripes is a cheap one.
+                stripes = min(n_columns, 8 * limit)
                 striped = rough[:, : n_columns - n_columns % stripes].reshape(n_rows, -1, stripes)
                 bounds = np.partition(striped.max(axis=1), -limit, axis=1)[:, -limit]
                 floors = np.maximum(floors, bounds - 2 * errors - np.ldexp(_TIE, exponents))

@@ -46,7 +46,8 @@ def merged_totals(target: Warehouse) -> DataFrame:
 
 
 def _catalogue(target: Warehouse) -> VersionedTable:
-    return VersionedTable(target.spark, target.path("merged_movies"), f"{MOVIE}, {_ORIGIN}", ["mid"])
+    location = target.path("merged_movies")
+    return VersionedTable(target.spark, location, f"{MOVIE}, {_ORIGIN}", ["mid"])
 
 
 def _totals(target: Warehouse) -> VersionedTable:

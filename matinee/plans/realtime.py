@@ -16,6 +16,7 @@ from matinee.plans.content import genre_profiles
 from matinee.sources.delimited import list_ratings, user_lists
 from matinee.sources.scratch import cached
 from matinee.sources.tables import Warehouse
+from matinee.sources.versioned import VersionedTable
 from matinee.streaming.batches import BATCH_INTERVAL
 from matinee.streaming.recommender import recs_table, start_recommender
 
@@ -25,7 +26,9 @@ def stored_neighbours(source: Warehouse) -> Neighbours:
     return Neighbours.from_stored(source.read("movie_neighbours"))
 
 
-def factor_neighbours(source: Warehouse, target: Warehouse, n_factors: int = N_FACTORS) -> Neighbours:
+def factor_neighbours(
+    source: Warehouse, target: Warehouse, n_factors: int = N_FACTORS
+) -> Neighbours:
     """Replace ``movie_neighbours`` from ``movie_factors``, and load what was written."""
     movies = Vectors.usable(source.read("movie_factors"), "mid", n_factors)
     target.replace("movie_neighbours", similar_movies(movies))
@@ -76,22 +79,21 @@ def run_backfill(source: Warehouse, target: Warehouse, neighbours: Neighbours) -
         table.commit(Recommender(neighbours).backfill(source.read("ratings")), 0)
 
 
-def seed_from_recent_lists(source: Warehouse, target: Warehouse) -> None:
+def seed_from_recent_lists(recent_lists: DataFrame, table: VersionedTable) -> None:
     """Give each user of the list store their own recent ratings as a starting list."""
-    stored = user_lists(source.read("recent_lists"))
+    stored = user_lists(recent_lists)
     lists = stored.select("uid").join(nest(list_ratings(stored), ["uid"]), "uid", "left")
-    recs_table(target).commit(lists.withColumn("recs", or_empty("recs")), 0)
+    table.commit(lists.withColumn("recs", or_empty("recs")), 0)
 
 
 def upsert_neighbour_lists(
-    events: DataFrame, neighbours: Neighbours, target: Warehouse, n_batches: int = 3
+    events: DataFrame, neighbours: Neighbours, table: VersionedTable, n_batches: int = 3
 ) -> None:
     """Replace each sender's list by the closest neighbours of the movie that they rated last.
 
     The events are applied as versions 1 to ``n_batches``, in even ranges of ``seq``. The same
     call after a stop skips the batches that are done.
     """
-    table = recs_table(target)
     with cached(events.select("seq", "uid", "mid")) as updates:
         first, last = updates.agg(F.min("seq"), F.max("seq")).first()
         if first is None:

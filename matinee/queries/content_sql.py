@@ -22,8 +22,8 @@ def _rotated(value: str, bits: int) -> str:
 
 def _scrambled_word(index: str) -> str:
     """Four bytes of a token, little-endian, mixed with the constants of 32-bit MurmurHash3."""
-    word = " + ".join(f"coalesce(bytes[4 * ({index})::INT + {i + 1}], 0) * {256**i}" for i in range(4))
-    return _times(_rotated(_times(word, 0xCC9E2D51), 15), 0x1B873593)
+    parts = (f"coalesce(bytes[4 * ({index})::INT + {i + 1}], 0) * {256**i}" for i in range(4))
+    return _times(_rotated(_times(" + ".join(parts), 0xCC9E2D51), 15), 0x1B873593)
 
 
 def _bucketed(movies: str) -> str:
@@ -33,7 +33,8 @@ def _bucketed(movies: str) -> str:
 WITH words AS {_tokens(movies)},
 encoded AS (
     SELECT DISTINCT token, strlen(token) AS n,
-           list_transform(regexp_extract_all(hex(token), '..'), lambda b: ('0x' || b)::BIGINT) AS bytes
+           list_transform(regexp_extract_all(hex(token), '..'), lambda b: ('0x' || b)::BIGINT)
+           AS bytes
     FROM words),
 body AS MATERIALIZED (
     SELECT *, list_reduce(range(n // 4)::HUGEINT[],
@@ -83,7 +84,9 @@ WHERE term <> '' GROUP BY mid, term"""
 
 CONTENT_FEATURES_JOB = _weights("movies")
 
-CONTENT_FEATURES_NEW_MOVIES = _weights(f"(FROM {LATEST_DELIVERED_MOVIES} ANTI JOIN movies USING (mid))")
+CONTENT_FEATURES_NEW_MOVIES = _weights(
+    f"(FROM {LATEST_DELIVERED_MOVIES} ANTI JOIN movies USING (mid))"
+)
 
 CONTENT_MOVIE_RECS = ranked_neighbours(_sparse_cosines(CONTENT_FEATURES_JOB, "bucket"))
 

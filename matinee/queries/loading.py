@@ -81,7 +81,8 @@ def lookup_by_movie(spark: SparkSession, folder: str) -> DataFrame:
     """Store all three tables by movie, then fetch everything about the catalogue's first page."""
     source, target = Warehouse(spark, folder), Warehouse.temporary(spark)
     load.store_by_movie(source.read("movies"), source.read("ratings"), source.read("tags"), target)
-    page = KeySet(source.read("movies").select("mid").orderBy("mid").limit(LOOKUP_SIZE), LOOKUP_SIZE)
+    in_order = source.read("movies").select("mid").orderBy("mid")
+    page = KeySet(in_order.limit(LOOKUP_SIZE), LOOKUP_SIZE)
     movies = page.rows_of(target.read("movies"))
     ratings = page.rows_of(target.read("ratings_by_movie"))
     tags = page.rows_of(target.read("tags_by_movie")).withColumnRenamed("tag", "label")

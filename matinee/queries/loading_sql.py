@@ -39,8 +39,9 @@ LOAD_TAGS = f"SELECT * FROM {DELIVERED_TAGS}"
 LOAD_REJECTED_LINES = f"SELECT * FROM {_VERDICTS} WHERE reason IS NOT NULL"
 
 LOAD_REPORT = f"""
-SELECT source, count(*) FILTER (reason IS NULL) AS accepted, count(reason) AS rejected
-FROM {_VERDICTS} GROUP BY source"""
+SELECT source, count(line_no) - count(reason) AS accepted, count(reason) AS rejected
+FROM unnest(['movie_lines', 'rating_lines', 'tag_lines']) files(source)
+LEFT JOIN {_VERDICTS} USING (source) GROUP BY source"""
 
 TAGS_PER_MOVIE = _joined_tags("tags")
 

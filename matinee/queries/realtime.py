@@ -76,10 +76,10 @@ def realtime_recs_replay(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_user_recs(spark: SparkSession, folder: str) -> DataFrame:
     """Start from the recent lists, let each message replace its user's list, return the table."""
     source, target = Warehouse(spark, folder), Warehouse.temporary(spark)
-    seed_from_recent_lists(source, target)
-    upsert_neighbour_lists(_events(source), stored_neighbours(source), target)
-    places = flatten(recs_table(target).read(), keep_empty=True)
-    return places.select("uid", "pos", "mid", "score", "last_seq")
+    table = recs_table(target, "upserted_recs")
+    seed_from_recent_lists(source.read("recent_lists"), table)
+    upsert_neighbour_lists(_events(source), stored_neighbours(source), table)
+    return flatten(table.read(), keep_empty=True).select("uid", "pos", "mid", "score", "last_seq")
 
 
 def _events(source: Warehouse) -> DataFrame:

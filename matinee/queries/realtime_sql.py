@@ -36,20 +36,22 @@ def scoring_steps(
     recents_key: str = "uid",
     closeness: str = "sim",
 ) -> str:
-    """A ``WITH`` clause from ``(seq, uid, mid)`` triggers to ``candidates``, ``scores``, ``places``."""
+    """A ``WITH`` clause that leads from triggers to ``candidates``, ``scores`` and ``places``."""
     return f"""
 WITH recents AS MATERIALIZED {recents},
 triggers AS MATERIALIZED (SELECT seq, uid, mid FROM {triggers}),
 edges AS MATERIALIZED ({edges}),
 candidates AS MATERIALIZED (
     SELECT seq,
-           row_number() OVER (PARTITION BY seq, uid ORDER BY {closeness} DESC, other_mid)::INT AS pos,
+           row_number() OVER (PARTITION BY seq, uid ORDER BY {closeness} DESC, other_mid)::INT
+           AS pos,
            uid, other_mid AS mid, sim
     FROM triggers t JOIN edges e USING (mid) WHERE NOT {_RATED} AND NOT {also_seen}
     QUALIFY pos <= 20),
 scores AS (
     SELECT c.seq, c.uid, c.mid,
-           count(*) FILTER (r.score > 3)::INT AS n_up, count(*) FILTER (r.score <= 3)::INT AS n_down,
+           count(*) FILTER (r.score > 3)::INT AS n_up,
+           count(*) FILTER (r.score <= 3)::INT AS n_down,
            avg(e.sim * r.score) AS base,
            log10(greatest(n_up, 1)) - log10(greatest(n_down, 1)) AS boost
     FROM candidates c JOIN recents r USING ({recents_key})
@@ -57,7 +59,8 @@ scores AS (
     GROUP BY c.seq, c.uid, c.mid),
 places AS (
     SELECT seq, uid, s.mid, base + boost AS score,
-           count(s.mid) OVER (PARTITION BY seq, uid ORDER BY round(score, 9) DESC, s.mid)::INT AS pos
+           count(s.mid) OVER (PARTITION BY seq, uid ORDER BY round(score, 9) DESC, s.mid)::INT
+           AS pos
     FROM triggers LEFT JOIN scores s USING (seq, uid))"""
 
 
@@ -70,7 +73,8 @@ FROM (SELECT seq, uid, unnest(range(n - 19, n + 1)) AS n FROM numbered)
 JOIN (SELECT uid, n, mid, score FROM numbered
       UNION ALL SELECT uid, 1 - pos, mid, score FROM ({RECENT_RATINGS})) USING (uid, n))"""
 
-_SENT_BY_THEN = "EXISTS (FROM triggers m WHERE m.uid = t.uid AND m.mid = other_mid AND m.seq <= t.seq)"
+_SENT_BY_THEN = """EXISTS (
+FROM triggers m WHERE m.uid = t.uid AND m.mid = e.other_mid AND m.seq <= t.seq)"""
 
 SIMILARITY_LOOKUP = f"""
 SELECT seq, pos, m.mid, r.mid AS other_mid, coalesce(sim, 0) AS sim
@@ -90,7 +94,8 @@ REALTIME_RECS_REPLAY = f"""
 SELECT seq, pos, uid, mid, score FROM places"""
 
 UPSERT_USER_RECS = f"""
-WITH updates AS (SELECT uid, max(seq) AS last_seq, arg_max(mid, seq) AS mid FROM {EVENTS} GROUP BY uid),
+WITH updates AS (
+    SELECT uid, max(seq) AS last_seq, arg_max(mid, seq) AS mid FROM {EVENTS} GROUP BY uid),
 listed AS (
     SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY pos)::INT AS pos, mid, score
     FROM {LISTED_RATINGS} ANTI JOIN updates USING (uid)

@@ -1,5 +1,7 @@
 """Popularity, mean scores and rankings."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import statistics
@@ -24,11 +26,12 @@ def statistics_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     monthly, averages = target.read("monthly_rating_counts"), target.read("average_scores")
     genre_top = flatten(target.read("genre_top_movies"))
-    return (
-        counts.union(monthly.selectExpr("'monthly'", "yearmonth", "mid", "n_ratings", "NULL", "NULL"))
-        .union(averages.selectExpr("'averages'", "''", "mid", "NULL", "avg_score", "NULL"))
-        .union(genre_top.selectExpr("'genre_top'", "genre", "mid", "NULL", "score", "pos"))
-    )
+    others = [
+        monthly.selectExpr("'monthly'", "yearmonth", "mid", "n_ratings", "NULL", "NULL"),
+        averages.selectExpr("'averages'", "''", "mid", "NULL", "avg_score", "NULL"),
+        genre_top.selectExpr("'genre_top'", "genre", "mid", "NULL", "score", "pos"),
+    ]
+    return reduce(DataFrame.union, others, counts)
 
 
 def rating_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,11 +43,13 @@ _NEWEST_SENT = f"(SELECT seq, uid, mid FROM ({STREAM_RECENT_RATINGS}) WHERE pos
 _RECENT_ANYWHERE = f"""(
 FROM {_ALL_RATINGS} WHERE isfinite(score)
 QUALIFY row_number() OVER (
-    PARTITION BY uid ORDER BY ts DESC NULLS LAST, seq DESC NULLS LAST, mid DESC, score DESC) <= 20)"""
+    PARTITION BY uid
+    ORDER BY ts DESC NULLS LAST, seq DESC NULLS LAST, mid DESC, score DESC) <= 20)"""
 
 _SENT = f"EXISTS (FROM {EVENTS} m WHERE m.uid = t.uid AND m.mid = e.other_mid)"
 
-STREAM_RECS_WITH_HISTORY = f"{scoring_steps(_NEWEST_SENT, _RECENT_ANYWHERE, also_seen=_SENT)} {_LISTS}"
+STREAM_RECS_WITH_HISTORY = f"""
+{scoring_steps(_NEWEST_SENT, _RECENT_ANYWHERE, also_seen=_SENT)} {_LISTS}"""
 
 STREAM_USER_HISTORY = f"""
 SELECT uid, mid, count(*) - count(seq) AS n_stored, count(seq) AS n_streamed
@@ -59,4 +61,5 @@ FROM {_ALL_RATINGS} GROUP BY mid"""
 
 STREAM_MONTHLY_COUNTS = counts_per_month(EVENTS)
 
-STREAM_GENRE_TOP_MOVIES = f"SELECT * EXCLUDE (title) FROM ({best_per_genre('movies', _ALL_RATINGS)})"
+STREAM_GENRE_TOP_MOVIES = f"""
+SELECT * EXCLUDE (title) FROM ({best_per_genre("movies", _ALL_RATINGS)})"""

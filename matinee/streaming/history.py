@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.joins import ROW_BYTES, sized_join
+from matinee.operators.lookup import KeySet
 from matinee.operators.ranking import top_k
 from matinee.sources.delimited import RECENT_RATINGS, rating_events
 from matinee.sources.tables import Warehouse
@@ -18,7 +19,7 @@ from matinee.streaming.batches import BATCH_INTERVAL, Batch, maintain
 
 def recent_ratings_table(target: Warehouse) -> VersionedTable:
     """Each user's ``recents``, newest first."""
-    schema = "uid BIGINT, recents ARRAY<STRUCT<ts: BIGINT, seq: BIGINT, mid: BIGINT, score: DOUBLE>>"
+    schema = "uid BIGINT, recents ARRAY<STRUCT<ts BIGINT, seq BIGINT, mid BIGINT, score DOUBLE>>"
     return VersionedTable(target.spark, target.path("live_recent_ratings"), schema, ["uid"])
 
 
@@ -69,16 +70,11 @@ def start_user_history(
     table = user_history_table(target)
 
     def changed_pairs(batch: Batch) -> DataFrame:
-        users, size = batch.keys("uid"), batch.size * ROW_BYTES
-        known = users.rows_of(table.read_versions())
-        returning, pairs = known.select("uid").distinct(), batch.rows.distinct()
-        backlog = sized_join(
-            users.rows_of(ratings.select("uid", "mid")),
-            returning,
-            ["uid"],
-            "left_anti",
-            lookup_bytes=size,
-        )
+        known = batch.keys("uid").rows_of(table.read_versions())
+        senders, returning = (rows.select("uid").distinct() for rows in (batch.rows, known))
+        newcomers = KeySet(senders.join(returning, "uid", "left_anti"), batch.size)
+        backlog = newcomers.rows_of(ratings.select("uid", "mid"))
+        pairs, size = batch.rows.distinct(), batch.size * ROW_BYTES
         rated_again = sized_join(known, pairs, ["uid", "mid"], "left_semi", lookup_bytes=size)
         return (
             table.current(rated_again)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matinee.operators.joins import spread
 from matinee.operators.neighbours import Neighbours
 from matinee.schemas import RATING
 from matinee.sources.delimited import parse_messages, rating_events
@@ -40,7 +41,8 @@ def logged_events(target: Warehouse) -> DataFrame:
 
 def rejected_messages(target: Warehouse) -> DataFrame:
     """``(seq, reason, payload)`` of the malformed messages so far."""
-    return _message_log(target).read().where("status = 'rejected'").select("seq", "reason", "payload")
+    rejected = _message_log(target).read().where("status = 'rejected'")
+    return rejected.select("seq", "reason", "payload")
 
 
 def event_neighbours_table(target: Warehouse) -> VersionedTable:
@@ -58,6 +60,6 @@ def start_event_neighbours(
     return maintain(
         event_neighbours_table(target),
         rating_events(messages).select("seq", "uid", "mid"),
-        lambda batch: neighbours.of(batch.rows).drop("rank"),
+        lambda batch: neighbours.of(spread(batch.rows, ["seq"])).drop("rank"),
         interval,
     )

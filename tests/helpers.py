@@ -19,6 +19,7 @@ TINY_LIMITS = {
     session.BROADCAST_BYTES.setting: "-1",
     session.HOT_KEY_ROWS.setting: "5",
     session.PUSHED_KEYS.setting: "-1",
+    session.SMALL_BATCH_ROWS.setting: "-1",
     session.BLOCK_RATINGS.setting: "160",
     session.TILE_VECTORS.setting: "24",
 }
@@ -36,7 +37,8 @@ def table(spark: SparkSession, schema: str, rows) -> DataFrame:
 
 def vectors(spark: SparkSession, by_id: dict) -> Vectors:
     rows = [(id, [float(x) for x in features]) for id, features in by_id.items()]
-    return Vectors(table(spark, "id BIGINT, features ARRAY<DOUBLE>", rows), len(rows[0][1]), len(rows))
+    stored = table(spark, "id BIGINT, features ARRAY<DOUBLE>", rows)
+    return Vectors(stored, size=len(rows[0][1]), count=len(rows))
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

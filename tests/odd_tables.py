@@ -33,7 +33,7 @@ def _recs(*entries):
 
 _RATING_LINES = [
     "uid,mid,score,ts",
-    "﻿1,1,4.0,10",
+    "\ufeff1,1,4.0,10",
     "",
     " \t",
     "1,1,4.0",
@@ -100,7 +100,7 @@ ROWS = {
         (3, 4, "🎬", 4),
         (3, 4, "ｖ", 4),
         (3, 5, "é", 5),
-        (3, 6, "é", 5),
+        (3, 6, "e\u0301", 5),
         (3, BIG, "É", 5),
         (4, 9, "heist", 6),
     ],
@@ -117,10 +117,17 @@ ROWS = {
     ),
     "rating_lines": _numbered(*_RATING_LINES),
     "tag_lines": _numbered(
-        "1,1, heist ,5", "2,1,heist,6", "2,1,,6", '2,20,"Dark,7', "1,1,dark, funny,5", "1,99,x,1", "1"
+        "1,1, heist ,5",
+        "2,1,heist,6",
+        "2,1,,6",
+        '2,20,"Dark,7',
+        "1,1,dark, funny,5",
+        "1,99,x,1",
+        "1",
     ),
     "rating_messages": [
-        (seq, None, line and line.replace(",", "|")) for seq, line in _numbered(*_RATING_LINES, None)
+        (seq, None, line and line.replace(",", "|"))
+        for seq, line in _numbered(*_RATING_LINES, None)
     ],
     "recent_lists": [
         ("uid:7", [" 1 : 5.0", "2:4.0:x", None, "3", "3:3.0", "2:4.0", "x:1", "4:NaN"]),

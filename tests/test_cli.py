@@ -46,7 +46,8 @@ def test_statistics_are_replaced_and_months_ascend(loaded, warehouse):
     assert rows_of(warehouse.read("genre_top_movies").select("genre")) == [("drama",)]
     counts = warehouse.read("rating_counts")
     assert counts.groupBy().sum("n_ratings").first()[0] == loaded.read("ratings").count()
-    months = pq.read_table(warehouse.table("monthly_rating_counts").location)["yearmonth"].to_pylist()
+    stored = pq.read_table(warehouse.table("monthly_rating_counts").location)
+    months = stored["yearmonth"].to_pylist()
     assert months == sorted(months)
 
 
@@ -68,7 +69,8 @@ def test_tuning_prints_its_report_and_refits(loaded, warehouse, capsys):
 
 def test_content_and_the_recommender_on_genres(loaded, warehouse):
     run("content", loaded, warehouse, "--buckets 64 --neighbours --max-neighbours 1")
-    assert rows_of(warehouse.read("content_neighbours").selectExpr("size(recs)").distinct()) == [(1,)]
+    lengths = warehouse.read("content_neighbours").selectExpr("size(recs)")
+    assert rows_of(lengths.distinct()) == [(1,)]
     run("realtime", loaded, warehouse, "--catch-up --neighbours genres --own-history")
     assert not history_recs_table(warehouse).read().where("size(recs) > 0").isEmpty()
 

@@ -27,14 +27,13 @@ def brute_force_neighbours(n_movies: int, tags: list, limit: int, above: float)
     norms = {mid: math.hypot(*vector.values()) or math.inf for mid, vector in weights.items()}
     rows = []
     for mid, own in weights.items():
-        cosines = {
-            other: sum(w * vector.get(term, 0) for term, w in own.items()) / norms[mid] / norms[other]
-            for other, vector in weights.items()
-            if other != mid
-        }
-        best = sorted((-round(cosine, 9), other) for other, cosine in cosines.items() if cosine > above)
-        for pos, (_, other) in enumerate(best[:limit], 1):
-            rows.append((mid, pos, other, round(cosines[other], 6)))
+        ranked = []
+        for other, vector in weights.items():
+            dot = sum(weight * vector.get(term, 0) for term, weight in own.items())
+            cosine = dot / norms[mid] / norms[other]
+            if other != mid and cosine > above:
+                ranked.append((-round(cosine, 9), other, round(cosine, 6)))
+        rows += [(mid, pos, *entry[1:]) for pos, entry in enumerate(sorted(ranked)[:limit], 1)]
     return sorted(rows)
 
 

@@ -26,7 +26,12 @@ def test_decimals_are_finite_and_may_be_padded(spark):
 
 
 def test_trimming_stops_at_unicode_spaces(spark):
-    cases = [("\x00\t a  b\r\n\x1f", "a  b"), (" \xa0a　 ", "\xa0a　"), (" ", ""), (None, None)]
+    cases = [
+        ("\x00\t a  b\r\n\x1f", "a  b"),
+        (" \xa0a\u3000 ", "\xa0a\u3000"),
+        (" ", ""),
+        (None, None),
+    ]
     assert_maps(spark, text.trim_blanks, "STRING", cases)
 
 

@@ -13,8 +13,8 @@ from matinee.plans import merge
 from matinee.plans.load import Delivery, MalformedDelivery, run_load, search_corpus
 from matinee.schemas import LINE, TABLES
 from matinee.session import overridden
-from matinee.sources.delimited import read_lines
 from matinee.sources.tables import Warehouse
+from matinee.sources.text import read_lines
 from tests.helpers import plan_of, rows_of, table
 
 
@@ -31,7 +31,10 @@ def test_lines_are_numbered_through_splits_and_files(spark, tmp_path):
     lines = [f"line {n}" if n % 7 else "" for n in range(1, 301)]
     (tmp_path / "a.txt").write_text("\n".join(lines[:200]) + "\n")
     (tmp_path / "b.txt").write_text("\r\n".join(lines[200:]))
-    small_splits = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "300",
+        "spark.sql.files.openCostInBytes": "0",
+    }
     with overridden(spark, small_splits):
         assert rows_of(read_lines(spark, str(tmp_path))) == list(enumerate(lines, 1))
         assert rows_of(read_lines(spark, str(tmp_path)).where("raw_line = 'line 250'")) == [
@@ -54,7 +57,8 @@ def test_a_rerun_leaves_nothing_old_and_a_refused_one_changes_nothing(spark, war
     with pytest.raises(MalformedDelivery, match="1 lines"):
         load(3, "7,3,four,1", strict=True)
 
-    assert rows_of(warehouse.read("rejected_lines")) == [("rating_lines", 2, "bad_score", "7,3,four,1")]
+    rejected = rows_of(warehouse.read("rejected_lines"))
+    assert rejected == [("rating_lines", 2, "bad_score", "7,3,four,1")]
     assert warehouse.read("delivered_movies").count() == 3
     assert rows_of(warehouse.read("movies").select("mid", "title")) == [(2, "new"), (9, "bare")]
     for copy in ("", "_by_movie"):
@@ -68,7 +72,9 @@ def test_a_rerun_leaves_nothing_old_and_a_refused_one_changes_nothing(spark, war
 def test_each_delivery_is_merged_once(spark, odd_folder, warehouse):
     source = Warehouse(spark, str(odd_folder))
     first = delivery(spark, movie_lines=[movie_line(30, "a")], rating_lines=["1,30,2,1", "1,3,4,1"])
-    second = delivery(spark, movie_lines=[movie_line(30, "b")], rating_lines=["1,30,3,1", "1,31,1,1"])
+    second = delivery(
+        spark, movie_lines=[movie_line(30, "b")], rating_lines=["1,30,3,1", "1,31,1,1"]
+    )
     for number, delivered in [(1, first), (1, first), (2, second), (1, first)]:
         merge.run_merge(source, delivered, number, warehouse)
 

@@ -36,7 +36,8 @@ def recommender(spark, similarities: dict, **rules) -> Recommender:
 
 
 def test_scores_follow_the_formula(spark, any_limits):
-    ratings = [(7, 4, 1.0, 1), (7, 3, 3.0, 2), (7, 2, 4.0, 3), (7, 1, 5.0, 4), (8, 4, 2.0, 4), (9, 99, 4.0, 4)]
+    ratings = [(7, 4, 1.0, 1), (7, 3, 3.0, 2), (7, 2, 4.0, 3), (7, 1, 5.0, 4)]
+    ratings += [(8, 4, 2.0, 4), (9, 99, 4.0, 4)]
     # Movie 10: (0.95*5 + 0.80*4 + 0.75*3) / 3 + log10(2). Movie 11 has two dislikes, as 3 is one.
     assert rows_of(recommender(spark, SIMILARITIES).backfill(table(spark, RATING, ratings))) == [
         (7, [(10, 3.70103), (11, 2.172303)]),
@@ -46,7 +47,8 @@ def test_scores_follow_the_formula(spark, any_limits):
 
 
 def test_candidates_are_found_however_deep_in_a_long_list(spark, any_limits):
-    scorer = recommender(spark, {(0, mid): 1 - mid / 10_000 for mid in range(1, 1001)}, n_candidates=2)
+    similarities = {(0, mid): 1 - mid / 10_000 for mid in range(1, 1001)}
+    scorer = recommender(spark, similarities, n_candidates=2)
     seen = table(spark, RATING, [(7, mid, None, None) for mid in range(1, 999) if mid != 500])
     events = table(spark, EVENT, [(1, 7, 0, 5.0, 0), (2, 8, 0, 5.0, 0)])
     found = scorer.candidates(events, seen).select("seq", "pos", "mid")

@@ -49,7 +49,8 @@ def test_only_a_table_within_the_limit_is_broadcast(spark):
 def test_a_key_set_restricts_alike_at_any_size(spark, ratings):
     ids = table(spark, "uid BIGINT", [(1,), (-(2**63),)])
     for claimed_size in (2, 10_000, 10**12):
-        assert KeySet(ids, claimed_size).rows_of(ratings).count() == ratings.where("uid = 1").count()
+        restricted = KeySet(ids, claimed_size).rows_of(ratings)
+        assert restricted.count() == ratings.where("uid = 1").count()
 
 
 def test_top_k_trims_groups_before_the_shuffle(ratings):

@@ -96,7 +96,8 @@ def folder(request, data_dir, odd_folder):
 
 def test_approximate_pairs_are_true_symmetric_and_nearly_all(spark, folder):
     exact = scores_by_pair(run_sql(scoring_sql.MOVIE_RECS, folder), "mid", "other_mid")
-    found = scores_by_pair(scoring.approx_movie_recs(spark, str(folder)).toArrow(), "mid", "other_mid")
+    result = scoring.approx_movie_recs(spark, str(folder)).toArrow()
+    found = scores_by_pair(result, "mid", "other_mid")
     assert found == pytest.approx({pair: exact[pair] for pair in found})
     assert all(found[b, a] == score for (a, b), score in found.items())
     assert len(found) >= 0.9 * len(exact)

@@ -1,6 +1,7 @@
 """Batch cuts, reading order, crashes and restarts change no streaming job's final table."""
 
 import shutil
+from functools import partialmethod
 from pathlib import Path
 
 import numpy as np
@@ -81,6 +82,9 @@ def test_shuffled_batches_and_crashes_change_nothing(
     messages = pq.read_table(sample / "rating_messages.parquet")
     first, second, third = np.split(np.random.default_rng(5).permutation(len(messages)), [280, 470])
 
+    # Fold at every second batch, so that the crash below hits a batch that folds.
+    monkeypatch.setattr(VersionedTable, "__init__", partialmethod(VersionedTable.__init__, fold=2))
+
     topic.add(messages.take(first))
     query(spark, warehouse.root)
 
