@@ -1,7 +1,8 @@
 """The command line: ``python -m matinee JOB --input FOLDER --output FOLDER``."""
 
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from matinee.operators.least_squares import Hyperparameters
 from matinee.operators.neighbours import Neighbours
 from matinee.operators.realtime import Recommender
 from matinee.plans import content, merge, offline, realtime
-from matinee.plans.load import Delivery, run_load
+from matinee.plans.load import FORMATS, Delivery, MalformedDelivery, run_load
 from matinee.plans.statistics import run_statistics
 from matinee.plans.system import run_system
 from matinee.session import build_session
@@ -30,18 +31,22 @@ Job = Callable[[Warehouse, Warehouse, Namespace], None]
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(f"matinee {args.name}")
-    args.job(Warehouse(spark, args.input), Warehouse(spark, args.output), args)
+    try:
+        args.job(Warehouse(spark, args.input), Warehouse(spark, args.output), args)
+    except MalformedDelivery as refusal:
+        raise SystemExit(f"matinee {args.name}: {refusal}") from None
 
 
 def load_job(source: Warehouse, target: Warehouse, args: Namespace) -> None:
     """Load the movie, rating and tag files into typed tables and the search corpus."""
-    run_load(_delivery(source, args, "movie_lines", "rating_lines", "tag_lines"), target)
+    run_load(_delivery(source, args, *FORMATS), target)
     target.read("load_report").show()
 
 
 def merge_job(source: Warehouse, target: Warehouse, args: Namespace) -> None:
-    """Merge delivered movies and ratings into the catalogue and the totals per movie."""
-    delivery = _delivery(source, args, "movie_lines", "rating_lines")
+    """Merge delivered movies, ratings or both into the catalogue and the totals per movie."""
+    given = [name for name in merge.MERGED_FILES if getattr(args, name)]
+    delivery = _delivery(source, args, *(given or merge.MERGED_FILES))
     merge.run_merge(source, delivery, args.number, target)
 
 
@@ -98,7 +103,7 @@ def follow_job(source: Warehouse, target: Warehouse, args: Namespace) -> None:
 
 def system_job(source: Warehouse, target: Warehouse, args: Namespace) -> None:
     """Load, compute statistics, train, and then serve the rating topic."""
-    delivery = _delivery(source, args, "movie_lines", "rating_lines", "tag_lines")
+    delivery = _delivery(source, args, *FORMATS)
     messages, recent_lists = _messages(source, args), source.table("recent_lists")
     run_system(delivery, messages, recent_lists, target, args.interval).awaitTermination()
 
@@ -136,10 +141,11 @@ def _messages(source: Warehouse, args: Namespace) -> DataFrame:
     return source.table("rating_messages").stream()
 
 
-def _delivery_options(parser: ArgumentParser) -> None:
-    for kind in ("movie", "rating", "tag"):
-        hint = f"a text file to read in place of the input's {kind}_lines table"
-        parser.add_argument(f"--{kind}s", dest=f"{kind}_lines", metavar="FILE", help=hint)
+def _delivery_options(parser: ArgumentParser, names: Iterable[str] = FORMATS) -> None:
+    for name in names:
+        flag = f"--{name.removesuffix('_lines')}s"
+        hint = f"a text file to read in place of the input's {name} table"
+        parser.add_argument(flag, dest=name, metavar="FILE", help=hint)
     parser.add_argument("--strict", action="store_true", help="fail on any malformed line")
 
 
@@ -188,7 +194,7 @@ def _parser() -> ArgumentParser:
 
     add("load", load_job, _delivery_options)
 
-    option = add("merge", merge_job, _delivery_options)
+    option = add("merge", merge_job, partial(_delivery_options, names=merge.MERGED_FILES))
     option("--number", type=int, required=True, help="the delivery's number, from 1")
 
     option = add("statistics", statistics_job)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.numbers import uniform_sql
 from matinee.operators.search import (
     LIST_LENGTH,
     NEIGHBOUR_SIMILARITY,
@@ -44,6 +45,7 @@ _LLOYD_ITERATIONS = 8
 
 _ROWS_PER_STEP = 1_024
 _SHARD_FILL = 0.8
+# After this many visits, the score that further cells must beat is brought up to date.
 _WAVES = (1, 4, 16, 64, 256)
 
 
@@ -150,9 +152,16 @@ def _search_cells(
     itineraries = visit.route(trial_queries, visit.n_cells)
     n_visits = _visits_needed(trial_matches, itineraries, homed, recall_above)
     routed = checkpointed(visit.route(queries, min(n_visits, visit.n_cells)))
+    n_shards = min(visit.n_cells, math.ceil(items.count / (_SHARD_FILL * TILE_VECTORS.of(spark))))
+    return _search_shards(routed, homed, match, items.size, n_shards)
 
+
+def _search_shards(
+    routed: DataFrame, homed: DataFrame, match: Match, size: int, n_shards: int
+) -> DataFrame:
+    """Bring queries and items together in the shards of their ``cells``, and search there."""
+    spark = routed.sparkSession
     block = TILE_VECTORS.of(spark)
-    n_shards = min(visit.n_cells, math.ceil(items.count / (_SHARD_FILL * block)))
     shards = f"explode(array_distinct(transform(cells, cell -> cell % {n_shards}))) AS shard"
     visiting, hosted = routed.selectExpr("*", shards), homed.selectExpr("*", shards)
     busy_blocks = math.ceil(cores(spark) / n_shards)
@@ -162,7 +171,7 @@ def _search_cells(
     ).first()
     asking, offered = visiting.join(grids, "shard"), hosted.join(grids, "shard")
     lists = search_tiles(
-        query_tiles(asking), item_tiles(offered), match, items.size, n_tiles, _visit_cells
+        query_tiles(asking), item_tiles(offered), match, size, n_tiles, _visit_cells
     )
     return lists if match.limit is None or n_item_blocks == 1 else merge_lists(lists, match.limit)
 
@@ -198,8 +207,9 @@ def _visit_cells(tile: Tile) -> Iterator[pa.RecordBatch]:
 
 def _draw(vectors: Vectors, n: int, seed: int) -> pa.Table:
     """At most ``n`` vectors, the same for a seed however the table is partitioned."""
-    drawn = vectors.table.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(n)
-    return drawn.select("id", "features").toArrow()
+    lot = F.expr(uniform_sql(seed, "id"))
+    plenty = vectors.table.where(lot < 4 * n / max(1, vectors.count))
+    return plenty.orderBy(lot, "id").limit(n).select("id", "features").toArrow()
 
 
 def _fit_routers(

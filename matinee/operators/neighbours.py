@@ -75,11 +75,7 @@ class Neighbours:
 
         Hot movies are salted; ``counted_on`` may name a cheaper table with the same movies.
         """
-        addressed = self._addressed(rows)
-        joined = self._broadcast_join(addressed, self.lists, how)
-        if joined is None:
-            counted_on = addressed if counted_on is None else self._addressed(counted_on)
-            joined = salted_join(addressed, self.lists, ["list_id"], how, counted_on=counted_on)
+        joined = self._join(rows, self.lists, how, rows if counted_on is None else counted_on)
         recs = self._own_list(f"int(least({depth or self.longest}, {self.longest}))")
         return joined.selectExpr(*rows.columns, f"{recs} AS recs")
 
@@ -93,19 +89,23 @@ class Neighbours:
             .selectExpr(*rows.columns, "rank", "entry.mid AS other_mid", "entry.score AS sim")
         )
 
-    def against(self, rows: DataFrame, others: str, above: float | None = None) -> DataFrame:
+    def against(
+        self,
+        rows: DataFrame,
+        others: str,
+        above: float | None = None,
+        counted_on: DataFrame | None = None,
+    ) -> DataFrame:
         """Unnest ``others``, an array of structs with an ``other_mid``, and add ``sim`` to each.
 
         That is the score of ``other_mid`` in the list of the row's ``mid``, or 0 if it is not
         there. With ``above``, only the listed pairs that are strictly more similar stay.
 
-        A row meets its list with the array still packed, so the pairs are never shuffled. If a
-        much-asked movie overfills a partition, adaptive execution splits it.
+        A row meets its list with the array still packed, so the pairs are never shuffled. The
+        movies that are hot in ``counted_on`` are salted; without it, adaptive execution is left
+        to split an overfull partition.
         """
-        addressed, how = self._addressed(rows), "left" if above is None else "inner"
-        joined = self._broadcast_join(addressed, self.pages, how)
-        if joined is None:
-            joined = addressed.join(self.pages.hint("merge"), "list_id", how)
+        joined = self._join(rows, self.pages, "left" if above is None else "inner", counted_on)
         sim = f"if({self._may_be_listed('other_mid')}, sims[other_mid], NULL) AS sim"
         pairs = (
             joined.selectExpr(f"* EXCEPT ({others}, list_id)", f"inline({others})")
@@ -114,13 +114,18 @@ class Neighbours:
         )
         return pairs.fillna({"sim": 0.0}) if above is None else pairs.where(F.col("sim") > above)
 
-    def _broadcast_join(self, rows: DataFrame, snapshot: DataFrame, how: str) -> DataFrame | None:
+    def _join(
+        self, rows: DataFrame, snapshot: DataFrame, how: str, counted_on: DataFrame | None
+    ) -> DataFrame:
+        rows = self._addressed(rows)
         if how == "inner" and self.request_bytes < self.bytes:
             if fits_broadcast(rows, self.request_bytes):
                 return F.broadcast(rows).join(snapshot, "list_id")
         elif fits_broadcast(snapshot, self.bytes):
             return rows.join(F.broadcast(snapshot), "list_id", how)
-        return None
+        if counted_on is None:
+            return rows.join(snapshot.hint("merge"), "list_id", how)
+        return salted_join(rows, snapshot, ["list_id"], how, counted_on=self._addressed(counted_on))
 
     def _addressed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", "mid AS list_id")

@@ -21,7 +21,7 @@ from matinee.operators.history import in_parts, packed, recent_ratings, with_rec
 from matinee.operators.joins import ROW_BYTES, salted_join, spread
 from matinee.operators.neighbours import ENTRY_BYTES, Neighbours
 from matinee.operators.ranking import by_score, nest, top_k
-from matinee.session import SMALL_BATCH_ROWS
+from matinee.session import BATCH_ROWS_PER_TASK
 from matinee.sources.delimited import RECENT_RATINGS
 from matinee.sources.scratch import checkpointed
 
@@ -50,7 +50,7 @@ class Recommender:
 
         ``recents`` has ``(uid, mid, score)`` and ``seen`` has ``(uid, mid)``. A list may be empty.
         """
-        if self.max_triggers > SMALL_BATCH_ROWS.of(triggers.sparkSession):
+        if self.max_triggers > BATCH_ROWS_PER_TASK.of(triggers.sparkSession):
             triggers = spread(triggers, ["uid"])
         candidates = self._candidates(triggers, seen, ["uid"]).select("uid", "mid")
         informed = candidates.join(packed(recents).hint("merge"), "uid")
@@ -97,7 +97,8 @@ class Recommender:
             return self.neighbours.of(triggers)
         # Only seen movies are passed over, so a long list need not be read any deeper.
         n_seen = seen.groupBy("uid").agg(F.count("*").alias("n_seen"))
-        join = DataFrame.join if list(key) == ["uid"] else salted_join
+        one_per_user = list(key) == ["uid"]
+        join = DataFrame.join if one_per_user else salted_join
         depth = f"{self.n_candidates} + coalesce(n_seen, 0)"
         counted = join(triggers, n_seen, ["uid"], "left")
         return self.neighbours.of(counted, depth, counted_on=triggers).drop("n_seen")
@@ -132,7 +133,10 @@ class Recommender:
         )
 
     def _scores(self, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Score each candidate ``mid`` that has evidence among the ``recents`` in its row."""
+        """Score each candidate ``mid`` that has evidence among the ``recents`` in its row.
+
+        A hot movie's rows are already divided among its candidates, so these are not salted.
+        """
         return (
             self.neighbours.against(candidates, "recents", self.evidence_above)
             .groupBy(*key, "mid")
@@ -156,13 +160,15 @@ def similarity_to_recents(
 ) -> DataFrame:
     """``(seq, pos, mid, other_mid, sim)``: each event's movie against its user's recent ones."""
     others = recents.groupBy("uid").agg(F.expr("collect_list(struct(pos, mid AS other_mid)) AS r"))
-    informed = salted_join(checkpointed(events.select("seq", "uid", "mid")), others, ["uid"])
-    return neighbours.against(informed, "r").select("seq", "pos", "mid", "other_mid", "sim")
+    events = checkpointed(events.select("seq", "uid", "mid"))
+    found = neighbours.against(salted_join(events, others, ["uid"]), "r", counted_on=events)
+    return found.select("seq", "pos", "mid", "other_mid", "sim")
 
 
 def _distinct_triggers(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The events as ``(seq, uid, rated)``, and each of their pairs once, to be worked out once."""
     triggers = checkpointed(events.selectExpr("seq", "uid", "mid AS rated"))
+    # With the keys in the same order, Spark would drop the second shuffle and merge its tasks.
     pairs = spread(triggers.select("rated", "uid").distinct(), ["uid", "rated"])
     return triggers, pairs.selectExpr("*", "rated AS mid")
 

@@ -8,12 +8,15 @@ Terms are ordered in bands of document frequency. For a movie's term with the un
 the *tail* is the part of the movie's vector in that band and the more common ones, and ``rest``
 is the tail's length without the term. Two movies that share the term and nothing in a rarer band
 have a cosine of at most ``w * w' + rest * rest'``.
+
+The movies of a popular term are offered in waves of growing size, until all have been. Each wave
+raises the score that a pair must be able to beat, so later ones propose ever fewer of their pairs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numbers import SCORE_DECIMALS
+from matinee.functions.numbers import SCORE_DECIMALS, uniform_sql
 from matinee.functions.text import trim_blanks
 from matinee.operators.joins import ROW_BYTES, salted_join, sized_join
 from matinee.operators.lookup import KeySet
@@ -25,6 +28,8 @@ from matinee.sources.scratch import checkpoint_and_measure, checkpointed
 _SLACK = 1e-6
 _BANDS_PER_DOUBLING = 8
 _POSTINGS_PER_TASK = 1_000
+_FIRST_WAVE = 160
+_WAVE_GROWTH = 6
 
 
 def tag_neighbours(
@@ -47,9 +52,21 @@ def tag_neighbours(
     )
     size = measured["size"]
     postings = checkpointed(_postings(counts, n_movies, size))
-    pairs = checkpointed(_proposed_pairs(postings, limit, above))
-    cosines = _cosines(pairs, postings, size).where(F.col("score") > above)
-    best = top_k(cosines, ["mid"], by_score("other_mid"), limit)
+    asking = postings.where(f"hypot(w, rest) > {above - _SLACK}")
+    offered, n_waves = _offered(asking, limit, above, size)
+
+    best, to_beat = None, asking.withColumn("to_beat", F.lit(above))
+    for wave in range(n_waves):
+        pairs = checkpointed(_proposed_pairs(to_beat, offered.where(f"wave = {wave}")))
+        cosines = _cosines(pairs, postings, size).where(F.col("score") > above)
+        if best is not None:
+            cosines = cosines.unionByName(best.drop("pos")).dropDuplicates(["mid", "other_mid"])
+        best = top_k(cosines, ["mid"], by_score("other_mid"), limit)
+        if wave + 1 < n_waves:
+            best = checkpointed(best)
+            last = best.where(f"pos = {limit}").selectExpr("mid", "score AS to_beat")
+            to_beat = sized_join(asking, last, ["mid"], "left", lookup_bytes=n_movies * ROW_BYTES)
+            to_beat = to_beat.fillna({"to_beat": above})
     return best.select("mid", "pos", "other_mid", "score")
 
 
@@ -99,27 +116,38 @@ def _postings(counts: DataFrame, n_movies: int, size: int) -> DataFrame:
     )
 
 
-def _proposed_pairs(postings: DataFrame, limit: int, above: float) -> DataFrame:
-    """``(mid, other_mid, is_shorter)``: a superset of the pairs in the final lists."""
-    floor = above - _SLACK
-    asking = postings.where(f"hypot(w, rest) > {floor}")
+def _offered(postings: DataFrame, limit: int, above: float, size: int) -> tuple[DataFrame, int]:
+    """The postings that can enter some list, each with its ``wave``, and the number of waves.
+
+    If either of two tails is the term ``alone``, their cosine is ``w * w'`` and the term's
+    heaviest movies win. Only tails with further terms need to meet each other.
+    """
     # Movies with one tail tie on it, so only their lowest ids can win through this term.
-    offered = checkpointed(top_k(asking, ["term", "tail"], ["mid"], limit + 1).drop("pos"))
+    distinct = checkpointed(top_k(postings, ["term", "tail"], ["mid"], limit + 1))
+    heaviest = _heaviest(distinct, limit + 1, above).selectExpr("*", "true AS alone", "0 AS wave")
+
+    accompanied = distinct.where("rest > 0")
+    crowds = accompanied.groupBy("term").agg(F.count("*").alias("crowd"))
+    place = f"greatest(1, {uniform_sql(0, 'mid')} * crowd / {_FIRST_WAVE})"
+    in_waves = sized_join(accompanied, crowds, ["term"], lookup_bytes=size).selectExpr(
+        *distinct.columns, "false AS alone", f"int(ceil(log({_WAVE_GROWTH}, {place}))) AS wave"
+    )
+    offered, measured = checkpoint_and_measure(heaviest.union(in_waves), last=F.max("wave"))
+    return offered, (measured["last"] or 0) + 1
 
-    # If either tail is the term alone the cosine is w * w', and the heaviest movies win.
-    # Only tails with further terms need to meet each other.
-    def lanes(alone: DataFrame, accompanied: DataFrame) -> DataFrame:
-        alone = alone.where(f"w > {floor}").withColumn("alone", F.lit(True))
-        return alone.union(accompanied.where("rest > 0").withColumn("alone", F.lit(False)))
 
-    others = lanes(_heaviest(offered, limit + 1, above), offered).selectExpr(
-        "term", "alone", *(f"{name} AS other_{name}" for name in ("mid", "w", "rest", "n_terms"))
+def _proposed_pairs(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """``(mid, other_mid, is_shorter)`` for the pairs whose bound reaches ``to_beat``."""
+    floor = f"to_beat - {_SLACK}"
+    hopeful = asking.selectExpr("*", "explode(array(true, false)) AS alone").where(
+        f"if(alone, w > {floor}, rest > 0 AND hypot(w, rest) > {floor})"
     )
-    met = salted_join(
-        lanes(asking, asking), others, ["term", "alone"], rows_per_task=_POSTINGS_PER_TASK
+    others = offered.selectExpr(
+        "term", "alone", *(f"{name} AS other_{name}" for name in ("mid", "w", "rest", "n_terms"))
     )
     return (
-        met.where(f"mid != other_mid AND w * other_w + rest * other_rest > {floor}")
+        salted_join(hopeful, others, ["term", "alone"], rows_per_task=_POSTINGS_PER_TASK)
+        .where(f"mid != other_mid AND w * other_w + rest * other_rest > {floor}")
         .selectExpr("mid", "other_mid", "n_terms <= other_n_terms AS is_shorter")
         .distinct()
     )

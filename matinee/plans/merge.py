@@ -13,6 +13,8 @@ from matinee.schemas import MOVIE
 from matinee.sources.tables import Warehouse
 from matinee.sources.versioned import VersionedTable
 
+MERGED_FILES = ("movie_lines", "rating_lines")
+
 # The last delivery that touched a row, null for a starting row, and whether it found the row.
 _ORIGIN = "delivery BIGINT, existed BOOLEAN"
 
@@ -22,6 +24,8 @@ def run_merge(source: Warehouse, delivery: Delivery, number: int, target: Wareho
 
     Either file may be absent. The first merge starts from ``movies`` and ``ratings`` in ``source``.
     """
+    if number < 1:
+        raise ValueError("Deliveries are numbered from 1.")
     with delivery.validated(target) as typed:
         if "movie_lines" in typed:
             table = _catalogue(target)

@@ -38,8 +38,8 @@ BROADCAST_BYTES = Limit("spark.matinee.broadcastBytes", 64 << 20)
 HOT_KEY_ROWS = Limit("spark.matinee.hotKeyRows", 10_000)
 # The most keys that a lookup pushes down to the files as a filter.
 PUSHED_KEYS = Limit("spark.matinee.pushedKeys", 200)
-# A micro-batch with no more rows than this is not worth spreading or caching in steps.
-SMALL_BATCH_ROWS = Limit("spark.matinee.smallBatchRows", 1_000)
+# A micro-batch is written by at most one task for this many of its rows.
+BATCH_ROWS_PER_TASK = Limit("spark.matinee.batchRowsPerTask", 1_000)
 # The rated pairs that one least-squares block holds.
 BLOCK_RATINGS = Limit("spark.matinee.blockRatings", 250_000)
 # The vectors on each side of one tile of a similarity search.

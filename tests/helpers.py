@@ -19,7 +19,7 @@ TINY_LIMITS = {
     session.BROADCAST_BYTES.setting: "-1",
     session.HOT_KEY_ROWS.setting: "5",
     session.PUSHED_KEYS.setting: "-1",
-    session.SMALL_BATCH_ROWS.setting: "-1",
+    session.BATCH_ROWS_PER_TASK.setting: "1",
     session.BLOCK_RATINGS.setting: "160",
     session.TILE_VECTORS.setting: "24",
 }

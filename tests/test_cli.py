@@ -81,3 +81,9 @@ def test_follow_and_merge(spark, odd_folder, warehouse):
     assert genre_lists_table(warehouse).read().count() == 3
     run("merge", source, warehouse, "--number 1")
     assert merged_totals(warehouse).select("status").distinct().count() == 3
+
+
+def test_a_strict_run_ends_with_a_message(loaded, warehouse):
+    with pytest.raises(SystemExit, match="lines are malformed"):
+        run("merge", loaded, warehouse, f"--number 1 --strict --ratings {loaded.root}/ratings.csv")
+    assert rows_of(warehouse.read("load_report").select("source")) == [("rating_lines",)]

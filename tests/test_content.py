@@ -103,15 +103,31 @@ def test_tag_neighbours_are_exact_under_skew(spark, any_limits, seed, limit, abo
     assert rows_of(tag_neighbours(spark, n_movies, tags, limit, above)) == expected
 
 
-def test_a_hot_tag_and_copies_propose_linearly_many_pairs(spark, monkeypatch):
-    hot = [(mid, tag) for mid in range(1000) for tag in ["hot"] * (20 + mid % 40) + [f"own{mid}"]]
-    copies = [(mid, tag) for mid in range(1000, 2000) for tag in ("a", "b")]
-    proposed, cosines = [], tag_similarity._cosines
+@pytest.fixture
+def proposed(monkeypatch) -> list[int]:
+    """The number of pairs that each wave of a tag search scores."""
+    counts, cosines = [], tag_similarity._cosines
 
     def counting(pairs, *args):
-        proposed.append(pairs.count())
+        counts.append(pairs.count())
         return cosines(pairs, *args)
 
     monkeypatch.setattr(tag_similarity, "_cosines", counting)
+    return counts
+
+
+def test_a_hot_tag_and_copies_propose_linearly_many_pairs(spark, proposed):
+    hot = [(mid, tag) for mid in range(1000) for tag in ["hot"] * (20 + mid % 40) + [f"own{mid}"]]
+    copies = [(mid, tag) for mid in range(1000, 2000) for tag in ("a", "b")]
     assert tag_neighbours(spark, 3000, hot + copies, limit=3).count() == 2000 * 3
-    assert proposed[0] <= 2000 * 4
+    assert sum(proposed) <= 2000 * 4
+
+
+def test_two_popular_tags_stay_exact_without_pairing_their_movies(spark, proposed):
+    draw, n_tagged = random.Random(3), 1200
+    tagged = [(mid, tag) for mid in range(n_tagged) for tag in "ab"]
+    tags = [pair for pair in tagged for _ in range(draw.randint(1, 60))]
+    expected = brute_force_neighbours(3 * n_tagged, tags, 3, 0.6)
+    assert rows_of(tag_neighbours(spark, 3 * n_tagged, tags, limit=3)) == expected
+    assert len(proposed) == 3
+    assert sum(proposed) < n_tagged**2 / 5

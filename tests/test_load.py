@@ -77,6 +77,9 @@ def test_each_delivery_is_merged_once(spark, odd_folder, warehouse):
     )
     for number, delivered in [(1, first), (1, first), (2, second), (1, first)]:
         merge.run_merge(source, delivered, number, warehouse)
+    for misnumbered in (0, 4):
+        with pytest.raises(ValueError):
+            merge.run_merge(source, second, misnumbered, warehouse)
 
     totals = with_mean(merge.merged_totals(warehouse)).where("mid IN (3, 30, 31)")
     assert rows_of(totals.select("mid", "n_ratings", "avg_score", "status")) == [

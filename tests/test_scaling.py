@@ -9,6 +9,7 @@ from matinee.operators import statistics
 from matinee.operators.history import recent_ratings
 from matinee.operators.joins import salted_join, sized_join
 from matinee.operators.lookup import KeySet
+from matinee.operators.neighbours import Neighbours
 from matinee.session import BROADCAST_BYTES, overridden
 from matinee.sources.scratch import checkpointed, scratch_folder, shared_folder
 from matinee.sources.tables import Warehouse
@@ -38,6 +39,29 @@ def test_a_salted_join_spreads_a_key_with_most_of_the_rows(spark):
     assert max(sizes) < 200_000 / 6
 
 
+def test_lookups_of_one_much_asked_movie_are_split(spark, tiny_limits):
+    lists = spark.range(100).selectExpr("id AS mid", "array(struct(id mid, 1D score)) AS recs")
+    asked = spark.range(60_000).selectExpr(
+        "if(id % 4 = 0, id % 100, 7) AS mid", "array(struct(id AS other_mid)) AS others"
+    )
+    at_test_size = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with overridden(spark, at_test_size):
+        neighbours = Neighbours.from_ranked(lists)
+        found = neighbours.against(asked, "others", above=0.7)
+        assert len(found.collect()) == 26
+        assert "SortMergeJoin(skew=true)" in plan_of(found)
+
+    salted = neighbours.against(asked, "others", counted_on=asked)
+    sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000
+    assert max(sizes) < 30_000
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     def plan(size):
         return plan_of(sized_join(spark.range(9), spark.range(9), ["id"], lookup_bytes=size))
