@@ -114,6 +114,13 @@ class Neighbours:
         )
         return pairs.fillna({"sim": 0.0}) if above is None else pairs.where(F.col("sim") > above)
 
+    def like_neighbours_of(self, rows: DataFrame) -> DataFrame | None:
+        """A cheap ``counted_on`` for lookups of these rows' neighbours, if they need one.
+
+        They do not here: even a hot movie's lookups are divided among its neighbours' lists.
+        """
+        return None
+
     def _join(
         self, rows: DataFrame, snapshot: DataFrame, how: str, counted_on: DataFrame | None
     ) -> DataFrame:
@@ -153,6 +160,10 @@ class SharedNeighbours(Neighbours):
         members = members.selectExpr("mid", "profile AS list_id")
         return cls(*_snapshot(lists, "profile"), *checkpoint_and_count(members))
 
+    def like_neighbours_of(self, rows: DataFrame) -> DataFrame:
+        """A movie's closest neighbours share its own list."""
+        return rows
+
     def _addressed(self, rows: DataFrame) -> DataFrame:
         size = self.n_members * ROW_BYTES
         return sized_join(rows, self.members, ["mid"], "left", lookup_bytes=size)

@@ -54,7 +54,7 @@ class Recommender:
             triggers = spread(triggers, ["uid"])
         candidates = self._candidates(triggers, seen, ["uid"]).select("uid", "mid")
         informed = candidates.join(packed(recents).hint("merge"), "uid")
-        return self._ranked(triggers.drop("mid"), informed, ["uid"])
+        return self._ranked(triggers, informed, ["uid"])
 
     def backfill(self, ratings: DataFrame) -> DataFrame:
         """``(uid, recs)`` for every user, triggered by their latest stored rating."""
@@ -75,8 +75,8 @@ class Recommender:
         found = self._candidates(distinct, seen, key)
         candidates = found.groupBy(key).agg(F.collect_list("mid").alias("mids"))
         informed = salted_join(candidates, packed(recents), ["uid"], counted_on=triggers)
-        scores = self._scores(informed.selectExpr(*key, "recents", "explode(mids) AS mid"), key)
-        return salted_join(triggers, scores, key).drop(*key)
+        informed = informed.selectExpr(*key, "recents", "explode(mids) AS mid")
+        return salted_join(triggers, self._scores(distinct, informed, key), key).drop(*key)
 
     def replay(self, events: DataFrame, ratings: DataFrame) -> DataFrame:
         """``(seq, uid, recs)``: each event's list, from the ratings and the events up to it."""
@@ -89,7 +89,7 @@ class Recommender:
             .selectExpr("seq", "recents", f"slice({still_unseen}, 1, {self.n_candidates}) AS mids")
         )
         informed = spread(informed, ["seq"]).selectExpr("seq", "recents", "explode(mids) AS mid")
-        return self._ranked(events.select("seq", "uid"), informed, ["seq"])
+        return self._ranked(events.select("seq", "uid", "mid"), informed, ["seq"])
 
     def _neighbours(self, triggers: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
         """Each trigger once per neighbour that could be among its candidates."""
@@ -132,13 +132,11 @@ class Recommender:
             .agg(F.expr("sort_array(collect_list(struct(rank, other_mid, since))) AS contenders"))
         )
 
-    def _scores(self, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Score each candidate ``mid`` that has evidence among the ``recents`` in its row.
-
-        A hot movie's rows are already divided among its candidates, so these are not salted.
-        """
+    def _scores(self, triggers: DataFrame, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Score each candidate ``mid`` that has evidence among the ``recents`` in its row."""
+        counted_on = self.neighbours.like_neighbours_of(triggers)
         return (
-            self.neighbours.against(candidates, "recents", self.evidence_above)
+            self.neighbours.against(candidates, "recents", self.evidence_above, counted_on)
             .groupBy(*key, "mid")
             .agg(
                 F.expr(f"int(count_if(rating > {self.like_above!r}D)) AS n_up"),
@@ -150,8 +148,8 @@ class Recommender:
         )
 
     def _ranked(self, triggers: DataFrame, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
-        lists = nest(self._scores(candidates, key), key, by_score())
-        listed = triggers.join(lists.hint("merge"), list(key), "left")
+        lists = nest(self._scores(triggers, candidates, key), key, by_score())
+        listed = triggers.drop("mid").join(lists.hint("merge"), list(key), "left")
         return listed.withColumn("recs", or_empty("recs"))
 
 

@@ -35,7 +35,7 @@ class Limit:
 # The largest measured table that is sent to every executor.
 BROADCAST_BYTES = Limit("spark.matinee.broadcastBytes", 64 << 20)
 # A join key with more rows than this is split over several tasks.
-HOT_KEY_ROWS = Limit("spark.matinee.hotKeyRows", 10_000)
+HOT_KEY_ROWS = Limit("spark.matinee.hotKeyRows", 2_000)
 # The most keys that a lookup pushes down to the files as a filter.
 PUSHED_KEYS = Limit("spark.matinee.pushedKeys", 200)
 # A micro-batch is written by at most one task for this many of its rows.
