@@ -1,6 +1,8 @@
 """The few file system calls that the DataFrame API lacks, on any storage that Spark reads."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +30,14 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
         raise OSError(f"Cannot create a new folder at {location}.")
     file_system.deleteOnExit(path)
     return location
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name. That folder alone is removed when the block ends."""
+    location = make_temporary_folder(spark, parent)
+    try:
+        yield location
+    finally:
+        file_system, path = _resolve(spark, location)
+        file_system.delete(path, True)

@@ -4,6 +4,7 @@ They live in the shared folder that the cluster names in ``spark.checkpoint.dir`
 """
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -11,10 +12,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.sources.folders import make_temporary_folder
+from matinee.session import overridden
+from matinee.sources.folders import make_temporary_folder, temporary_folder
 
 _SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, the shuffle files that led to it are never read again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a single-machine session may leave it unset."""
@@ -24,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="matinee-")
+        folder = make_temporary_folder(spark, f"file:{tempfile.gettempdir()}")
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -35,6 +40,34 @@ def scratch_folder(spark: SparkSession) -> str:
     return make_temporary_folder(spark, shared_folder(spark))
 
 
+@contextmanager
+def work_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder in shared storage that lasts until the block ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield folder
+
+
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows now into a new table in ``folder``, by default a scratch folder of its own.
+
+    Unlike a checkpoint, the table is compressed, has a known size and is read by column.
+    """
+    spark = rows.sparkSession
+    location = f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}"
+    with overridden(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(location, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def store_and_measure(
+    rows: DataFrame, folder: str | None = None, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store rows and take aggregates over them in the same pass."""
+    observation = Observation()
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    return stored(rows.observe(observation, *named), folder), observation.get
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage."""
     shared_folder(rows.sparkSession)
