@@ -1,5 +1,6 @@
 """Working on groups of rows when one group may hold a third of the table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from matinee.session import Limit, shuffle_partitions
 # A group with more rows than this is joined in several tasks.
 HOT_GROUP_ROWS = Limit("spark.matinee.llm.hotGroupRows", 200)
 
-# Bounds the broadcast list of hot groups. A group beyond it has under 1/10,000 of the rows.
+# Bounds the list of hot groups. A group beyond it has under 1/10,000 of the rows.
 MAX_HOT_GROUPS = 10_000
 
 
@@ -28,26 +29,24 @@ def join_groups(
     Its column ``size`` says how many rows a key has. Those of the largest groups are salted by
     their columns ``spread_by``, and only these groups' rows in ``groups`` are copied.
     """
-    spark = rows.sparkSession
-    limit, key = HOT_GROUP_ROWS.of(spark), F.xxhash64(*on)
-    tasks = F.least(F.ceil(F.max(size) / limit), F.lit(shuffle_partitions(spark)))
-    hot = F.broadcast(
-        groups.where(F.col(size) > limit)
-        .select(key.alias("_key"), size)
-        .orderBy(F.desc(size), "_key")
-        .limit(MAX_HOT_GROUPS)
-        .groupBy("_key")
-        .agg((4 * tasks).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = _salts(groups, on, size)
+    if salts is None:
+        return rows.join(groups, list(on), how)
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(groups, [*on, "_salt"], how).drop("_salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key).join(hot, "_key", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
 
-    rows = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    groups = salted(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.join(groups, [*on, "_salt"], how).drop("_salt")
+def _salts(groups: DataFrame, on: Sequence[str], size: str) -> Column | None:
+    """An expression for the number of parts of a row's group, if any group needs several."""
+    spark, key = groups.sparkSession, f"xxhash64({', '.join(on)})"
+    limit, most = HOT_GROUP_ROWS.of(spark), shuffle_partitions(spark)
+    hot = groups.where(F.col(size) > limit).selectExpr(key, size).orderBy(F.desc(size))
+    by_parts = defaultdict(list)
+    for hashed, n_rows in hot.limit(MAX_HOT_GROUPS).collect():
+        by_parts[2 << min(n_rows // limit, most).bit_length()].append(f"{hashed}L")
+    cases = (f"WHEN {key} IN ({', '.join(keys)}) THEN {n}L" for n, keys in by_parts.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END") if by_parts else None
 
 
 def numbered(
