@@ -1,6 +1,7 @@
 """The command line: ``python -m matinee JOB --input FOLDER --output FOLDER``."""
 
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+import sys
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
@@ -14,13 +15,16 @@ from matinee.operators.least_squares import Hyperparameters
 from matinee.operators.neighbours import Neighbours
 from matinee.operators.realtime import Recommender
 from matinee.plans import content, merge, offline, realtime
-from matinee.plans.load import FORMATS, Delivery, MalformedDelivery, run_load
+from matinee.plans.comparison import run_comparison
+from matinee.plans.load import FORMATS, Delivery, MalformedDelivery, run_load, search_corpus
 from matinee.plans.statistics import run_statistics
 from matinee.plans.system import run_system
+from matinee.plans.transfer import STORED_TABLES, run_transfer
+from matinee.schemas import TABLES
 from matinee.session import build_session
 from matinee.sources.tables import Warehouse
 from matinee.sources.text import read_lines
-from matinee.sources.topic import kafka_messages
+from matinee.sources.topic import Topic, as_messages
 from matinee.streaming import history, ingest, statistics
 from matinee.streaming.batches import BATCH_INTERVAL
 from matinee.streaming.recommender import start_history_recommender
@@ -31,18 +35,26 @@ Job = Callable[[Warehouse, Warehouse, Namespace], None]
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(f"matinee {args.name}")
+    source = Warehouse(spark, args.input, args.input_format, dict(args.input_option))
+    target = Warehouse(spark, args.output, args.output_format, dict(args.output_option))
     try:
-        args.job(Warehouse(spark, args.input), Warehouse(spark, args.output), args)
+        args.job(source, target, args)
     except MalformedDelivery as refusal:
         raise SystemExit(f"matinee {args.name}: {refusal}") from None
 
 
 def load_job(source: Warehouse, target: Warehouse, args: Namespace) -> None:
     """Load the movie, rating and tag files into typed tables and the search corpus."""
-    run_load(_delivery(source, args, *FORMATS), target)
+    corpus = search_corpus(target, args.search_format, dict(args.search_option))
+    run_load(_delivery(source, args, *FORMATS), target, corpus)
     target.read("load_report").show()
 
 
+def transfer_job(source: Warehouse, target: Warehouse, args: Namespace) -> None:
+    """Copy stored tables without loss to another location or format."""
+    run_transfer(source, target, args.tables)
+
+
 def merge_job(source: Warehouse, target: Warehouse, args: Namespace) -> None:
     """Merge delivered movies, ratings or both into the catalogue and the totals per movie."""
     given = [name for name in merge.MERGED_FILES if getattr(args, name)]
@@ -78,14 +90,23 @@ def content_job(source: Warehouse, target: Warehouse, args: Namespace) -> None:
         content.run_content_neighbours(source, target, args.buckets, args.max_neighbours)
 
 
+def compare_job(source: Warehouse, target: Warehouse, args: Namespace) -> None:
+    """Measure how well each recommender foresees the likes in the rating messages."""
+    run_comparison(source, target, args.factors)
+    target.read("comparison_report").orderBy("recommender").show()
+
+
 def backfill_job(source: Warehouse, target: Warehouse, args: Namespace) -> None:
     """Give every user a live list from their history, before the stream first starts."""
-    realtime.run_backfill(source, target, _neighbours(source, target, args))
+    neighbours = _neighbours(source, target, args)
+    if not realtime.run_backfill(source, target, neighbours, keyed=not args.unkeyed):
+        print("Nothing was backfilled: the output already has live lists.", file=sys.stderr)
 
 
 def realtime_job(source: Warehouse, target: Warehouse, args: Namespace) -> None:
     """Replace a user's list whenever they rate a movie."""
-    neighbours, messages = _neighbours(source, target, args), _messages(source, args)
+    neighbours = _neighbours(source, target, args)
+    messages = _topic(source, args).records() if args.unkeyed else _messages(source, args)
     if args.own_history:
         recommender, ratings = Recommender(neighbours), source.read("ratings")
         query = start_history_recommender(messages, recommender, ratings, target, args.interval)
@@ -135,10 +156,41 @@ def _neighbours(source: Warehouse, target: Warehouse, args: Namespace) -> Neighb
     return realtime.stored_neighbours(source)
 
 
+def _topic(source: Warehouse, args: Namespace) -> Topic:
+    options = dict(args.topic_option)
+    if args.kafka:
+        return Topic.on_kafka(source.spark, args.kafka, args.topic, options)
+    files = source.table("topic_records")
+    return Topic(source.spark, files.location, files.format, {**files.options, **options})
+
+
 def _messages(source: Warehouse, args: Namespace) -> DataFrame:
     if args.kafka:
-        return kafka_messages(source.spark, args.kafka, args.topic)
-    return source.table("rating_messages").stream()
+        return as_messages(_topic(source, args).records())
+    return source.table("rating_messages").stream(**dict(args.topic_option))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _settings_option(parser: ArgumentParser, store: str, hint: str) -> None:
+    parser.add_argument(
+        f"--{store}-option",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="NAME=VALUE",
+        help=f"{hint}; may be repeated",
+    )
+
+
+def _store_options(parser: ArgumentParser, store: str, format: str = "parquet") -> None:
+    parser.add_argument(f"--{store}-format", default=format, help="any Spark data source")
+    _settings_option(parser, store, "an option of that source, with {table} for the table's name")
 
 
 def _delivery_options(parser: ArgumentParser, names: Iterable[str] = FORMATS) -> None:
@@ -152,6 +204,7 @@ def _delivery_options(parser: ArgumentParser, names: Iterable[str] = FORMATS) ->
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--kafka", metavar="SERVERS", help="read in place of rating_messages")
     parser.add_argument("--topic", default="recommender", help="the Kafka topic")
+    _settings_option(parser, "topic", "an option of the topic's reader, such as a batch limit")
     parser.add_argument("--interval", default=BATCH_INTERVAL, help="the time between batches")
     parser.add_argument(
         "--catch-up",
@@ -174,6 +227,12 @@ def _neighbour_options(parser: ArgumentParser) -> None:
     )
 
 
+def _recommender_options(parser: ArgumentParser) -> None:
+    option = parser.add_mutually_exclusive_group().add_argument
+    option("--own-history", action="store_true", help="work without the recent_lists table")
+    option("--unkeyed", action="store_true", help="order Kafka or topic_records by arrival time")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="matinee", description="Movie recommendation jobs on Spark.")
     jobs = parser.add_subparsers(dest="name", required=True)
@@ -187,12 +246,19 @@ def _parser() -> ArgumentParser:
         )
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="the folder of tables to read")
+        _store_options(command, "input")
         command.add_argument("--output", required=True, help="the folder of tables to write")
+        _store_options(command, "output")
         for add_options in options:
             add_options(command)
         return command.add_argument
 
-    add("load", load_job, _delivery_options)
+    add("load", load_job, _delivery_options, partial(_store_options, store="search", format="json"))
+
+    option = add("transfer", transfer_job)
+    option(
+        "--tables", nargs="+", choices=TABLES, default=STORED_TABLES, metavar="NAME", help="to copy"
+    )
 
     option = add("merge", merge_job, partial(_delivery_options, names=merge.MERGED_FILES))
     option("--number", type=int, required=True, help="the delivery's number, from 1")
@@ -219,10 +285,13 @@ def _parser() -> ArgumentParser:
     option("--neighbours", action="store_true", help="also store each movie's neighbours")
     option("--max-neighbours", type=int, help="keep only a movie's best neighbours")
 
-    add("backfill", backfill_job, _neighbour_options)
+    option = add("compare", compare_job)
+    option("--factors", type=int, default=Hyperparameters.n_factors, help="factors per vector")
 
-    option = add("realtime", realtime_job, _neighbour_options, _stream_options)
-    option("--own-history", action="store_true", help="work without the recent_lists table")
+    option = add("backfill", backfill_job, _neighbour_options)
+    option("--unkeyed", action="store_true", help="fill the table of realtime --unkeyed")
+
+    add("realtime", realtime_job, _neighbour_options, _stream_options, _recommender_options)
 
     option = add("follow", follow_job, _stream_options)
     option("table", choices=_FOLLOWERS, help="what to keep current")

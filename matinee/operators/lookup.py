@@ -1,6 +1,7 @@
 """Fetching the rows of some users or movies without reading a whole table."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -17,26 +18,44 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     return salted.repartitionByRange(key, "_salt").drop("_salt").sortWithinPartitions(key)
 
 
-def fetch(table: DataFrame, key: str, ids: Iterable[int]) -> DataFrame:
-    """The rows of a few ids. The filter reaches the scan, which skips the other ranges."""
-    return table.where(f"`{key}` IN ({', '.join(f'{id:d}L' for id in ids) or 'NULL'})")
+def fetch(table: DataFrame, key: str, literals: Iterable[str]) -> DataFrame:
+    """The rows of some keys. The filter reaches the scan, which skips row groups without one."""
+    return table.where(f"`{key}` IN ({', '.join(literals) or 'NULL'})")
 
 
 class KeySet:
     """The ids in a one-column table of at most ``size`` rows, to restrict other tables to.
 
-    A few ids are pushed into the scan, more are broadcast, and any number can be joined.
+    A bounded number of distinct ids is pushed into the scan, however many rows name them. More
+    are broadcast, and any number can be joined.
     """
 
     def __init__(self, ids: DataFrame, size: int):
         (self._key,) = ids.columns
-        self._ids = ids.distinct()
+        self._ids = ids.where(ids[0].isNotNull()).distinct()
         self._size = size
-        few = size <= PUSHED_KEYS.of(ids.sparkSession)
-        self._pushed = sorted({id for (id,) in ids.collect()}) if few else None
+
+    @cached_property
+    def _pushed(self) -> list[int] | None:
+        most = PUSHED_KEYS.of(self._ids.sparkSession)
+        ids = self._ids.limit(most + 1).toArrow()[0].to_pylist()
+        return sorted(ids) if len(ids) <= most else None
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        if self._pushed is not None:
-            return fetch(table, self._key, self._pushed)
+        """The rows of these ids, for a table that has far more of others."""
+        if self._pushed is None:
+            return self.joined_to(table)
+        return fetch(table, self._key, (f"{id:d}L" for id in self._pushed))
+
+    def joined_to(self, table: DataFrame) -> DataFrame:
+        """The same rows, for a table that is mostly of these ids and so has to be read anyway."""
         lookup_bytes = self._size * ROW_BYTES
         return sized_join(table, self._ids, [self._key], "left_semi", lookup_bytes=lookup_bytes)
+
+    def rows_by_name(
+        self, table: DataFrame, column: str, prefix: str, parse: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """:meth:`rows_of` ``parse(table)``, whose ids are stored in ``column`` after a prefix."""
+        if self._pushed is None:
+            return self.joined_to(parse(table))
+        return parse(fetch(table, column, (f"'{prefix}{id:d}'" for id in self._pushed)))

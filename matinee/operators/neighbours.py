@@ -4,6 +4,7 @@ Similarity is read from a movie's own list only, never in reverse.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 
 from matinee.functions.lists import best_first, entries_above, last_entries
 from matinee.operators.joins import ROW_BYTES, across_cores, fits_broadcast, salted_join, sized_join
-from matinee.sources.scratch import checkpoint_and_count, checkpoint_and_measure, checkpointed
+from matinee.operators.lookup import KeySet
+from matinee.sources.layout import lookup_options
+from matinee.sources.scratch import checkpoint_and_count, checkpoint_and_measure, stored
 
 # What a ``(mid, score)`` entry takes inside an array.
 ENTRY_BYTES = 32
 
-# Looking a movie up scans at most this many entries of a list.
-_PAGE = 256
+# A lookup scans a list of at most this many entries. Longer ones are joined entry by entry.
+_SCANNED_ENTRIES = 512
 
 
 def neighbour_edges(stored: DataFrame) -> DataFrame:
@@ -35,16 +38,15 @@ def pruned_lists(stored: DataFrame, above: float) -> DataFrame:
 class Neighbours:
     """Clean neighbour lists by ``list_id``, which is the id of the list's movie.
 
-    ``lists`` has each as ``recs``, best first. ``pages`` has it as maps ``sims`` of bounded size,
-    for the ids from ``low`` up to ``high``. Both are checkpointed, so the table they came from
-    may be replaced while they are in use.
+    ``lists`` has each as ``recs``, best first. It is a copy, so the table that it came from may be
+    replaced while it is in use.
 
     A lookup broadcasts the smaller of the snapshot and the request if its measured size allows,
-    and shuffles both otherwise.
+    and otherwise shuffles both with the hot keys salted. From a snapshot too large to broadcast, a
+    bounded request reads only the lists that it names.
     """
 
     lists: DataFrame
-    pages: DataFrame
     bytes: int
     longest: int
     request_bytes: float = field(default=math.inf, kw_only=True)
@@ -75,64 +77,79 @@ class Neighbours:
 
         Hot movies are salted; ``counted_on`` may name a cheaper table with the same movies.
         """
-        joined = self._join(rows, self.lists, how, rows if counted_on is None else counted_on)
+        asking, lists = self._narrowed(rows, settle=False)
+        joined = self._join(asking, lists, ["list_id"], how, counted_on)
         recs = self._own_list(f"int(least({depth or self.longest}, {self.longest}))")
         return joined.selectExpr(*rows.columns, f"{recs} AS recs")
 
     def of(
-        self, rows: DataFrame, depth: str | None = None, counted_on: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        depth: str | None = None,
+        counted_on: DataFrame | None = None,
+        how: str = "inner",
     ) -> DataFrame:
         """:meth:`attach` unnested: a row per neighbour, with ``rank``, ``other_mid``, ``sim``."""
         return (
-            self.attach(rows, depth, counted_on)
+            self.attach(rows, depth, counted_on, how)
             .selectExpr(*rows.columns, "posexplode(recs) AS (rank, entry)")
             .selectExpr(*rows.columns, "rank", "entry.mid AS other_mid", "entry.score AS sim")
         )
 
-    def against(
-        self,
-        rows: DataFrame,
-        others: str,
-        above: float | None = None,
-        counted_on: DataFrame | None = None,
-    ) -> DataFrame:
+    def against(self, rows: DataFrame, others: str, above: float | None = None) -> DataFrame:
         """Unnest ``others``, an array of structs with an ``other_mid``, and add ``sim`` to each.
 
         That is the score of ``other_mid`` in the list of the row's ``mid``, or 0 if it is not
         there. With ``above``, only the listed pairs that are strictly more similar stay.
 
-        A row meets its list with the array still packed, so the pairs are never shuffled. The
-        movies that are hot in ``counted_on`` are salted; without it, adaptive execution is left
-        to split an overfull partition.
+        While all lists are short, a row meets its list with the array still packed. Otherwise each
+        pair meets its one entry, so that a lookup never costs more for a longer list.
         """
-        joined = self._join(rows, self.pages, "left" if above is None else "inner", counted_on)
-        sim = f"if({self._may_be_listed('other_mid')}, sims[other_mid], NULL) AS sim"
-        pairs = (
-            joined.selectExpr(f"* EXCEPT ({others}, list_id)", f"inline({others})")
-            .where("(low IS NULL OR low <= other_mid) AND (high IS NULL OR other_mid < high)")
-            .selectExpr("* EXCEPT (low, high, sims)", sim)
-        )
-        return pairs.fillna({"sim": 0.0}) if above is None else pairs.where(F.col("sim") > above)
-
-    def like_neighbours_of(self, rows: DataFrame) -> DataFrame | None:
-        """A cheap ``counted_on`` for lookups of these rows' neighbours, if they need one.
-
-        They do not here: even a hot movie's lookups are divided among its neighbours' lists.
+        how = "left" if above is None else "inner"
+        asking, lists = self._narrowed(rows, settle=True)
+        unnested = f"* EXCEPT ({others})", f"inline({others})"
+        if self.longest <= _SCANNED_ENTRIES:
+            maps = lists.selectExpr("list_id", "map_from_entries(recs) AS sims")
+            joined = self._join(asking, maps, ["list_id"], how).selectExpr(*unnested)
+            pairs = joined.selectExpr("* EXCEPT (sims)", "sims[other_mid] AS sim")
+        else:
+            entries = lists.selectExpr("list_id", "inline(recs) AS (other_mid, sim)")
+            asked = asking.selectExpr(*unnested)
+            joined = self._join(asked, entries, ["list_id", "other_mid"], how)
+            pairs = joined.select(*asked.columns, "sim")
+        listed = F.expr(self._may_be_listed("other_mid"))
+        if above is not None:
+            return pairs.drop("list_id").where(listed & (F.col("sim") > above))
+        sim = F.coalesce(F.when(listed, F.col("sim")), F.lit(0.0))
+        return pairs.drop("list_id").withColumn("sim", sim)
+
+    def _narrowed(self, rows: DataFrame, settle: bool) -> tuple[DataFrame, DataFrame]:
+        """The rows with their ``list_id``, and the lists that they need.
+
+        With ``settle``, the rows are costly and computed only once, should their keys be counted.
         """
-        return None
+        rows, bounded = self._addressed(rows), fits_broadcast(rows, self.request_bytes)
+        if fits_broadcast(self.lists, self.bytes) or not (bounded or settle):
+            return rows, self.lists
+        rows, count = checkpoint_and_count(rows)
+        named = KeySet(rows.select("list_id"), count)
+        return rows, named.rows_of(self.lists) if bounded else self.lists
 
     def _join(
-        self, rows: DataFrame, snapshot: DataFrame, how: str, counted_on: DataFrame | None
+        self,
+        rows: DataFrame,
+        snapshot: DataFrame,
+        on: Sequence[str],
+        how: str,
+        counted_on: DataFrame | None = None,
     ) -> DataFrame:
-        rows = self._addressed(rows)
         if how == "inner" and self.request_bytes < self.bytes:
             if fits_broadcast(rows, self.request_bytes):
-                return F.broadcast(rows).join(snapshot, "list_id")
+                return F.broadcast(rows).join(snapshot, list(on))
         elif fits_broadcast(snapshot, self.bytes):
-            return rows.join(F.broadcast(snapshot), "list_id", how)
-        if counted_on is None:
-            return rows.join(snapshot.hint("merge"), "list_id", how)
-        return salted_join(rows, snapshot, ["list_id"], how, counted_on=self._addressed(counted_on))
+            return rows.join(F.broadcast(snapshot), list(on), how)
+        counted_on = None if counted_on is None else self._addressed(counted_on)
+        return salted_join(rows, snapshot, on, how, counted_on=counted_on)
 
     def _addressed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", "mid AS list_id")
@@ -160,10 +177,6 @@ class SharedNeighbours(Neighbours):
         members = members.selectExpr("mid", "profile AS list_id")
         return cls(*_snapshot(lists, "profile"), *checkpoint_and_count(members))
 
-    def like_neighbours_of(self, rows: DataFrame) -> DataFrame:
-        """A movie's closest neighbours share its own list."""
-        return rows
-
     def _addressed(self, rows: DataFrame) -> DataFrame:
         size = self.n_members * ROW_BYTES
         return sized_join(rows, self.members, ["mid"], "left", lookup_bytes=size)
@@ -176,27 +189,16 @@ class SharedNeighbours(Neighbours):
         return f"{movie} != mid"
 
 
-def _snapshot(ranked: DataFrame, key: str) -> tuple[DataFrame, DataFrame, int, int]:
+def _snapshot(ranked: DataFrame, key: str) -> tuple[DataFrame, int, int]:
     lists, measured = checkpoint_and_measure(
         ranked.selectExpr(f"{key} AS list_id", "recs"),
-        bytes=F.expr(f"coalesce(sum({ROW_BYTES} + {ENTRY_BYTES}L * array_size(recs)), 0)"),
+        lists=F.count("*"),
+        entries=F.expr("coalesce(sum(array_size(recs)), 0)"),
         longest=F.expr("coalesce(max(array_size(recs)), 0)"),
     )
+    entry_bytes = ENTRY_BYTES if measured["longest"] <= _SCANNED_ENTRIES else ROW_BYTES
+    size = measured["lists"] * ROW_BYTES + measured["entries"] * entry_bytes
     lists = lists.where("array_size(recs) > 0")
-    return lists, _paged(lists, measured["longest"]), measured["bytes"], measured["longest"]
-
-
-def _paged(lists: DataFrame, longest: int) -> DataFrame:
-    if longest <= _PAGE:
-        whole = "bigint(NULL) AS low", "bigint(NULL) AS high", "map_from_entries(recs) AS sims"
-        return lists.selectExpr("list_id", *whole)
-    return checkpointed(
-        lists.selectExpr("list_id", "sort_array(recs) AS recs")
-        .selectExpr("*", f"explode(sequence(0, size(recs) - 1, {_PAGE})) AS at")
-        .selectExpr(
-            "list_id",
-            "if(at > 0, recs[at].mid, NULL) AS low",
-            f"get(recs, at + {_PAGE}).mid AS high",
-            f"map_from_entries(slice(recs, at + 1, {_PAGE})) AS sims",
-        )
-    )
+    if not fits_broadcast(lists, size):
+        lists = stored(lists, **lookup_options("list_id"))
+    return lists, size, measured["longest"]

@@ -1,11 +1,16 @@
-"""Top-k per group, and the move between flat rows and nested ``recs`` lists."""
+"""Top-k per group, numbering rows, and the move between flat rows and nested ``recs`` lists."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import comparable
+from matinee.session import shuffle_partitions
+from matinee.sources.scratch import stored
+
+_CHUNK = 1_000
 
 
 def top_k(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -18,6 +23,31 @@ def top_k(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k:
     return rows.withColumn("pos", place).where(f"pos <= {k}")
 
 
+def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``rank``, each row's place from 1 in the whole table, numbering ranges side by side."""
+    parts = stored(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    # One row for each partition.
+    sizes = dict(parts.groupBy("_part").count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    before = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_part]")
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return parts.select(*rows.columns, (before + within).alias("rank"))
+
+
+def counted_off(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """Replace each row's ``count`` by that many rows, numbered from 1 in the column ``name``.
+
+    The rows of a large count are made in chunks, by many tasks.
+    """
+    few = rows.where(f"{count} BETWEEN 1 AND {_CHUNK}").withColumn("_first", F.lit(1).cast("long"))
+    many = rows.where(f"{count} > {_CHUNK}").withColumn(
+        "_first", F.expr(f"explode(sequence(1L, {count}, {_CHUNK}))")
+    )
+    chunks = few.union(many.repartition(shuffle_partitions(rows.sparkSession), *many.columns))
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {_CHUNK - 1}, {count})))")
+    return chunks.withColumn(name, numbers).drop(count, "_first")
+
+
 def latest(rows: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     """The one row of each key that is highest in the columns ``by``."""
     return top_k(rows, [key], [F.desc(column) for column in by], 1).drop("pos")

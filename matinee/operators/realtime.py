@@ -19,7 +19,7 @@ from matinee.functions.lists import or_empty
 from matinee.functions.numbers import log_boost
 from matinee.operators.history import in_parts, packed, recent_ratings, with_recents
 from matinee.operators.joins import ROW_BYTES, salted_join, spread
-from matinee.operators.neighbours import ENTRY_BYTES, Neighbours
+from matinee.operators.neighbours import Neighbours
 from matinee.operators.ranking import by_score, nest, top_k
 from matinee.session import BATCH_ROWS_PER_TASK
 from matinee.sources.delimited import RECENT_RATINGS
@@ -41,7 +41,7 @@ class Recommender:
 
     def for_batch_of(self, n_triggers: int) -> Self:
         """The same recommender, planned for no more than that many triggers at a time."""
-        per_trigger = self.n_candidates * (ROW_BYTES + ENTRY_BYTES * self.n_recents)
+        per_trigger = self.n_candidates * self.n_recents * ROW_BYTES
         bounded = self.neighbours.for_requests_within(n_triggers * per_trigger)
         return replace(self, neighbours=bounded, max_triggers=n_triggers)
 
@@ -76,7 +76,7 @@ class Recommender:
         candidates = found.groupBy(key).agg(F.collect_list("mid").alias("mids"))
         informed = salted_join(candidates, packed(recents), ["uid"], counted_on=triggers)
         informed = informed.selectExpr(*key, "recents", "explode(mids) AS mid")
-        return salted_join(triggers, self._scores(distinct, informed, key), key).drop(*key)
+        return salted_join(triggers, self._scores(informed, key), key).drop(*key)
 
     def replay(self, events: DataFrame, ratings: DataFrame) -> DataFrame:
         """``(seq, uid, recs)``: each event's list, from the ratings and the events up to it."""
@@ -132,11 +132,10 @@ class Recommender:
             .agg(F.expr("sort_array(collect_list(struct(rank, other_mid, since))) AS contenders"))
         )
 
-    def _scores(self, triggers: DataFrame, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
+    def _scores(self, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
         """Score each candidate ``mid`` that has evidence among the ``recents`` in its row."""
-        counted_on = self.neighbours.like_neighbours_of(triggers)
         return (
-            self.neighbours.against(candidates, "recents", self.evidence_above, counted_on)
+            self.neighbours.against(candidates, "recents", self.evidence_above)
             .groupBy(*key, "mid")
             .agg(
                 F.expr(f"int(count_if(rating > {self.like_above!r}D)) AS n_up"),
@@ -148,7 +147,7 @@ class Recommender:
         )
 
     def _ranked(self, triggers: DataFrame, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
-        lists = nest(self._scores(triggers, candidates, key), key, by_score())
+        lists = nest(self._scores(candidates, key), key, by_score())
         listed = triggers.drop("mid").join(lists.hint("merge"), list(key), "left")
         return listed.withColumn("recs", or_empty("recs"))
 
@@ -159,7 +158,7 @@ def similarity_to_recents(
     """``(seq, pos, mid, other_mid, sim)``: each event's movie against its user's recent ones."""
     others = recents.groupBy("uid").agg(F.expr("collect_list(struct(pos, mid AS other_mid)) AS r"))
     events = checkpointed(events.select("seq", "uid", "mid"))
-    found = neighbours.against(salted_join(events, others, ["uid"]), "r", counted_on=events)
+    found = neighbours.against(salted_join(events, others, ["uid"]), "r")
     return found.select("seq", "pos", "mid", "other_mid", "sim")
 
 

@@ -1,6 +1,6 @@
 """Merging deliveries into stored tables, at a cost that follows the delivery, not the history.
 
-A file's deliveries are numbered from 1. One that a table has already taken in changes nothing.
+Deliveries are numbered from 1. One that a table has already taken in changes nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -22,21 +22,26 @@ _ORIGIN = "delivery BIGINT, existed BOOLEAN"
 def run_merge(source: Warehouse, delivery: Delivery, number: int, target: Warehouse) -> None:
     """Upsert a delivery's movies into the catalogue, and add its ratings to the totals per movie.
 
-    Either file may be absent. The first merge starts from ``movies`` and ``ratings`` in ``source``.
+    Either file may be absent; its table then takes an empty version, so that both stay at the
+    same number. A run that stopped between the two is completed by running it again. A table's
+    first file is merged into ``movies`` or ``ratings`` of ``source``.
     """
     if number < 1:
         raise ValueError("Deliveries are numbered from 1.")
+    catalogue, totals = _catalogue(target), _totals(target)
+    due = [table for table in (catalogue, totals) if table.is_due(number)]
     with delivery.validated(target) as typed:
-        if "movie_lines" in typed:
-            table = _catalogue(target)
-            table.commit(source.read("movies"), 0)
-            _upsert(table, latest_movies(typed["movie_lines"]), number)
-        if "rating_lines" in typed:
-            table = _totals(target)
-            table.commit(score_totals(source.read("ratings"), "mid"), 0)
+        if "movie_lines" in typed and catalogue in due:
+            catalogue.commit(source.read("movies"), 0)
+            _upsert(catalogue, latest_movies(typed["movie_lines"]), number)
+        if "rating_lines" in typed and totals in due:
+            totals.commit(score_totals(source.read("ratings"), "mid"), 0)
             delivered = score_totals(typed["rating_lines"], "mid")
-            touched = table.read().join(delivered, "mid", "left_semi").select(*delivered.columns)
-            _upsert(table, merge_totals(touched.union(delivered), "mid"), number)
+            touched = totals.read().join(delivered, "mid", "left_semi").select(*delivered.columns)
+            _upsert(totals, merge_totals(touched.union(delivered), "mid"), number)
+    for table in due:
+        table.commit(table.read().limit(0), number)
+        table.compact()
 
 
 def merged_movies(target: Warehouse) -> DataFrame:

@@ -16,9 +16,10 @@ from matinee.plans.content import genre_profiles
 from matinee.sources.delimited import list_ratings, user_lists
 from matinee.sources.scratch import cached
 from matinee.sources.tables import Warehouse
+from matinee.sources.topic import Topic
 from matinee.sources.versioned import VersionedTable
 from matinee.streaming.batches import BATCH_INTERVAL
-from matinee.streaming.recommender import recs_table, start_recommender
+from matinee.streaming.recommender import recs_table, start_recommender, unkeyed_recs_table
 
 
 def stored_neighbours(source: Warehouse) -> Neighbours:
@@ -56,6 +57,17 @@ def serve(
     return start_recommender(messages, recommender, ratings, recent_lists, target, interval)
 
 
+def work_off_backlog(
+    source: Warehouse, target: Warehouse, topic: Topic, neighbours: Neighbours
+) -> DataFrame:
+    """Serve all waiting records of an unkeyed topic, and return the users' stored lists.
+
+    The topic's options limit the size of a batch. After a stop, the same call resumes.
+    """
+    serve(source, target, neighbours, topic.records(), interval=None).awaitTermination()
+    return unkeyed_recs_table(target).read()
+
+
 def swap_neighbours(
     running: StreamingQuery,
     source: Warehouse,
@@ -72,11 +84,18 @@ def swap_neighbours(
     return serve(source, target, fresh, messages, interval)
 
 
-def run_backfill(source: Warehouse, target: Warehouse, neighbours: Neighbours) -> None:
-    """Give every user a starting list. A table that has starting rows or updates stays as it is."""
-    table = recs_table(target)
-    if not table.live_versions():
-        table.commit(Recommender(neighbours).backfill(source.read("ratings")), 0)
+def run_backfill(
+    source: Warehouse, target: Warehouse, neighbours: Neighbours, keyed: bool = True
+) -> bool:
+    """Give every user a starting list, and say whether that was done.
+
+    It is not for a table that already has starting rows or updates, which stays as it is.
+    """
+    table = recs_table(target) if keyed else unkeyed_recs_table(target)
+    if table.live_folders():
+        return False
+    table.commit(Recommender(neighbours).backfill(source.read("ratings")), 0)
+    return True
 
 
 def seed_from_recent_lists(recent_lists: DataFrame, table: VersionedTable) -> None:
@@ -104,3 +123,4 @@ def upsert_neighbour_lists(
             lists = neighbours.attach(triggers, str(LIST_LENGTH), how="left")
             rows = lists.select("uid", F.expr("seq AS last_seq"), or_empty("recs").alias("recs"))
             table.commit(rows, version)
+    table.compact()

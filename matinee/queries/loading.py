@@ -1,4 +1,7 @@
-"""Loading, exporting, looking up and merging."""
+"""Loading, exporting, copying, looking up and merging."""
+
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +9,9 @@ from pyspark.sql import functions as F
 from matinee.operators import catalogue
 from matinee.operators.lookup import KeySet
 from matinee.operators.statistics import with_mean
-from matinee.plans import load, merge
+from matinee.plans import load, merge, transfer
 from matinee.plans.load import Delivery
+from matinee.schemas import MOVIE_TEXT_FIELDS
 from matinee.sources.tables import Warehouse
 
 LOOKUP_SIZE = 20
@@ -65,6 +69,16 @@ def search_documents_export(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.read()
 
 
+def store_transfer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the stored tables into compressed JSON lines, and stack what is read back."""
+    target = replace(Warehouse.temporary(spark), format="json", options={"compression": "gzip"})
+    transfer.run_transfer(Warehouse(spark, folder), target)
+    copies = (target.read(name).withColumn("source", F.lit(name)) for name in transfer.STORED_TABLES)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), copies)
+    texts = F.when(F.col("source") == "movies", F.array(*MOVIE_TEXT_FIELDS)).alias("texts")
+    return stacked.select("source", "mid", "uid", "score", "ts", "tag", texts, "recs")
+
+
 def lookup_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Store all ratings and tags by user, then fetch those of the most active taggers."""
     source, target = Warehouse(spark, folder), Warehouse.temporary(spark)

@@ -74,3 +74,12 @@ SELECT mid, count(*) AS n_ratings, avg(score) FILTER (isfinite(score)) AS avg_sc
 FROM (SELECT mid, score, false AS is_new FROM ratings
       UNION ALL SELECT mid, score, true FROM {DELIVERED_RATINGS})
 GROUP BY mid"""
+
+STORE_TRANSFER_JOB = """
+SELECT source, mid, uid, score, ts, tag, texts, recs FROM (
+    SELECT 'movies' AS source, mid,
+           [title, descri, timelong, issue, shoot, lang, genres, actors, directors] AS texts
+    FROM movies
+    UNION ALL BY NAME SELECT 'ratings' AS source, * FROM ratings
+    UNION ALL BY NAME SELECT 'tags' AS source, * FROM tags
+    UNION ALL BY NAME SELECT 'movie_neighbours' AS source, * FROM movie_neighbours)"""

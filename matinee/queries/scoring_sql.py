@@ -1,5 +1,8 @@
 """The results of :mod:`matinee.queries.scoring` in DuckDB SQL, by brute force over all pairs."""
 
+from matinee.queries.formats_sql import EVENTS
+from matinee.queries.realtime_sql import REALTIME_RECS_BACKFILL
+
 
 def _usable(table: str) -> str:
     return f"""(
@@ -56,3 +59,28 @@ UNSEEN_USER_RECS = _top_predictions(f"(FROM {_PREDICTIONS} ANTI JOIN ratings USI
 MOVIE_RECS = ranked_neighbours(_COSINES)
 
 MOVIE_TOP_NEIGHBOURS = top_neighbours(_COSINES)
+
+RECOMMENDER_COMPARISON_JOB = f"""
+WITH targets AS MATERIALIZED (
+    SELECT DISTINCT uid, mid FROM {EVENTS} ANTI JOIN ratings USING (uid, mid) WHERE score > 3),
+judged AS (SELECT uid, count(*) AS n_targets FROM targets GROUP BY uid),
+popular AS (
+    SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY n DESC, mid) AS pos, mid
+    FROM (FROM judged, (SELECT mid, count(*) AS n FROM ratings GROUP BY mid))
+    ANTI JOIN ratings USING (uid, mid) QUALIFY pos <= 20),
+listed AS (
+    SELECT 'model' AS recommender, uid, pos, mid FROM ({UNSEEN_USER_RECS})
+    UNION ALL SELECT 'popular', uid, pos, mid FROM popular
+    UNION ALL SELECT 'realtime', uid, pos, mid FROM ({REALTIME_RECS_BACKFILL}) WHERE pos > 0)
+SELECT recommender, uid, count(pos)::INT AS n_listed, n_targets, count(hit)::INT AS n_hits,
+       n_hits / 20 AS precision_at_20, n_hits / n_targets AS recall_at_20,
+       coalesce(sum(hit / log2(pos + 1)), 0)
+       / list_sum([1 / log2(place + 2) FOR place IN range(least(20, n_targets))]) AS ndcg_at_20
+FROM (SELECT *, unnest(['model', 'popular', 'realtime']) AS recommender FROM judged)
+LEFT JOIN listed USING (recommender, uid)
+LEFT JOIN (SELECT *, 1 AS hit FROM targets) USING (uid, mid)
+GROUP BY recommender, uid, n_targets"""
+
+RECOMMENDER_COMPARISON_REPORT = f"""
+SELECT recommender, count(*) AS n_users, avg(COLUMNS('_at_20'))
+FROM ({RECOMMENDER_COMPARISON_JOB}) GROUP BY recommender"""

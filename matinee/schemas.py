@@ -19,6 +19,9 @@ MOVIE = "mid BIGINT, " + ", ".join(f"{name} STRING" for name in MOVIE_TEXT_FIELD
 RATING = "uid BIGINT, mid BIGINT, score DOUBLE, ts BIGINT"
 TAG = "uid BIGINT, mid BIGINT, tag STRING, ts BIGINT"
 LINE = "line_no BIGINT, raw_line STRING"
+# Orders the records of a topic across its partitions.
+ARRIVAL = "arrived_at TIMESTAMP_NTZ, topic_partition INT, topic_offset BIGINT"
+LIST_QUALITY = "precision_at_20 DOUBLE, recall_at_20 DOUBLE, ndcg_at_20 DOUBLE"
 
 # A ranked list of movies, best first: the one nested type that all recommenders share.
 RECS = "ARRAY<STRUCT<mid: BIGINT, score: DOUBLE>>"
@@ -57,7 +60,12 @@ TABLES = {
     "genre_weights": "bucket INT, df BIGINT, idf DOUBLE",
     "content_features": "mid BIGINT, tf ARRAY<INT>, features ARRAY<DOUBLE>",
     "content_neighbours": f"mid BIGINT, recs {RECS}",
+    "comparison_by_user": (
+        f"recommender STRING, uid BIGINT, n_listed INT, n_targets BIGINT, n_hits INT, {LIST_QUALITY}"
+    ),
+    "comparison_report": f"recommender STRING, n_users BIGINT, {LIST_QUALITY}",
     # Inputs of the live jobs.
     "rating_messages": "seq BIGINT, arrived_at TIMESTAMP_NTZ, payload STRING",
+    "topic_records": f"{ARRIVAL}, payload STRING",
     "recent_lists": "list_key STRING, entries ARRAY<STRING>",
 }

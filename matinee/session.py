@@ -1,5 +1,6 @@
 """Spark sessions, and the size limits that operators read from them."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,7 +8,7 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -36,9 +37,9 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.matinee.broadcastBytes", 64 << 20)
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.matinee.hotKeyRows", 2_000)
-# The most keys that a lookup pushes down to the files as a filter.
-PUSHED_KEYS = Limit("spark.matinee.pushedKeys", 200)
-# A micro-batch is written by at most one task for this many of its rows.
+# The most distinct keys that a lookup pushes down to the files as a filter.
+PUSHED_KEYS = Limit("spark.matinee.pushedKeys", 20_000)
+# A micro-batch with more rows than this is scored by several tasks.
 BATCH_ROWS_PER_TASK = Limit("spark.matinee.batchRowsPerTask", 1_000)
 # The rated pairs that one least-squares block holds.
 BLOCK_RATINGS = Limit("spark.matinee.blockRatings", 250_000)
@@ -81,6 +82,26 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which other queries do not see."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan in another session of the application."""
+    view = f"matinee_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks idle no cores."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,7 +1,7 @@
 """Headerless, unquoted, delimited text: delivered files, topic messages and list entries."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from matinee.functions.text import parse_decimal, parse_integer, trim_blanks
 from matinee.schemas import MOVIE_TEXT_FIELDS
 
 RECENT_RATINGS = 20
+USER_KEY_PREFIX = "uid:"
 
 
 @dataclass(frozen=True)
@@ -65,21 +66,21 @@ def accepted(parsed: DataFrame, text: str = "raw_line") -> DataFrame:
     return parsed.where("reason IS NULL").drop(text, "reason")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Parse ``uid|mid|score|ts`` payloads, keeping the malformed ones with their reason."""
-    return parse(messages.select("seq", "payload"), MESSAGE_FORMAT, "payload")
+    return parse(messages.select(*order, "payload"), MESSAGE_FORMAT, "payload")
 
 
-def rating_events(messages: DataFrame) -> DataFrame:
-    """The well-formed messages of a table or stream, as ``(seq, uid, mid, score, ts)``."""
-    return accepted(parse_messages(messages), "payload")
+def rating_events(messages: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """The well-formed messages of a table or stream, as ``(*order, uid, mid, score, ts)``."""
+    return accepted(parse_messages(messages, order), "payload")
 
 
 def user_lists(recent_lists: DataFrame) -> DataFrame:
     """The ``(uid, entries)`` of a list store snapshot whose key is exactly ``uid:<id>``."""
     return (
-        recent_lists.withColumn("uid", F.expr("try_cast(substring(list_key, 5) AS BIGINT)"))
-        .where("list_key = concat('uid:', string(uid))")
+        recent_lists.withColumn("uid", F.substring_index("list_key", ":", -1).try_cast("bigint"))
+        .where(f"list_key = concat('{USER_KEY_PREFIX}', string(uid))")
         .select("uid", "entries")
     )
 

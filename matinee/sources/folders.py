@@ -22,6 +22,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def full_name(spark: SparkSession, location: str) -> str:
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new name. That folder alone is removed when the application ends."""
     location = f"{parent.rstrip('/')}/matinee-{uuid.uuid4().hex}"

@@ -47,7 +47,7 @@ def work_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
 
 
-def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Compute rows now into a new table in ``folder``, by default a scratch folder of its own.
 
     Unlike a checkpoint, the table is compressed, has a known size and is read by column.
@@ -55,7 +55,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     location = f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}"
     with overridden(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(location, compression="zstd")
+        rows.write.options(**options).parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -7,10 +7,17 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.schemas import TABLES
-from matinee.sources.folders import is_file
+from matinee.sources.folders import full_name, is_file
 from matinee.sources.scratch import scratch_folder
 
-_BOUNDED_BATCHES = {"maxBytesPerTrigger": str(16 << 30)}
+# Left alone, the text formats turn a record that they cannot read into nulls, and a long text is one.
+_STRICT_READING = {
+    "json": {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)},
+    "csv": {"mode": "FAILFAST"},
+}
+
+_BATCH_LIMITS = {"maxbytespertrigger", "maxfilespertrigger"}
+_BATCH_BYTES = 16 << 30
 
 
 @dataclass(frozen=True)
@@ -28,31 +35,50 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        return self.spark.read.load(self.location, self.format, self.schema, **self.options)
+        """The rows under the declared schema. An unreadable record is an error."""
+        reader = self.spark.read.options(**self._read_options)
+        return reader.load(self.location, self.format, self.schema)
 
     def stream(self, **options: str) -> DataFrame:
         """Read the table as a stream, which delivers every file that is added to it.
 
-        Without options of its own, a backlog comes in batches of bounded size.
+        A backlog comes in batches of bounded size, which the options may set.
         """
-        location, options = self.location, {**self.options, **(options or _BOUNDED_BATCHES)}
+        location, options = self.location, {**self._read_options, **options}
+        if _BATCH_LIMITS.isdisjoint(map(str.lower, options)):
+            options["maxBytesPerTrigger"] = str(_BATCH_BYTES)
         if location and is_file(self.spark, location):
             # The file source takes a folder or a pattern, so a lone file is named by a pattern.
             location = f"{location[:-1]}[{location[-1]}]"
-        return self.spark.readStream.load(location, self.format, self.schema, **options)
+        return self.spark.readStream.options(**options).load(location, self.format, self.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, so that a rerun leaves no old or doubled rows."""
-        rows.write.save(self.location, self.format, "overwrite", **self.options)
+        rows.write.options(**self.options).save(self.location, self.format, "overwrite")
+
+    def is_kept_with(self, other: "Table") -> bool:
+        """Whether both are the same files, however their locations are spelt."""
+        if not (self.location and other.location):
+            return False
+        return full_name(self.spark, self.location) == full_name(self.spark, other.location)
+
+    @property
+    def _read_options(self) -> dict[str, str]:
+        return {**_STRICT_READING.get(self.format.lower(), {}), **self.options}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables, each named as in :mod:`matinee.schemas` and kept as ``name.format``."""
+    """A folder of tables, each named as in :mod:`matinee.schemas` and kept as ``name.format``.
+
+    The ``options`` reach every read and write. In their values ``{table}`` stands for the table's
+    name, which lets a connector address a collection or an index.
+    """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -62,9 +88,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, format: str | None = None) -> Table:
-        format = format or self.format
-        return Table(self.spark, self.path(f"{name}.{format}"), TABLES[name], format)
+    def table(self, name: str) -> Table:
+        location = self.path(f"{name}.{self.format}")
+        options = {key: value.replace("{table}", name) for key, value in self.options.items()}
+        return Table(self.spark, location, TABLES[name], self.format, options)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

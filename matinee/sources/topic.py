@@ -1,24 +1,59 @@
-"""The rating topic on Kafka. For a topic kept as files, use ``Table.stream``."""
+"""A partitioned rating topic, on Kafka or kept as files in any format."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.schemas import TABLES
+from matinee.sources.tables import Table
+
 _MAX_PARTITIONS = 1 << 16
 
+_KAFKA_DEFAULTS = {"startingOffsets": "latest", "maxOffsetsPerTrigger": "1000000"}
+
+
+@dataclass(frozen=True)
+class Topic:
+    """Where the records are, and the options of their reader, such as the limit of a batch."""
+
+    spark: SparkSession
+    location: str | None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def on_kafka(
+        cls, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
+    ) -> Self:
+        """By default from the latest offset, in bounded batches. Needs Spark's Kafka connector."""
+        address = {"kafka.bootstrap.servers": servers, "subscribe": name}
+        return cls(spark, None, "kafka", {**address, **_KAFKA_DEFAULTS, **(options or {})})
 
-def kafka_messages(
-    spark: SparkSession, servers: str, topic: str = "recommender", **options: str
-) -> DataFrame:
-    """Subscribe to a topic from its latest offset. Needs Spark's Kafka connector."""
-    defaults = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
-    return as_messages(spark.readStream.load(format="kafka", **{**defaults, **options}))
+    def records(self) -> DataFrame:
+        """The stream of ``(arrived_at, topic_partition, topic_offset, payload)``."""
+        if self.format == "kafka":
+            return from_kafka(self.spark.readStream.options(**self.options).load(format="kafka"))
+        schema = TABLES["topic_records"]
+        return Table(self.spark, self.location, schema, self.format, self.options).stream()
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka's columns as those of :meth:`Topic.records`, with the time in UTC."""
+    return records.selectExpr(
+        "timestampadd(MICROSECOND, unix_micros(`timestamp`), TIMESTAMP_NTZ '1970-01-01')"
+        " AS arrived_at",
+        "`partition` AS topic_partition",
+        "`offset` AS topic_offset",
+        "string(value) AS payload",
+    )
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as ``(seq, payload)``.
+    """Records as ``(seq, payload)``.
 
     ``seq`` is unique and rises within a partition. It orders one user's messages as long as
     producers key them by user.
     """
-    return records.selectExpr(
-        f"`offset` * {_MAX_PARTITIONS} + `partition` AS seq", "string(value) AS payload"
-    )
+    return records.selectExpr(f"topic_offset * {_MAX_PARTITIONS} + topic_partition AS seq", "payload")

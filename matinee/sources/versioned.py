@@ -1,12 +1,14 @@
 """A Parquet sink that takes numbered batches of upserts, each exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.sources.folders import exists
+from matinee.sources.layout import lookup_options
 
 _LAST_VERSION = 2**32
 
@@ -17,9 +19,9 @@ class VersionedTable:
 
     A folder counts once Spark has marked it complete, so readers never see half a batch, and
     committing a version again changes nothing. A batch writes only its own rows. To keep reads
-    short, every ``fold``-th batch also takes in the folders since the last such batch, every
-    ``fold``-th of these does likewise, and so on. Nothing is deleted here: a retention rule may
-    expire any folder that is not among :meth:`live_versions`. There is one writer at a time.
+    short, :meth:`compact` folds every ``fold`` batches into one folder, every ``fold`` of these
+    likewise, and so on. Nothing is deleted here: a retention rule may expire any folder that is
+    not among :meth:`live_folders`. One writer and one compaction may run side by side.
 
     Of the rows with the same ``key``, the one highest in ``precedence`` holds, and then the one
     committed last. A table without a key is a log that keeps all rows.
@@ -34,17 +36,17 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self.live_versions()
+        live = self._live()
         versions = self._scan(live)
         return self.current(versions) if len(live) > 1 else versions.drop("version")
 
     def read_versions(self) -> DataFrame:
         """Current and replaced rows with their ``version``, to be filtered by key cheaply."""
-        return self._scan(self.live_versions())
+        return self._scan(self._live())
 
     def starting_rows(self) -> DataFrame:
         """The rows of version 0, whatever has replaced them since."""
-        return self._scan([0]).drop("version")
+        return self._scan({0: 1}).drop("version")
 
     def current(self, versions: DataFrame) -> DataFrame:
         """Reduce rows of :meth:`read_versions` to the one that holds for each key."""
@@ -55,35 +57,45 @@ class VersionedTable:
         return versions.withColumn("_age", age).where("_age = 1").drop("_age", "version")
 
     def commit(self, rows: DataFrame, version: int) -> None:
-        """Apply rows, at most one per key, as a version, unless the table has reached it."""
-        live = self.live_versions()
-        if live and version <= live[-1]:
-            return
-        if version > max(live, default=0) + 1:
+        """Apply rows, at most one per key, as a version, unless the table already has it."""
+        if self.is_due(version):
+            self._write(rows, version, 1)
+
+    def is_due(self, version: int) -> bool:
+        """Whether the table still lacks a version. One beyond the next is an error."""
+        if version == 0:
+            return not self._is_complete(0, 1)
+        following = max(self.latest_version(), 0) + 1
+        if version > following:
             raise ValueError(f"Version {version} of {self.location} would leave a gap.")
-        span = max(span for span in self._spans() if version % span == 0)
-        if folded := [older for older in live if older > version - span]:
-            stamped = rows.withColumn("version", F.lit(version))
-            rows = self.current(self._scan(folded).unionByName(stamped))
-        if self.key:
-            rows = rows.sortWithinPartitions(*self.key)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(version), "overwrite")
+        return version == following
+
+    def compact(self) -> None:
+        """Fold every complete run of batches that is not folded yet. No result changes by it."""
+        latest = self.latest_version()
+        for span in self._spans()[:-1]:
+            wider = span * self.fold
+            for end in range(max(latest, 0) // wider * wider + span, latest + 1, span):
+                if not self._is_complete(end, span):
+                    parts = {v: s for v, s in self._live().items() if end - span < v <= end}
+                    self._write(self.current(self._scan(parts)), end, span)
 
     def latest_version(self) -> int:
         """The last version committed, or -1 if there is none."""
-        return max(self.live_versions(), default=-1)
+        return max(self._live(), default=-1)
 
-    def live_versions(self) -> list[int]:
+    def live_folders(self) -> list[str]:
         """The folders that together hold the current rows, oldest first."""
-        live = [0] if self._is_complete(0) else []
+        return [self._folder(version, span) for version, span in self._live().items()]
+
+    def _live(self) -> dict[int, int]:
+        """The last version in each live folder, and the number of batches that it spans."""
+        live = {0: 1} if self._is_complete(0, 1) else {}
         latest = 0
         for span in self._spans():
-            for _ in range(self.fold - 1):
-                if not self._is_complete(latest + span):
-                    break
+            while self._is_complete(latest + span, span):
                 latest += span
-                live.append(latest)
+                live[latest] = span
         return live
 
     def _spans(self) -> list[int]:
@@ -93,15 +105,31 @@ class VersionedTable:
             spans.insert(0, spans[0] * self.fold)
         return spans
 
-    def _folder(self, version: int) -> str:
-        return f"{self.location}/version={version}"
+    def _base(self, span: int) -> str:
+        return self.location if span == 1 else f"{self.location}/folded-{span}"
+
+    def _folder(self, version: int, span: int) -> str:
+        return f"{self._base(span)}/version={version}"
 
-    def _is_complete(self, version: int) -> bool:
-        return exists(self.spark, f"{self._folder(version)}/_SUCCESS")
+    def _is_complete(self, version: int, span: int) -> bool:
+        return exists(self.spark, f"{self._folder(version, span)}/_SUCCESS")
+
+    def _write(self, rows: DataFrame, version: int, span: int) -> None:
+        if self.key:
+            rows = rows.sortWithinPartitions(*self.key)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if self.key:
+            writer = writer.options(**lookup_options(self.key[0]))
+        writer.parquet(self._folder(version, span), "overwrite")
 
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
+    def _scan(self, spans: Mapping[int, int]) -> DataFrame:
         schema = f"{self.schema}, version BIGINT"
-        if not versions:
+        if not spans:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*map(self._folder, versions))
+        scans = (
+            self.spark.read.schema(schema)
+            .option("basePath", self._base(span))
+            .parquet(*(self._folder(version, span) for version in spans if spans[version] == span))
+            for span in sorted(set(spans.values()))
+        )
+        return reduce(DataFrame.union, scans)

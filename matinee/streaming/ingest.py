@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matinee.operators.joins import spread
+from matinee.operators.joins import ROW_BYTES, spread
 from matinee.operators.neighbours import Neighbours
 from matinee.schemas import RATING
 from matinee.sources.delimited import parse_messages, rating_events
 from matinee.sources.tables import Table, Warehouse
 from matinee.sources.versioned import VersionedTable
-from matinee.streaming.batches import BATCH_INTERVAL, maintain, resumable_writer
+from matinee.streaming.batches import BATCH_INTERVAL, Batch, maintain, resumable_writer
 
 
 def _message_log(target: Warehouse) -> Table:
@@ -57,9 +57,11 @@ def start_event_neighbours(
     interval: str | None = BATCH_INTERVAL,
 ) -> StreamingQuery:
     """Log each rating once per neighbour of the rated movie."""
-    return maintain(
-        event_neighbours_table(target),
-        rating_events(messages).select("seq", "uid", "mid"),
-        lambda batch: neighbours.of(spread(batch.rows, ["seq"])).drop("rank"),
-        interval,
-    )
+
+    def enriched(batch: Batch) -> DataFrame:
+        bounded = neighbours.for_requests_within(batch.size * ROW_BYTES)
+        # An outer join is not turned round, so a hot movie's messages stay spread over the tasks.
+        return bounded.of(spread(batch.rows, ["seq"]), how="left").drop("rank")
+
+    events = rating_events(messages).select("seq", "uid", "mid")
+    return maintain(event_neighbours_table(target), events, enriched, interval)

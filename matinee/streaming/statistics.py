@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.catalogue import GENRES
+from matinee.operators.lookup import KeySet
 from matinee.operators.statistics import (
     MOVIE_TOTALS,
+    TOP_MOVIES,
     genre_top_movies,
     mean_scores,
     merge_totals,
@@ -70,22 +72,32 @@ def start_genre_lists(
 ) -> StreamingQuery:
     """Replace a genre's list of best movies whenever a batch changes it.
 
-    A falling mean can let in any movie, so each batch ranks the totals of the whole catalogue.
+    A batch sets its movies against the listed ones. Only where a listed mean falls to the end of
+    its list can any other movie get in, and only such a genre is ranked anew from all totals.
     ``ratings`` is read on the first start only.
     """
     lists = genre_lists_table(target)
     totals = VersionedTable(target.spark, f"{lists.location}/totals", MOVIE_TOTALS, ["mid"])
     totals.commit(score_totals(ratings, "mid"), 0)
 
-    def ranked() -> DataFrame:
-        return genre_top_movies(movies, mean_scores(totals.read()), genres)
+    def ranked(some: Sequence[str]) -> DataFrame:
+        return genre_top_movies(movies, mean_scores(totals.read()), some)
 
     def changed_lists(batch: Batch) -> DataFrame:
         totals.commit(_plus_starting_totals(batch, totals), batch.version)
-        return ranked().join(lists.read(), ["genre", "recs"], "left_anti")
-
-    lists.commit(ranked(), 0)
-    return maintain(lists, score_totals(rating_events(messages), "mid"), changed_lists, interval)
+        listed = lists.read().selectExpr("genre", "array_min(recs.score) AS last", "inline(recs)")
+        ids = batch.rows.select("mid").union(listed.select("mid"))
+        contenders = KeySet(ids, batch.size + TOP_MOVIES * len(genres))
+        means = mean_scores(totals.current(contenders.rows_of(totals.read_versions())))
+        fallen = listed.join(means, "mid").where("avg_score < score AND avg_score <= last")
+        fresh = genre_top_movies(contenders.rows_of(movies), means, genres)
+        if opened := [genre for (genre,) in fallen.select("genre").distinct().collect()]:
+            fresh = fresh.where(~fresh.genre.isin(opened)).union(ranked(opened))
+        return fresh.join(lists.read(), ["genre", "recs"], "left_anti")
+
+    lists.commit(ranked(genres), 0)
+    streamed = score_totals(rating_events(messages), "mid")
+    return maintain(lists, streamed, changed_lists, interval, [totals])
 
 
 def _plus_starting_totals(batch: Batch, table: VersionedTable) -> DataFrame:

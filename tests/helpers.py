@@ -70,11 +70,21 @@ def run_sql(sql: str, folder: Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _lists_as_text(rows: pa.Table) -> pa.Table:
+    """Arrow cannot sort by a list, so lists are compared as they are spelt."""
+    for index, field in enumerate(rows.schema):
+        if pa.types.is_list(field.type):
+            spelt = pa.array(map(repr, rows[index].to_pylist()), pa.string())
+            rows = rows.set_column(index, field.name, spelt)
+    return rows
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order, with floats equal within 1e-9."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
+    actual, expected = _lists_as_text(actual), _lists_as_text(expected)
     floats_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in floats_last]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

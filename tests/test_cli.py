@@ -1,6 +1,7 @@
 """The jobs from the command line, each reading what the ones before it stored."""
 
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from matinee.cli import main
 from matinee.plans.merge import merged_totals
 from matinee.sources.tables import Warehouse
 from matinee.streaming.recommender import history_recs_table, recs_table
-from matinee.streaming.statistics import genre_lists_table
+from matinee.streaming.statistics import genre_lists_table, monthly_counts_table
 from tests.helpers import rows_of
 
 
@@ -87,3 +88,36 @@ def test_a_strict_run_ends_with_a_message(loaded, warehouse):
     with pytest.raises(SystemExit, match="lines are malformed"):
         run("merge", loaded, warehouse, f"--number 1 --strict --ratings {loaded.root}/ratings.csv")
     assert rows_of(warehouse.read("load_report").select("source")) == [("rating_lines",)]
+
+
+@pytest.mark.parametrize("format, codec, mark", [("json", "gzip", "gz"), ("orc", "zlib", "zlib")])
+def test_jobs_run_on_a_store_of_another_format(spark, odd_folder, warehouse, format, codec, mark):
+    source, store = Warehouse(spark, str(odd_folder)), Warehouse(spark, warehouse.root, format)
+    output = f"--output-format {format} --output-option compression={codec}"
+    for _ in range(2):
+        run("transfer", source, store, output)
+    for name in ("movies", "ratings", "tags", "movie_neighbours"):
+        original, copy = (sorted(map(repr, side.read(name).collect())) for side in (source, store))
+        assert copy == original
+
+    run("statistics", store, store, f"--input-format {format} {output}")
+    run("statistics", source, warehouse)
+    assert rows_of(store.read("genre_top_movies")) == rows_of(warehouse.read("genre_top_movies"))
+    assert all(f".{mark}" in part.name for part in Path(store.root).glob(f"*.{format}/part-*"))
+    with pytest.raises(ValueError, match="onto itself"):
+        run("transfer", store, Warehouse(spark, f"file:{store.root}/"))
+
+
+def test_topic_options_reach_the_reader(loaded, warehouse):
+    warehouse.replace("rating_messages", loaded.read("rating_messages").repartition(3))
+    run("follow", warehouse, warehouse, "monthly-counts --catch-up --topic-option maxFilesPerTrigger=1")
+    assert monthly_counts_table(warehouse).latest_version() == 3
+
+
+def test_the_comparison_and_a_skipped_backfill_are_reported(spark, odd_folder, warehouse, capsys):
+    source = Warehouse(spark, str(odd_folder))
+    for job in ("compare", "backfill", "backfill"):
+        run(job, source, warehouse)
+    printed = capsys.readouterr()
+    assert all(word in printed.out for word in ("ndcg_at_20", "model", "popular", "realtime"))
+    assert printed.err.count("Nothing was backfilled") == 1

@@ -11,6 +11,7 @@ from matinee.operators.neighbours import pruned_lists
 from matinee.operators.statistics import with_mean
 from matinee.plans import merge
 from matinee.plans.load import Delivery, MalformedDelivery, run_load, search_corpus
+from matinee.queries import loading
 from matinee.schemas import LINE, TABLES
 from matinee.session import overridden
 from matinee.sources.tables import Warehouse
@@ -91,6 +92,40 @@ def test_each_delivery_is_merged_once(spark, odd_folder, warehouse):
     assert rows_of(movies) == [(2, None, "kept"), (30, "b", "updated")]
 
 
+def test_a_delivery_applies_whole_after_one_without_ratings(spark, odd_folder, warehouse):
+    source = Warehouse(spark, str(odd_folder))
+    merge.run_merge(source, delivery(spark, movie_lines=[movie_line(30, "a")]), 1, warehouse)
+    both = delivery(spark, movie_lines=[movie_line(30, "b")], rating_lines=["1,3,4,1"])
+    merge.run_merge(source, both, 2, warehouse)
+    totals = merge.merged_totals(warehouse).where("mid = 3").select("n_ratings", "status")
+    assert rows_of(totals) == [(3, "updated")]
+    assert merge.merged_movies(warehouse).where("mid = 30").first().title == "b"
+
+
+def test_a_document_of_over_twenty_million_characters_comes_back_whole(spark, warehouse):
+    tags = spark.range(2100).selectExpr("id uid", "7L mid", "rpad(id, 10000, 'x') tag", "id ts")
+    tables = {
+        "tags": tags,
+        "tag_lines": tags.selectExpr("ts AS line_no", "concat_ws(',', uid, mid, tag, ts) raw_line"),
+        "movies": table(spark, TABLES["movies"], [(7, *"abcdefghi")]),
+        "movie_lines": table(spark, LINE, [(1, movie_line(7, "a"))]),
+        "rating_lines": table(spark, LINE, []),
+    }
+    for name, rows in tables.items():
+        warehouse.replace(name, rows)
+    for query in (loading.search_documents_export, loading.load_job):
+        found = query(spark, warehouse.root).selectExpr("mid", "length(tags)")
+        assert rows_of(found) == [(7, 2100 * 10_001 - 1)]
+
+
+def test_a_corrupt_document_is_an_error(warehouse):
+    corpus = search_corpus(warehouse)
+    Path(corpus.location).mkdir(parents=True)
+    Path(corpus.location, "part-0.json").write_text('{"mid": 1}\n{"mid": 2, "title": "cut of\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        corpus.read().collect()
+
+
 def test_replacing_nested_lists_leaves_no_old_rows(spark, warehouse):
     stored = warehouse.table("movie_neighbours")
     lists = [(1, [(2, 0.7), (3, 0.8), (1, 0.9)]), (2, [(1, 0.7)]), (3, None)]

@@ -39,27 +39,32 @@ def test_a_salted_join_spreads_a_key_with_most_of_the_rows(spark):
     assert max(sizes) < 200_000 / 6
 
 
-def test_lookups_of_one_much_asked_movie_are_split(spark, tiny_limits):
-    lists = spark.range(100).selectExpr("id AS mid", "array(struct(id mid, 1D score)) AS recs")
+@pytest.mark.parametrize("length", [1, 2000])
+@pytest.mark.parametrize("above", [None, 0.7])
+def test_lookups_of_one_much_asked_movie_are_split(spark, tiny_limits, length, above):
+    lists = spark.range(100).selectExpr(
+        "id AS mid", f"transform(sequence(1L, {length}), n -> struct(n mid, 1D score)) AS recs"
+    )
     asked = spark.range(60_000).selectExpr(
-        "if(id % 4 = 0, id % 100, 7) AS mid", "array(struct(id AS other_mid)) AS others"
+        "id", "if(id % 4 = 0, id % 100, 7) AS mid", "array(struct(id % 2 AS other_mid)) AS others"
+    )
+    unaided = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with overridden(spark, unaided):
+        found = Neighbours.from_ranked(lists).against(asked, "others", above)
+        sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == (30_000 if above else 60_000)
+    assert max(sizes) < 8_000
+
+
+def test_a_lookup_meets_one_entry_however_long_the_list(spark, monkeypatch):
+    lists = spark.range(1).selectExpr(
+        "id AS mid", "transform(sequence(1L, 25600), n -> struct(n mid, 1D score)) AS recs"
     )
-    at_test_size = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with overridden(spark, at_test_size):
-        neighbours = Neighbours.from_ranked(lists)
-        found = neighbours.against(asked, "others", above=0.7)
-        assert len(found.collect()) == 26
-        assert "SortMergeJoin(skew=true)" in plan_of(found)
-
-    salted = neighbours.against(asked, "others", counted_on=asked)
-    sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 60_000
-    assert max(sizes) < 30_000
+    joined, join = [], Neighbours._join
+    monkeypatch.setattr(Neighbours, "_join", lambda *args: joined.append(join(*args)) or joined[0])
+    asked = spark.range(1).selectExpr("id AS mid", "array(struct(9000L AS other_mid)) AS others")
+    assert rows_of(Neighbours.from_ranked(lists).against(asked, "others")) == [(0, 9000, 1.0)]
+    assert joined[0].count() == 1
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark):

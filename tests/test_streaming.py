@@ -1,6 +1,8 @@
 """Batch cuts, reading order, crashes and restarts change no streaming job's final table."""
 
+import re
 import shutil
+from datetime import datetime
 from functools import partialmethod
 from pathlib import Path
 
@@ -10,15 +12,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matinee.operators.neighbours import Neighbours
-from matinee.plans.realtime import run_backfill, serve, stored_neighbours, swap_neighbours
+from matinee.plans.realtime import (
+    run_backfill,
+    serve,
+    stored_neighbours,
+    swap_neighbours,
+    work_off_backlog,
+)
 from matinee.queries import streams, streams_sql
 from matinee.schemas import TABLES
+from matinee.session import BROADCAST_BYTES, overridden
 from matinee.sources.tables import Table, Warehouse
-from matinee.sources.topic import as_messages
+from matinee.sources.topic import Topic as PartitionedTopic
+from matinee.sources.topic import as_messages, from_kafka
 from matinee.sources.versioned import VersionedTable
 from matinee.streaming import history, ingest, statistics
 from matinee.streaming.recommender import recs_table
-from tests.helpers import arrow_table, assert_same_rows, rows_of, run_sql, table
+from tests.helpers import arrow_table, assert_same_rows, plan_of, rows_of, run_sql, table
 
 
 class Topic:
@@ -82,7 +92,7 @@ def test_shuffled_batches_and_crashes_change_nothing(
     messages = pq.read_table(sample / "rating_messages.parquet")
     first, second, third = np.split(np.random.default_rng(5).permutation(len(messages)), [280, 470])
 
-    # Fold at every second batch, so that the crash below hits a batch that folds.
+    # Fold at every second batch, so that the last run reads a table while it is compacted.
     monkeypatch.setattr(VersionedTable, "__init__", partialmethod(VersionedTable.__init__, fold=2))
 
     topic.add(messages.take(first))
@@ -133,7 +143,7 @@ def two_users(warehouse) -> Topic:
 
 def test_a_running_recommender_replaces_only_the_senders_list(warehouse, two_users):
     neighbours, lists = stored_neighbours(warehouse), recs_table(warehouse)
-    run_backfill(warehouse, warehouse, neighbours)
+    assert [run_backfill(warehouse, warehouse, neighbours) for _ in range(2)] == [True, False]
     assert rows_of(lists.read()) == [(7, None, [(10, 4.5)]), (8, None, [(10, 1.8)])]
 
     query = serve(warehouse, warehouse, neighbours)
@@ -196,11 +206,87 @@ def test_the_whole_system_serves_from_the_model_that_it_stored(spark, data_dir,
     assert not lasting_target.read("genre_top_movies").isEmpty()
 
 
-def test_kafka_records_get_a_unique_rising_seq(spark):
-    records = [(0, 1, b"a"), (1, 0, None), (1, 1, b"c")]
-    messages = as_messages(table(spark, "`offset` BIGINT, `partition` INT, value BINARY", records))
+def test_kafka_records_get_a_unique_rising_seq_and_a_time_in_utc(spark):
+    rows = [(0, 1, b"a"), (1, 0, None), (1, 1, b"c")]
+    sent = table(spark, "`offset` BIGINT, `partition` INT, value BINARY", rows)
+    records = from_kafka(sent.selectExpr("*", "timestamp_seconds(1700000000) AS timestamp"))
+    messages = as_messages(records)
     assert [payload for _, payload in rows_of(messages)] == ["a", None, "c"]
     assert messages.select("seq").distinct().count() == 3
+    assert records.first().arrived_at == datetime(2023, 11, 14, 22, 13, 20)
+
+
+def test_the_latest_arrival_holds_across_lagging_partitions(spark, warehouse, two_users):
+    early, late = datetime(2025, 1, 1), datetime(2025, 1, 2)
+    location, neighbours = warehouse.table("topic_records").location, stored_neighbours(warehouse)
+    topic = PartitionedTopic(spark, location, "json", {"maxFilesPerTrigger": "1"})
+    runs = [
+        [[(late, 0, 1, "7|1|5|0"), (late, 0, 9, "8|1|5|0")], [(late, 1, 2, "8|99|5|0")]],
+        [[(early, 2, 500, "7|99|5|0"), (late, 2, 501, "not a rating")]],
+    ]
+    for files in runs:
+        for rows in files:
+            table(spark, TABLES["topic_records"], rows).coalesce(1).write.json(location, "append")
+        lists = work_off_backlog(warehouse, warehouse, topic, neighbours)
+    assert rows_of(lists) == [(7, late, 0, 1, [(10, 4.5)]), (8, late, 1, 2, [])]
+    assert len({Path(file).parent for file in lists.inputFiles()}) == 3
+
+
+@pytest.mark.parametrize(
+    "name, keys",
+    [
+        ("realtime_recommender_job", {"uid", "list_key", "list_id"}),
+        ("stream_recs_with_history", {"uid", "list_id"}),
+        ("stream_join_neighbours", {"list_id"}),
+        ("stream_recent_ratings", {"uid"}),
+        ("stream_user_history", {"uid"}),
+        ("stream_genre_top_movies", {"mid"}),
+    ],
+)
+def test_every_scan_of_a_batch_is_filtered_by_its_keys(
+    spark, warehouse, lasting_target, monkeypatch, name, keys
+):
+    store(
+        warehouse,
+        movies=[(1, *["Drama"] * 9)],
+        ratings=[(1, 1, 1.0, 0)],
+        recent_lists=[("uid:1", ["1:5"])],
+    )
+    recs = "transform(sequence(1L, 500), n -> struct(n AS mid, 0.9D AS score)) AS recs"
+    warehouse.replace("movie_neighbours", spark.range(2000).selectExpr("id AS mid", recs))
+    topic, plans = Topic(warehouse), []
+
+    def spy_on(owner, method: str, argument: int) -> None:
+        def recording(*args, original=getattr(owner, method)):
+            if args[2:] != (0,):
+                plans.append(plan_of(args[argument]))
+            return original(*args)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    with overridden(spark, {BROADCAST_BYTES.setting: "30000000"}):
+        topic.send("1|1|5|0")
+        getattr(streams, name)(spark, warehouse.root)
+        spy_on(VersionedTable, "commit", 1)
+        spy_on(type(spark.range(0)), "checkpoint", 0)
+        topic.send(*(f"{n}|{n}|5|0" for n in range(1000)))
+        getattr(streams, name)(spark, warehouse.root)
+
+    scans = re.findall(r"\) Scan parquet.*?ReadSchema: \S+", "\n".join(plans), re.DOTALL)
+    # The neighbours are loaded once at the start, and the genres' lists are a few rows.
+    scans = [scan for scan in scans if not re.search("struct<(genre:|mid:bigint,recs:)", scan)]
+    pushed = [re.findall(r"PushedFilters: .*?In\((\w+)", scan) for scan in scans]
+    assert all(pushed) and {filters[0] for filters in pushed} == keys
+
+
+def test_one_message_of_a_huge_user_is_written_by_several_tasks(spark, warehouse):
+    topic = Topic(warehouse)
+    topic.send("1|1|5|0")
+    ratings = spark.range(600_000).selectExpr("1L AS uid", "xxhash64(id) AS mid")
+    history.start_user_history(topic.table.stream(), ratings, warehouse, None).awaitTermination()
+    files = history.user_history_table(warehouse).read().inputFiles()
+    sizes = [pq.read_metadata(file.removeprefix("file://")).num_rows for file in files]
+    assert sum(sizes) == 600_001 and max(sizes) < 400_000
 
 
 def test_a_topic_may_be_kept_in_another_format(spark, warehouse, tmp_path):

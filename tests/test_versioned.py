@@ -54,7 +54,12 @@ def test_folding_keeps_reads_short_and_rows_whole(spark, tmp_path, commit, key):
     rows = [(version if version < 3 else 3 + version % 4, version) for version in range(15)]
     for version, row in enumerate(rows):
         commit(target, version, row)
-    assert target.live_versions() == [0, 9, 12, 13, 14]
-    assert rows_of(target.read()) == sorted(dict(rows).items() if key else rows)
-    read = {Path(file).parent.name for file in target.read().inputFiles()}
-    assert read == {f"version={version}" for version in target.live_versions()}
+        if version == 7:
+            target.compact()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/version=9")) == [rows[9]]
+    for live in ([0, 3, 6, *range(7, 15)], [0, 9, 12, 13, 14]):
+        folders = [f"version={version}" for version in live]
+        assert [Path(folder).name for folder in target.live_folders()] == folders
+        assert rows_of(target.read()) == sorted(dict(rows).items() if key else rows)
+        assert {Path(file).parent.name for file in target.read().inputFiles()} == set(folders)
+        target.compact()
