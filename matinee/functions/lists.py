@@ -50,8 +50,3 @@ def best_first(recs: Column | str) -> Column:
     """Order usable entries by score descending, then movie ascending."""
     keyed = F.transform(recs, lambda e: F.struct((-e.score).alias("key"), e.alias("entry")))
     return F.sort_array(keyed).entry
-
-
-def scores_by_movie(recs: Column | str) -> Column:
-    """A list as a map from movie to score; a movie's last usable entry holds."""
-    return F.map_from_entries(last_entries(recs))

@@ -15,11 +15,6 @@ def is_nonzero(vector: Column | str) -> Column:
     return (F.array_max(vector) > 0) | (F.array_min(vector) < 0)
 
 
-def dot(a: Column | str, b: Column | str) -> Column:
-    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
-
-
 def unrolled_dot(a_column: str, b_column: str, span: slice) -> Column:
     """The dot product over known positions. It compiles, so it is several times faster."""
 
@@ -35,9 +30,5 @@ def unrolled_dot(a_column: str, b_column: str, span: slice) -> Column:
 
 
 def norm(vector: Column | str) -> Column:
-    return F.sqrt(dot(vector, vector))
-
-
-def cosine(a: Column | str, b: Column | str) -> Column:
-    """The cosine of two vectors; null if either is all zero."""
-    return F.try_divide(dot(a, b), norm(a) * norm(b))
+    """The length of a vector, however large or small its numbers."""
+    return F.aggregate(vector, F.lit(0.0), lambda length, x: F.hypot(length, x))

@@ -1,275 +1,223 @@
 """Nearly all best matches, for tables too large to score every pair.
 
-Items are grouped in cells around k-means centres, and a query is scored against its most
-promising cells only (an inverted file; Jégou, Douze and Schmid, 2011). The number of cells to
-visit is not guessed: some queries are searched exactly, and the fewest cells that reach the
-wanted recall on them are used for all. Returned scores are exact.
-
-Cells are packed into shards of about one block of items, and a query travels to a shard once,
-however many of its cells it visits. Busy or crowded shards are cut into the same bounded tiles as
-an exact search.
+A *band* of random hyperplanes cuts space into cells, and a query is scored only against the items
+of its cell (Charikar, 2002). The chance that two vectors share a cell follows from their angle
+alone, and so does the number of bands that finds them with a wanted probability. Nothing is fitted
+and nothing is sampled: the recall holds for any vectors. Returned scores are exact.
+
+The number of cells grows with the table, to whatever makes the search cheapest. For a table of up
+to about a hundred thousand vectors that is a single cell. Crowded cells are cut into the same
+bounded tiles as an exact search.
 """
 
 import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.numbers import uniform_sql
+from matinee.functions.vectors import norm
+from matinee.operators.joins import ROW_BYTES, sized_join
+from matinee.operators.ranking import by_score, nest, top_k
 from matinee.operators.search import (
     LIST_LENGTH,
     NEIGHBOUR_SIMILARITY,
     item_tiles,
-    merge_lists,
     neighbour_match,
     prediction_match,
     query_tiles,
     search,
     search_tiles,
 )
-from matinee.operators.tile import Match, Pairs, Tile, places
-from matinee.operators.vectors import Vectors, to_lists, to_matrix, unit_rows, unnest
-from matinee.session import TILE_VECTORS, concurrently, cores
-from matinee.sources.scratch import checkpointed
+from matinee.operators.tile import Match, Tile
+from matinee.operators.vectors import Vectors, to_matrix, unit_rows
+from matinee.session import TILE_VECTORS, cores
+from matinee.sources.scratch import checkpoint_and_measure, checkpointed
 
-# These bound the model and what it is fitted on, whatever the size of the tables.
-_MAX_CELLS = 8_192
-_TRAINING_ITEMS_PER_CELL = 16
-_TRIAL_QUERIES = 512
-_LLOYD_ITERATIONS = 8
-
-_ROWS_PER_STEP = 1_024
-_SHARD_FILL = 0.8
-# After this many visits, the score that further cells must beat is brought up to date.
-_WAVES = (1, 4, 16, 64, 256)
+# Sending a vector to a cell costs about as much as scoring this many pairs.
+_COPY_COST = 2_000
+_MAX_BITS = 32
 
 
 @dataclass(frozen=True)
-class _Router:
-    """Ranks the cells for a vector ``x`` by ``x @ weights + offsets``."""
+class _Bands:
+    """An endless, seeded series of bands with ``bits`` hyperplanes each."""
 
-    weights: np.ndarray
-    offsets: np.ndarray | float = 0.0
-    by_direction: bool = False
+    bits: int
+    size: int
+    recall: float
+    seed: int
 
     @classmethod
-    def nearest(cls, centres: np.ndarray, metric: np.ndarray, by_direction: bool) -> Self:
-        """Rank by the distance ``(x - centre) @ metric @ (x - centre)``."""
-        weights = metric @ centres.T
-        return cls(weights, -0.5 * np.einsum("cf,fc->c", centres, weights), by_direction)
-
-    @property
-    def n_cells(self) -> int:
-        return self.weights.shape[1]
-
-    def best(self, vectors: np.ndarray, n: int) -> np.ndarray:
-        """The ``n`` best cells of each vector, best first."""
-        ranked = []
-        for step in np.array_split(vectors, len(vectors) // _ROWS_PER_STEP + 1):
-            cost = -((unit_rows(step) if self.by_direction else step) @ self.weights + self.offsets)
-            cells = np.argpartition(cost, n - 1, axis=1)[:, :n]
-            order = np.argsort(np.take_along_axis(cost, cells, axis=1), axis=1)
-            ranked.append(np.take_along_axis(cells, order, axis=1))
-        return np.concatenate(ranked).astype(np.int32)
-
-    def route(self, vectors: Vectors, n: int) -> DataFrame:
-        """``(id, features, cells)`` with the ``n`` best cells of each vector."""
-        size = vectors.size
+    def cheapest(cls, items: Vectors, cosine: float, recall: float, seed: int) -> Self:
+        choices = (cls(bits, items.size, recall, seed) for bits in range(_MAX_BITS + 1))
+        return min(choices, key=lambda bands: bands.needed(cosine) * bands.cost(items))
 
-        def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = self.best(to_matrix(batch["features"], size), n)
-                yield batch.append_column("cells", to_lists(cells))
+    def cost(self, items: Vectors) -> float:
+        """What one band costs a query, in scored pairs."""
+        return items.count / 2**self.bits + _COPY_COST
 
-        rows = vectors.table.select("id", "features")
-        return rows.mapInArrow(add_cells, "id BIGINT, features ARRAY<DOUBLE>, cells ARRAY<INT>")
+    def needed(self, cosine: float) -> int:
+        """The bands that bring two vectors with this cosine together with the wanted recall."""
+        together = (1 - math.acos(cosine) / math.pi) ** self.bits
+        return math.ceil(math.log1p(-self.recall) / math.log1p(-min(together, self.recall)))
 
+    def needed_for(self, cosine: Column) -> Column:
+        """:meth:`needed` as an expression."""
+        together = F.pow(1 - F.acos(F.least(cosine, F.lit(1.0))) / math.pi, self.bits)
+        return F.ceil(math.log1p(-self.recall) / F.log1p(-F.least(together, F.lit(self.recall))))
 
-def approximate_recommend(
-    users: Vectors, movies: Vectors, limit: int = LIST_LENGTH, recall: float = 0.95, seed: int = 42
-) -> DataFrame:
-    """``(uid, recs)``, holding about the share ``recall`` of the exact lists' entries."""
-    lists = _search_cells(users, movies, prediction_match(limit), {0.0: recall}, seed)
-    return lists.withColumnRenamed("id", "uid")
+    def cells(self, unit_vectors: np.ndarray, band: int) -> np.ndarray:
+        planes = np.random.default_rng([self.seed, band]).standard_normal((self.size, self.bits))
+        return (band << self.bits) + (unit_vectors @ planes > 0) @ (1 << np.arange(self.bits))
+
+    def route(self, vectors: DataFrame, first: int, end: Column) -> DataFrame:
+        """``(id, features, shard)``: each vector's cell in the bands from ``first`` up to ``end``."""
+
+        def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                unit_vectors = unit_rows(to_matrix(batch["features"], self.size))
+                ends = batch["end"].to_numpy()
+                for band in range(first, ends.max(initial=0)):
+                    cells = pa.array(self.cells(unit_vectors[ends > band], band))
+                    yield batch.filter(ends > band).set_column(2, "shard", cells)
+
+        rows = vectors.select("id", "features", end.alias("end"))
+        return rows.mapInArrow(add_cells, "id BIGINT, features ARRAY<DOUBLE>, shard BIGINT")
 
 
 def approximate_similar_pairs(
     movies: Vectors,
     above: float = NEIGHBOUR_SIMILARITY,
-    recall: float = 0.97,
-    close: float = 0.9,
+    recall: float = 0.999,
     seed: int = 42,
+    bits: int | None = None,
 ) -> DataFrame:
-    """``(mid, other_mid, score)`` for about the share ``recall`` of the pairs ``above`` a cosine.
+    """``(mid, other_mid, score)`` for the pairs ``above`` a cosine, in both directions.
 
-    Pairs come in both directions, and next to none above ``close`` is missed.
+    A pair right at the threshold is found with probability ``recall``, and closer ones more surely.
+    ``bits`` overrides the number of hyperplanes in a band, which changes only the cost.
     """
-    match = neighbour_match(above=above)
-    lists = _search_cells(movies, movies, match, {close: 1.0, above: recall}, seed)
-    return (
-        lists.selectExpr("id", "inline(recs)")
-        .groupBy(F.least("id", "mid").alias("low"), F.greatest("id", "mid").alias("high"))
-        .agg(F.max("score").alias("score"))
-        .selectExpr("explode(map(low, high, high, low)) AS (mid, other_mid)", "score")
+    movies, bands = movies.nonzero(), _bands(movies, above, recall, seed, bits)
+
+    def first_meetings(tile: Tile) -> Iterator[pa.RecordBatch]:
+        """Each pair once: from its lower id, and in the first band that brings it together."""
+        sides = [unit_rows(to_matrix(s["features"], tile.size)) for s in (tile.queries, tile.items)]
+        band = tile.queries["shard"][0].as_py() >> bands.bits
+        earlier = [[bands.cells(side, before) for side in sides] for before in range(band)]
+        query_ids, item_ids = tile.queries["id"].to_numpy(), tile.items["id"].to_numpy()
+        for pairs in tile.matches():
+            pairs = pairs.take(query_ids[pairs.rows] < item_ids[pairs.columns])
+            for query_cells, item_cells in earlier:
+                pairs = pairs.take(query_cells[pairs.rows] != item_cells[pairs.columns])
+            yield tile.lists(pairs)
+
+    routed = bands.route(movies.table, 0, F.lit(bands.needed(above)))
+    lists = _search_cells(routed, routed, neighbour_match(above=above), movies.size, first_meetings)
+    return lists.selectExpr("id", "inline(recs) AS (other, score)").selectExpr(
+        "explode(map(id, other, other, id)) AS (mid, other_mid)", "score"
     )
 
 
-def _search_cells(
-    queries: Vectors, items: Vectors, match: Match, recall_above: Mapping[float, float], seed: int
+def approximate_recommend(
+    users: Vectors,
+    movies: Vectors,
+    limit: int = LIST_LENGTH,
+    recall: float = 0.97,
+    seed: int = 42,
+    bits: int | None = None,
 ) -> DataFrame:
-    """``(id, recs)``; ``recall_above`` maps a score to the recall wanted above it.
+    """``(uid, recs)``, holding each entry of the exact lists with at least probability ``recall``.
 
-    Lists without a limit may come in several rows.
+    All users first meet the longest movie vectors and their cell of one band. To beat the end of
+    that list, another movie must lie within a known angle of the user, which gives the bands that
+    this user needs (Aumüller et al., 2019). Where they cost more than a full scan, that is done.
     """
-    spark = queries.table.sparkSession
-    queries, items = queries.nonzero(), items.nonzero()
-    n_cells = min(_MAX_CELLS, 2 * math.isqrt(items.count) + 1)
-    trial, training = concurrently(
-        spark,
-        lambda: _draw(queries, _TRIAL_QUERIES, seed + 1),
-        lambda: _draw(items, n_cells * _TRAINING_ITEMS_PER_CELL, seed),
-    )
-    if not len(trial) or not len(training):
-        return search(queries, items, match)
-
-    home, visit = _fit_routers(
-        to_matrix(training["features"], items.size),
-        to_matrix(trial["features"], items.size),
-        n_cells,
-        match.cosine,
+    spark, match = users.table.sparkSession, prediction_match(limit)
+    users, movies = users.nonzero(), movies.nonzero()
+    bands = _bands(movies, NEIGHBOUR_SIMILARITY, recall, seed, bits)
+    if bands.bits == 0:
+        return search(users, movies, match).withColumnRenamed("id", "uid")
+
+    n_long = min(movies.count >> bands.bits, TILE_VECTORS.of(spark)) + 1
+    lengths = movies.table.select(norm("features").alias("length"))
+    cut = lengths.orderBy(F.desc("length")).limit(n_long).agg(F.min("length")).first()[0] or 0.0
+    long = Vectors(movies.table.where(norm("features") > cut), movies.size, n_long)
+    others = replace(movies, table=movies.table.where(norm("features") <= cut))
+
+    def visit(asking: DataFrame, first: int, end: Column, n_bands: int) -> DataFrame:
+        items = bands.route(others.table, first, F.lit(n_bands))
+        return _search_cells(bands.route(asking, first, end), items, match, movies.size)
+
+    start = _merged(limit, search(users, long, match), visit(users.table, 0, F.lit(1), 1))
+    start = checkpointed(start)
+    to_beat = F.get("recs", limit - 1)["score"]
+    cosine = F.coalesce(F.try_divide(to_beat, norm("features") * cut), F.lit(0.0))
+    affordable = F.col("needed") <= max(
+        movies.count / bands.cost(movies), bands.needed(NEIGHBOUR_SIMILARITY)
     )
-    trial_queries = Vectors(spark.createDataFrame(trial), queries.size, len(trial))
-    homed, trial_matches = concurrently(
-        spark,
-        lambda: checkpointed(home.route(items, 1)),
-        lambda: checkpointed(search(trial_queries, items, match)),
+    planned, measured = checkpoint_and_measure(
+        users.table.join(start, "id", "left").select(
+            "id", "features", bands.needed_for(cosine).alias("needed")
+        ),
+        n_bands=F.coalesce(F.max(F.when(affordable, F.col("needed"))), F.lit(0)),
+        n_scanning=F.count_if(~affordable),
     )
-    itineraries = visit.route(trial_queries, visit.n_cells)
-    n_visits = _visits_needed(trial_matches, itineraries, homed, recall_above)
-    routed = checkpointed(visit.route(queries, min(n_visits, visit.n_cells)))
-    n_shards = min(visit.n_cells, math.ceil(items.count / (_SHARD_FILL * TILE_VECTORS.of(spark))))
-    return _search_shards(routed, homed, match, items.size, n_shards)
+    scanning = Vectors(planned.where(~affordable), users.size, measured["n_scanning"])
+    visited = visit(planned.where(affordable), 1, F.col("needed"), measured["n_bands"])
+    lists = _merged(limit, start, visited, search(scanning, others, match))
+    return lists.withColumnRenamed("id", "uid")
+
 
+def _bands(items: Vectors, cosine: float, recall: float, seed: int, bits: int | None) -> _Bands:
+    if not (0 < recall < 1 and 0 <= cosine <= 1):
+        raise ValueError("The recall must lie in (0, 1), and the cosine in [0, 1].")
+    if bits is None:
+        return _Bands.cheapest(items, cosine, recall, seed)
+    return _Bands(bits, items.size, recall, seed)
 
-def _search_shards(
-    routed: DataFrame, homed: DataFrame, match: Match, size: int, n_shards: int
+
+def _search_cells(
+    queries: DataFrame,
+    items: DataFrame,
+    match: Match,
+    size: int,
+    strategy: Callable[[Tile], Iterator[pa.RecordBatch]] = Tile.search,
 ) -> DataFrame:
-    """Bring queries and items together in the shards of their ``cells``, and search there."""
-    spark = routed.sparkSession
+    """``(id, recs)`` from every tile of every ``shard`` that has both queries and items."""
+    spark = queries.sparkSession
     block = TILE_VECTORS.of(spark)
-    shards = f"explode(array_distinct(transform(cells, cell -> cell % {n_shards}))) AS shard"
-    visiting, hosted = routed.selectExpr("*", shards), homed.selectExpr("*", shards)
-    busy_blocks = math.ceil(cores(spark) / n_shards)
-    grids = F.broadcast(checkpointed(_grid_per_shard(visiting, hosted, block, busy_blocks)))
-    n_tiles, n_item_blocks = grids.selectExpr(
-        "coalesce(sum(query_blocks * item_blocks), 1)", "sum(item_blocks)"
-    ).first()
-    asking, offered = visiting.join(grids, "shard"), hosted.join(grids, "shard")
-    lists = search_tiles(
-        query_tiles(asking), item_tiles(offered), match, size, n_tiles, _visit_cells
+    crowds, measured = checkpoint_and_measure(
+        queries.selectExpr("shard", "1 AS n_queries", "0 AS n_items")
+        .union(items.selectExpr("shard", "0", "1"))
+        .groupBy("shard")
+        .agg(F.sum("n_queries").alias("n_queries"), F.sum("n_items").alias("n_items"))
+        .where("n_queries > 0 AND n_items > 0"),
+        cells=F.count("*"),
+        tiles=F.expr(f"coalesce(sum(ceil(n_queries / {block}) * ceil(n_items / {block})), 1)"),
     )
-    return lists if match.limit is None or n_item_blocks == 1 else merge_lists(lists, match.limit)
-
-
-def _visit_cells(tile: Tile) -> Iterator[pa.RecordBatch]:
-    """Score each query of a tile against the items in its ``cells``.
-
-    With a limit, the most promising cells go first and set the score that later ones must beat.
-    """
-    homes = unnest(tile.items["cells"])[0]
-    itineraries = unnest(tile.queries["cells"])[0].reshape(len(tile.queries), -1)
-
-    def visit(legs: np.ndarray, to_beat: np.ndarray | None) -> Iterator[Pairs]:
-        by_cell = np.argsort(legs, axis=None, kind="stable")
-        cells, starts = np.unique(legs.ravel()[by_cell], return_index=True)
-        for cell, rows in zip(cells, np.split(by_cell // legs.shape[1], starts[1:])):
-            if len(columns := np.flatnonzero(homes == cell)):
-                yield from tile.matches(rows, columns, to_beat)
-
-    if tile.match.limit is None:
-        yield from map(tile.lists, visit(itineraries, None))
-        return
-
-    kept = Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))
-    to_beat = np.full(len(tile.queries), tile.match.above, float)
-    waves = [wave for wave in _WAVES if wave < itineraries.shape[1]]
-    for legs in np.split(itineraries, waves, axis=1):
-        kept = tile.best(Pairs(*map(np.concatenate, zip(kept, *visit(legs, to_beat)))))
-        last = kept.take(places(kept.rows) == tile.match.limit - 1)
-        to_beat[last.rows] = last.scores
-    yield tile.lists(kept)
-
-
-def _draw(vectors: Vectors, n: int, seed: int) -> pa.Table:
-    """At most ``n`` vectors, the same for a seed however the table is partitioned."""
-    lot = F.expr(uniform_sql(seed, "id"))
-    plenty = vectors.table.where(lot < 4 * n / max(1, vectors.count))
-    return plenty.orderBy(lot, "id").limit(n).select("id", "features").toArrow()
-
-
-def _fit_routers(
-    items: np.ndarray, queries: np.ndarray, n_cells: int, cosine: bool
-) -> tuple[_Router, _Router]:
-    """The routers that give an item its cell and a query the cells to visit.
-
-    For dot products, two items are near when typical queries score them alike.
-    """
-    if cosine:
-        items, metric = unit_rows(items), np.eye(items.shape[1])
-    else:
-        metric = unit_rows(queries).T @ unit_rows(queries)
-    _, first_copies = np.unique(items, axis=0, return_index=True)
-    centres = items[np.sort(first_copies)[:n_cells]]
-    for _ in range(_LLOYD_ITERATIONS):
-        cells = _Router.nearest(centres, metric, cosine).best(items, 1).ravel()
-        sums = np.zeros_like(centres)
-        np.add.at(sums, cells, items)
-        used, counts = np.unique(cells, return_counts=True)
-        centres = sums[used] / counts[:, None]
-    home = _Router.nearest(centres, metric, cosine)
-    return home, home if cosine else _Router(centres.T)
-
-
-def _visits_needed(
-    matches: DataFrame,
-    itineraries: DataFrame,
-    homed: DataFrame,
-    recall_above: Mapping[float, float],
-) -> int:
-    """How far down their ranking of cells the trial queries must go to reach every recall.
-
-    Recall is taken over all pairs and also per query, so that a few long lists cannot hide misses.
-    """
-    depths = (
-        matches.selectExpr("id", "ceil(1e6 / size(recs)) AS share", "inline(recs)")
-        .join(homed.selectExpr("id AS mid", "cells[0] AS cell"), "mid")
-        .join(F.broadcast(itineraries.select("id", "cells")), "id")
-        .selectExpr("score", "share", "array_position(cells, cell) AS depth")
+    # Few tiles are cut further, to keep all cores busy.
+    finer = math.ceil(cores(spark) / measured["tiles"])
+    grids = crowds.selectExpr(
+        "shard",
+        f"{finer} * ceil(n_queries / {block}) AS query_blocks",
+        f"ceil(n_items / {block}) AS item_blocks",
     )
-    needed = depths.selectExpr(
-        *(
-            f"percentile(depth, {recall}, {weight}) FILTER (WHERE score > {score})"
-            for score, recall in recall_above.items()
-            for weight in ("1", "share")
-        )
-    ).first()
-    return math.ceil(max(depth or 1 for depth in needed)) + 1
-
-
-def _grid_per_shard(visiting: DataFrame, hosted: DataFrame, block: int, at_least: int) -> DataFrame:
-    """The number of query and item blocks of each shard: at most ``_MAX_CELLS`` rows."""
-    return (
-        visiting.selectExpr("shard", "true AS is_query")
-        .union(hosted.selectExpr("shard", "false AS is_query"))
-        .groupBy("shard")
-        .agg(
-            F.expr(f"greatest(ceil(count_if(is_query) / {block}), {at_least}) AS query_blocks"),
-            F.expr(f"ceil(count_if(NOT is_query) / {block}) AS item_blocks"),
-        )
-        .where("item_blocks > 0")
+    asking, offered = (
+        sized_join(side, grids, ["shard"], lookup_bytes=measured["cells"] * ROW_BYTES)
+        for side in (queries, items)
     )
+    n_tiles = finer * measured["tiles"]
+    return search_tiles(query_tiles(asking), item_tiles(offered), match, size, n_tiles, strategy)
+
+
+def _merged(limit: int, *lists: DataFrame) -> DataFrame:
+    """Each query's best distinct entries."""
+    entries = reduce(DataFrame.union, lists).selectExpr("id", "inline(recs)")
+    distinct = entries.groupBy("id", "mid").agg(F.max("score").alias("score"))
+    return nest(top_k(distinct, ["id"], by_score(), limit), ["id"])

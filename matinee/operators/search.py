@@ -9,9 +9,10 @@ import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.numbers import comparable
 from matinee.operators.ranking import by_score, nest, top_k
 from matinee.operators.tile import Match, Tile
 from matinee.operators.vectors import Vectors
@@ -46,7 +47,13 @@ def similar_movies(
     movies: Vectors, limit: int | None = None, above: float = NEIGHBOUR_SIMILARITY
 ) -> DataFrame:
     """``(mid, recs)``: each movie's neighbours by cosine, all of them unless limited."""
-    return search(movies, movies, neighbour_match(limit, above)).withColumnRenamed("id", "mid")
+    match = neighbour_match(limit, above)
+    n_blocks = math.ceil(movies.count / TILE_VECTORS.of(movies.table.sparkSession))
+    if limit is None and n_blocks > 1:
+        lists = _search_half_grid(movies.nonzero(), match, n_blocks)
+    else:
+        lists = search(movies, movies, match)
+    return lists.withColumnRenamed("id", "mid")
 
 
 def search(
@@ -121,14 +128,36 @@ def search_tiles(
 
 def merge_lists(lists: DataFrame, limit: int | None) -> DataFrame:
     """Merge the lists that a query got from different tiles."""
-    entries = lists.selectExpr("id", "inline(recs)")
-    if limit is None:
-        return nest(entries, ["id"], by_score())
-    return nest(top_k(entries, ["id"], by_score(), limit), ["id"])
+    if limit is not None:
+        return nest(top_k(lists.selectExpr("id", "inline(recs)"), ["id"], by_score(), limit), ["id"])
+
+    def keyed(entry: Column) -> Column:
+        return F.struct((-comparable(entry.score)).alias("key"), entry.alias("entry"))
+
+    # Whole lists are shuffled, and the sort only has to merge their sorted runs.
+    entries = F.transform(F.flatten(F.collect_list("recs")), keyed)
+    return lists.groupBy("id").agg(F.sort_array(entries).entry.alias("recs"))
+
+
+def _search_half_grid(vectors: Vectors, match: Match, n_blocks: int) -> DataFrame:
+    """All matches within a table. Two blocks meet once, and that tile gives the lists of both."""
+    n_blocks = max(n_blocks, math.isqrt(2 * cores(vectors.table.sparkSession)))
+    grid = ["0 AS shard", f"{n_blocks} AS query_blocks", f"{n_blocks} AS item_blocks"]
+    rows = vectors.table.selectExpr("id", "features", *grid)
+    asking, offered = (
+        tiles.where("query_block <= item_block").selectExpr("*", "query_block < item_block AS twice")
+        for tiles in (query_tiles(rows), item_tiles(rows))
+    )
+
+    def strategy(tile: Tile) -> Iterator[pa.RecordBatch]:
+        return tile.search_both_ways() if tile.queries["twice"][0].as_py() else tile.search()
+
+    lists = search_tiles(asking, offered, match, vectors.size, n_blocks**2, strategy)
+    return merge_lists(lists, None)
 
 
 def _exclusions_per_block(excluded: DataFrame, items: Vectors, item_blocks: int) -> DataFrame:
     """Gather a query's exclusions by item block, so that no list is longer than a block."""
-    known = items.ids("mid").rows_of(excluded)
+    known = items.ids("mid").joined_to(excluded)
     block = F.expr(f"pmod(xxhash64(mid), {item_blocks}) AS item_block")
     return known.groupBy("id", block).agg(F.collect_set("mid").alias("excluded"))

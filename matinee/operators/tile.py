@@ -1,7 +1,9 @@
 """The arithmetic of one search tile: some queries against some items, keeping only the matches."""
 
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +15,7 @@ from matinee.operators.vectors import scaled, to_matrix, unit_rows, unnest
 
 _SCORES_PER_STEP = 1 << 20
 _MIN_QUERIES_PER_STEP = 96
+_HELD_PAIRS = 1 << 21
 _TIE = 10.0**-SCORE_DECIMALS
 # Beyond this share of a step's pairs, a second matrix product is cheaper than scoring singly.
 _DENSE_SHARE = 0.03
@@ -69,29 +72,36 @@ class Tile:
 
     def search(self) -> Iterator[pa.RecordBatch]:
         """``(id, recs)`` for every query, from all items."""
-        for pairs in self.matches(np.arange(len(self.queries)), np.arange(len(self.items))):
-            yield self.lists(pairs)
-
-    def matches(
-        self, rows: np.ndarray, columns: np.ndarray, to_beat: np.ndarray | None = None
-    ) -> Iterator[Pairs]:
-        """A superset of the matches among some queries and items, a few queries at a time.
-
-        ``to_beat`` is a score that each query of the tile already has a full list of.
-        """
-        rough_items = self._rough_items[columns]
-        step = max(_MIN_QUERIES_PER_STEP, _SCORES_PER_STEP // len(columns))
-        for some in np.split(rows, range(step, len(rows), step)):
-            rough = self._rough_queries[some] @ rough_items.T
-            self._rule_out(rough, some, self._item_ids[columns])
-            known = self.match.above if to_beat is None else to_beat[some]
-            floors = self._floors(rough, some, known)
-            at_row, at_column = np.divmod(np.flatnonzero(rough >= floors[:, None]), len(columns))
+        return map(self.lists, self.matches())
+
+    def search_both_ways(self) -> Iterator[pa.RecordBatch]:
+        """:meth:`search` without a limit, and each item's lists of the queries that it matched."""
+        mirror = copy(self)
+        mirror.queries, mirror._query_ids = self.items, self._item_ids
+        mirror.items, mirror._item_ids = self.queries, self._query_ids
+        held = []
+        for pairs in chain(self.matches(), [None]):
+            if pairs is not None:
+                yield self.lists(pairs)
+                held.append((pairs.columns, pairs.rows, pairs.scores))
+            if held and (pairs is None or sum(len(part[0]) for part in held) > _HELD_PAIRS):
+                yield mirror.lists(Pairs(*map(np.concatenate, zip(*held))))
+                held = []
+
+    def matches(self) -> Iterator[Pairs]:
+        """A superset of the matches, a few queries at a time."""
+        n_queries, n_items = len(self.queries), len(self.items)
+        step = max(_MIN_QUERIES_PER_STEP, _SCORES_PER_STEP // n_items)
+        for some in np.split(np.arange(n_queries), range(step, n_queries, step)):
+            rough = self._rough_queries[some] @ self._rough_items.T
+            self._rule_out(rough, some)
+            floors = self._floors(rough, some)
+            at_row, columns = np.divmod(np.flatnonzero(rough >= floors[:, None]), n_items)
             if len(at_row) > _DENSE_SHARE * rough.size:
-                scores = (self._queries[some] @ self._items[columns].T)[at_row, at_column]
+                scores = (self._queries[some] @ self._items.T)[at_row, columns]
             else:
-                scores = np.vecdot(self._queries[some[at_row]], self._items[columns[at_column]])
-            yield Pairs(some[at_row], columns[at_column], scores).take(scores > self.match.above)
+                scores = np.vecdot(self._queries[some[at_row]], self._items[columns])
+            yield Pairs(some[at_row], columns, scores).take(scores > self.match.above)
 
     def best(self, pairs: Pairs) -> Pairs:
         """Order pairs by query, then best first, then by item id, and cut them to the limit."""
@@ -127,7 +137,8 @@ class Tile:
         vectors = to_matrix(rows["features"], self.size).astype(np.float64, copy=False)
         return unit_rows(vectors) if self.match.cosine else vectors
 
-    def _rule_out(self, rough: np.ndarray, rows: np.ndarray, item_ids: np.ndarray) -> None:
+    def _rule_out(self, rough: np.ndarray, rows: np.ndarray) -> None:
+        item_ids = self._item_ids
         barred = [(self._query_ids[rows], 1)] if self.match.skip_self else []
         if "excluded" in self.queries.column_names:
             barred.append(unnest(self.queries["excluded"].take(rows)))
@@ -136,14 +147,14 @@ class Tile:
             present = item_ids[columns] == ids
             rough[np.arange(len(rows)).repeat(per_query)[present], columns[present]] = -np.inf
 
-    def _floors(self, rough: np.ndarray, rows: np.ndarray, known: np.ndarray | float) -> np.ndarray:
+    def _floors(self, rough: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """For each query, a rough score that all of its matches reach."""
         exponents, errors, limit = self._exponents[rows], self._errors[rows], self.match.limit
         n_rows, n_columns = rough.shape
         with np.errstate(over="ignore"):
-            floors = np.ldexp(known - _TIE, exponents) - errors
-            if limit is not None and n_columns > limit and np.median(known) == self.match.above:
-                # With no score to beat, the k-th highest maximum of some stripes is a cheap one.
+            floors = np.ldexp(self.match.above - _TIE, exponents) - errors
+            if limit is not None and n_columns > limit:
+                # The k-th highest maximum of some stripes is a cheap score to beat.
                 stripes = min(n_columns, 8 * limit)
                 striped = rough[:, : n_columns - n_columns % stripes].reshape(n_rows, -1, stripes)
                 bounds = np.partition(striped.max(axis=1), -limit, axis=1)[:, -limit]

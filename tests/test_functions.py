@@ -66,13 +66,12 @@ def test_counts_of_zero_and_one_give_no_boost(spark):
     assert_maps(spark, lambda x: numbers.log_boost(x[0], x[1]), "ARRAY<INT>", cases)
 
 
-def test_a_zero_vector_has_no_cosine(spark):
-    cases = [([[3.0, 4.0], [4.0, 3.0]], 0.96), ([[0.0, 0.0], [1.0, 1.0]], None)]
-    assert_maps(spark, lambda x: vectors.cosine(x[0], x[1]), "ARRAY<ARRAY<DOUBLE>>", cases)
+def test_a_length_does_not_overflow(spark):
+    cases = [([3.0, 4.0], 5.0), ([0.0, 0.0], 0.0), ([0.0, -1e300], 1e300)]
+    assert_maps(spark, vectors.norm, "ARRAY<DOUBLE>", cases)
 
 
 def test_a_movies_last_usable_entry_holds(spark):
     stored = [(3, 0.9), None, (None, 1.0), (2, 0.7), (3, 0.7), (3, math.nan), (5, 0.8), (6, None)]
     ranked = [(stored, [(5, 0.8), (2, 0.7), (3, 0.7)]), ([], []), (None, None)]
     assert_maps(spark, lambda x: lists.best_first(lists.last_entries(x)), RECS, ranked)
-    assert_maps(spark, lists.scores_by_movie, RECS, [(stored, {2: 0.7, 3: 0.7, 5: 0.8})])

@@ -1,5 +1,7 @@
 """Exact and approximate searches against brute force."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,9 +10,12 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from matinee.operators.approximate import approximate_recommend, approximate_similar_pairs
+from matinee.operators.ranking import flatten
 from matinee.operators.search import recommend, similar_movies
 from matinee.operators.tile import Match, Tile
+from matinee.operators.vectors import Vectors
 from matinee.queries import scoring, scoring_sql
+from matinee.sources.tables import Warehouse
 from tests.helpers import rows_of, run_sql, table, vectors
 
 MOVIES = {1: [1, 0], 2: [4, 3], 3: [3, 4], 4: [-1, 0], 5: [0, 0]}
@@ -118,22 +123,46 @@ def test_approximate_lists_are_true_ranked_and_nearly_whole(spark, folder):
         assert places.score.round(9).is_monotonic_decreasing and places.score.min() > 0
 
 
-def test_recall_holds_without_clusters_and_with_a_crowded_cell(spark, any_limits):
+@pytest.mark.parametrize("seed", range(6))
+def test_the_few_pairs_among_random_vectors_are_found(spark, seed):
+    matrix = np.random.default_rng(seed).normal(size=(5000, 50))
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    exact = {(a, b) for a, b in np.argwhere(unit @ unit.T > 0.6).tolist() if a != b}
+    movies = vectors(spark, dict(enumerate(matrix)))
+    for bits in (None, 5):
+        found = {pair[:2] for pair in rows_of(approximate_similar_pairs(movies, bits=bits))}
+        assert found <= exact and len(found) >= 0.9 * len(exact)
+
+
+def test_recall_holds_in_many_cells_on_the_largest_sample(spark, data_dir):
+    source = Warehouse(spark, str(data_dir / "sf0.1"))
+    users = Vectors.usable(source.read("user_factors"), "uid")
+    movies = Vectors.usable(source.read("movie_factors"), "mid")
+    n_pairs = flatten(similar_movies(movies), "other_mid").count()
+    assert 0.99 * n_pairs <= approximate_similar_pairs(movies, bits=5).count() <= n_pairs
+    exact = flatten(recommend(users, movies))
+    found = flatten(approximate_recommend(users, movies, bits=5))
+    assert found.join(exact, ["uid", "mid"]).count() >= 0.95 * exact.count()
+
+
+@pytest.mark.parametrize("bits", [None, 2])
+def test_recall_holds_without_clusters_and_with_a_crowded_cell(spark, any_limits, bits):
     random = np.random.default_rng(3)
     matrix = random.normal(size=(300, 12))
     matrix[:100] = matrix[0]
     movies = vectors(spark, dict(enumerate(matrix)))
     exact = {(mid, other) for mid, recs in rows_of(similar_movies(movies)) for other, _ in recs}
-    pairs = rows_of(approximate_similar_pairs(movies))
+    pairs = rows_of(approximate_similar_pairs(movies, bits=bits))
     found = {(mid, other) for mid, other, _ in pairs}
     assert {(a, b) for a in range(100) for b in range(100) if a != b} <= found <= exact
     assert len(found) >= 0.9 * len(exact)
-    assert rows_of(approximate_similar_pairs(movies)) == pairs
+    assert len(found) == len(pairs)
+    assert rows_of(approximate_similar_pairs(movies, bits=bits)) == pairs
 
     users = vectors(spark, dict(enumerate(random.normal(size=(100, 12)))))
     exact, found = (
         {(uid, mid) for uid, recs in rows_of(search(users, movies)) for mid, _ in recs}
-        for search in (recommend, approximate_recommend)
+        for search in (recommend, partial(approximate_recommend, bits=bits))
     )
     assert len(found & exact) >= 0.9 * len(exact)
 
