@@ -14,8 +14,6 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from matinee.operators.joins import ROW_BYTES, sized_join
 from matinee.operators.least_squares import Hyperparameters, Solver
 from matinee.operators.statistics import scored
 from matinee.operators.vectors import Vectors
-from matinee.session import BLOCK_RATINGS, cores, overridden, shuffle_partitions
+from matinee.session import BLOCK_RATINGS, cores, moved_to, shuffle_partitions, sibling_session
 from matinee.sources.scratch import (
     cached,
     checkpoint_and_count,
@@ -39,6 +37,7 @@ _ITERATIONS_PER_CHECKPOINT = 5
 # The most that a block receives in vectors, should every rating have a different partner.
 _BLOCK_VECTOR_BYTES = 256 << 20
 
+# These hold in a session of its own, so that queries beside the training keep their settings.
 _WHILE_ITERATING = {
     # Blocks are placed explicitly, so there is nothing to adapt and half-steps run as one job.
     "spark.sql.adaptive.enabled": "false",
@@ -103,7 +102,6 @@ class _Side:
     """
 
     rows: DataFrame
-    n_blocks: int
     n_tasks: int
     has_shards: bool
 
@@ -116,24 +114,16 @@ class _Side:
             .cogroup(delivered.repartitionById(self.n_tasks, "block").groupBy("block"))
             .applyInArrow(
                 lambda block, vectors: solver.solve_block(block, vectors),
-                f"{schema}, equations ARRAY<DOUBLE>",
+                f"{schema}, block INT, equations ARRAY<DOUBLE>",
             )
         )
         if not self.has_shards:
             return solved
 
-        solved = checkpointed(solved)
-        summed = (
-            solved.where("equations IS NOT NULL")
-            .groupBy("id")
-            .agg(
-                F.sum("n_ratings").alias("n_ratings"),
-                F.expr(f"sequence(0, {self.n_blocks - 1}) AS readers"),
-                vector_to_array(Summarizer.sum(array_to_vector("equations"))).alias("equations"),
-            )
-        )
-        whole = solved.where("equations IS NULL").drop("equations")
-        return whole.unionByName(summed.mapInArrow(solver.solve_sums, schema))
+        # The plan stays a single chain, so it needs no checkpoint. That moves each vector once more,
+        # which is little next to its delivery to every reading block.
+        by_id = solved.repartition(self.n_tasks, "id").sortWithinPartitions("id", "block")
+        return by_id.mapInArrow(solver.solve_shards, schema)
 
 
 @dataclass(frozen=True)
@@ -141,7 +131,6 @@ class _Pairs:
     """The distinct rated pairs with the ``count`` and ``total`` of their scores, and two blocks."""
 
     rows: DataFrame
-    n_blocks: int
     n_tasks: int
     n_hot: dict[str, int]
     typical_score: float
@@ -153,9 +142,12 @@ class _Pairs:
         rows, measured = checkpoint_and_measure(
             by_pair.agg(F.count("*").alias("count"), F.sum("score").alias("total")),
             pairs=F.count("*"),
+            ids=F.greatest(F.approx_count_distinct("uid"), F.approx_count_distinct("mid")),
             typical_score=F.expr("coalesce(nullif(round(avg(abs(total) / count), 1), 0), 1)"),
         )
-        block_size = min(BLOCK_RATINGS.of(spark), _BLOCK_VECTOR_BYTES // solver.vector_bytes)
+        block_size, most_vectors = BLOCK_RATINGS.of(spark), _BLOCK_VECTOR_BYTES // solver.vector_bytes
+        if measured["ids"] > most_vectors:
+            block_size = min(block_size, most_vectors)
         n_cores = cores(spark)
         n_blocks = n_cores * max(1, math.ceil(measured["pairs"] / block_size / n_cores))
         hot, n_hot = _hot_ids(rows, shard_size=math.ceil(block_size / 4))
@@ -171,7 +163,7 @@ class _Pairs:
             block = f"int(pmod(hash({key}) + pmod(xxhash64({partner}), {shards}), {n_blocks}))"
             rows = rows.withColumn(f"{key}_block", F.expr(block))
         n_tasks = min(n_blocks, max(n_cores, shuffle_partitions(spark)))
-        return cls(rows, n_blocks, n_tasks, n_hot, measured["typical_score"])
+        return cls(rows, n_tasks, n_hot, measured["typical_score"])
 
     def side(self, key: str, partner: str) -> _Side:
         rows = (
@@ -197,7 +189,7 @@ class _Pairs:
             )
             .sortWithinPartitions("block", "id")
         )
-        return _Side(rows, self.n_blocks, self.n_tasks, self.n_hot[key] > 0)
+        return _Side(rows, self.n_tasks, self.n_hot[key] > 0)
 
     def movie_readers(self) -> DataFrame:
         """``(id, readers)``: the user blocks that need each movie's vector."""
@@ -218,7 +210,7 @@ def _hot_ids(pairs: DataFrame, shard_size: int) -> tuple[DataFrame, dict[str, in
 
 
 def _ratings_of(ratings: DataFrame, movies: Vectors) -> DataFrame:
-    return movies.ids("mid").rows_of(ratings.select("uid", "mid", "score"))
+    return movies.ids("mid").joined_to(ratings.select("uid", "mid", "score"))
 
 
 def _fit_from_random(ratings: DataFrame, solver: Solver, iterations: int, seed: int) -> Factors:
@@ -253,15 +245,17 @@ def _alternate(pairs: _Pairs, movies: DataFrame, solver: Solver, iterations: int
     """Solve the users and then the movies, ``iterations`` times."""
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
-    with overridden(pairs.rows.sparkSession, _WHILE_ITERATING), _cached_sides(pairs) as sides:
-        by_user, by_movie = sides
+    spark = pairs.rows.sparkSession
+    training = sibling_session(spark, _WHILE_ITERATING)
+    pairs, movies = replace(pairs, rows=moved_to(training, pairs.rows)), moved_to(training, movies)
+    with _cached_sides(pairs) as (by_user, by_movie):
         for done in range(1, iterations):
             movies = by_movie.solve(by_user.solve(movies, solver), solver)
             if done % _ITERATIONS_PER_CHECKPOINT == 0:
                 movies = checkpointed(movies)
         users, n_users = checkpoint_and_count(by_user.solve(movies, solver))
         movies, n_movies = checkpoint_and_count(by_movie.solve(users, solver))
-    return Factors(
-        Vectors(users.select("id", "n_ratings", "features"), solver.size, n_users),
-        Vectors(movies.select("id", "n_ratings", "features"), solver.size, n_movies),
+    users, movies = (
+        moved_to(spark, side.select("id", "n_ratings", "features")) for side in (users, movies)
     )
+    return Factors(Vectors(users, solver.size, n_users), Vectors(movies, solver.size, n_movies))
