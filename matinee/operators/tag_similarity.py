@@ -11,6 +11,10 @@ have a cosine of at most ``w * w' + rest * rest'``.
 
 The movies of a popular term are offered in waves of growing size, until all have been. Each wave
 raises the score that a pair must be able to beat, so later ones propose ever fewer of their pairs.
+
+The bound is the dot product of the points ``(w, rest)`` and ``(w', rest')``, so it can beat a score
+only if the two point in nearly the same direction. They are joined by sectors of that direction,
+the narrower the higher the score, and the pairs that cannot win mostly never meet.
 """
 
 from pyspark.sql import DataFrame
@@ -30,6 +34,8 @@ _BANDS_PER_DOUBLING = 8
 _POSTINGS_PER_TASK = 1_000
 _FIRST_WAVE = 160
 _WAVE_GROWTH = 6
+# A sector of level ``n`` spans ``2 ** -n`` radians. The slack makes narrower ones useless.
+_LEVELS = (-1, 9)
 
 
 def tag_neighbours(
@@ -47,7 +53,7 @@ def tag_neighbours(
     n_movies = movies.count()
     catalogue = KeySet(movies.select("mid"), n_movies)
     counts, measured = checkpoint_and_measure(
-        catalogue.rows_of(_term_counts(tags)),
+        catalogue.joined_to(_term_counts(tags)),
         size=F.expr(f"coalesce(sum(octet_length(term) + {ROW_BYTES}), 0)"),
     )
     size = measured["size"]
@@ -138,21 +144,45 @@ def _offered(postings: DataFrame, limit: int, above: float, size: int) -> tuple[
 
 def _proposed_pairs(asking: DataFrame, offered: DataFrame) -> DataFrame:
     """``(mid, other_mid, is_shorter)`` for the pairs whose bound reaches ``to_beat``."""
-    floor = f"to_beat - {_SLACK}"
-    hopeful = asking.selectExpr("*", "explode(array(true, false)) AS alone").where(
-        f"if(alone, w > {floor}, rest > 0 AND hypot(w, rest) > {floor})"
-    )
-    others = offered.selectExpr(
-        "term", "alone", *(f"{name} AS other_{name}" for name in ("mid", "w", "rest", "n_terms"))
-    )
     return (
-        salted_join(hopeful, others, ["term", "alone"], rows_per_task=_POSTINGS_PER_TASK)
-        .where(f"mid != other_mid AND w * other_w + rest * other_rest > {floor}")
+        _meetings(asking, offered)
+        .where(f"mid != other_mid AND w * other_w + rest * other_rest > to_beat - {_SLACK}")
         .selectExpr("mid", "other_mid", "n_terms <= other_n_terms AS is_shorter")
         .distinct()
     )
 
 
+def _meetings(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each asking posting with the offered ones of its term in the sectors that it can reach."""
+    floor, length, angle = f"(to_beat - {_SLACK})", "hypot(w, rest)", "atan2(rest, w)"
+    (widest, narrowest), longest = _LEVELS, 1 + 2 * _SLACK
+
+    def sector(of: str) -> str:
+        return f"floor(({of}) * pow(2, level))"
+
+    reached = f"sequence({sector(f'{angle} - reach')}, {sector(f'{angle} + reach')})"
+    hopeful = (
+        asking.selectExpr("*", "explode(array(true, false)) AS alone")
+        .where(f"if(alone, w > {floor}, rest > 0 AND {length} > {floor})")
+        .withColumn("reach", F.expr(f"acos(greatest({floor}, 0) / {length} / {longest})"))
+        .withColumn("level", F.expr(f"if(alone, {widest}, least(floor(-log2(reach)), {narrowest}))"))
+        .selectExpr("*", f"explode(if(alone, array(0L), {reached})) AS sector")
+    )
+    # Whoever asks in narrow sectors can only be satisfied by a point of nearly full length.
+    finest = f"least(floor(-log2(acos(least({length}, 1) / {longest}))) + 1, {narrowest})"
+    others = offered.selectExpr(
+        "*", f"explode(sequence({widest}L, if(alone, {widest}, {finest}))) AS level"
+    ).selectExpr(
+        "term",
+        "alone",
+        "level",
+        f"{sector(angle)} AS sector",
+        *(f"{name} AS other_{name}" for name in ("mid", "w", "rest", "n_terms")),
+    )
+    key = ["term", "alone", "level", "sector"]
+    return salted_join(hopeful, others, key, rows_per_task=_POSTINGS_PER_TASK)
+
+
 def _heaviest(postings: DataFrame, k: int, above: float) -> DataFrame:
     """Each term's ``k`` highest weights, and any so close that their scores could tie.
 
@@ -175,5 +205,5 @@ def _cosines(pairs: DataFrame, postings: DataFrame, size: int) -> DataFrame:
     shorter = postings.selectExpr("mid AS shorter", "term", "w")
     longer = postings.selectExpr("mid AS longer", "term", "w AS other_w")
     terms = sized_join(sides, shorter, ["shorter"], lookup_bytes=size)
-    shared = terms.join(longer, ["longer", "term"])
+    shared = sized_join(terms, longer, ["longer", "term"], lookup_bytes=size)
     return shared.groupBy("mid", "other_mid").agg(F.expr("sum(w * other_w) AS score"))

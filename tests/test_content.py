@@ -131,3 +131,19 @@ def test_two_popular_tags_stay_exact_without_pairing_their_movies(spark, propose
     assert rows_of(tag_neighbours(spark, 3 * n_tagged, tags, limit=3)) == expected
     assert len(proposed) == 3
     assert sum(proposed) < n_tagged**2 / 5
+
+
+def test_the_pairs_that_meet_in_the_join_grow_far_less_than_quadratically(spark, monkeypatch):
+    met, meetings = Counter(), tag_similarity._meetings
+
+    def counting(*args):
+        met[n_tagged] += (pairs := meetings(*args)).count()
+        return pairs
+
+    monkeypatch.setattr(tag_similarity, "_meetings", counting)
+    for n_tagged in (1000, 4000):
+        tags = spark.range(n_tagged).selectExpr("id AS mid", "explode(array('a', 'b')) AS tag")
+        tags = tags.selectExpr("*", "explode(sequence(0, pmod(hash(mid, tag), 300)))")
+        tag_similarity.tag_neighbours(spark.range(3 * n_tagged).toDF("mid"), tags, 3)
+    assert met[4000] < 6 * met[1000]
+    assert met[4000] < 2 * 4000**2 / 10
