@@ -71,12 +71,14 @@ def keep_documents(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     return repeat_documents(rows, decisions.selectExpr("doc_id", "int(kept) AS copies"))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about a megabyte of ``text``, plus at most one longer text."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``size`` bytes of ``text``, plus at most one longer text."""
     for batch in batches:
         if len(batch):
             ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            starts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))
+            starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
             for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
                 yield batch.slice(start, end - start)
 

@@ -7,31 +7,33 @@ depends on the capacity alone. Each piece then finds its own slot in that plan.
 """
 
 import os
-import struct
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import filterfalse
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.corpus import text_bytes, word_blocks
+from matinee.llm.corpus import text_or_empty, text_slices
 from matinee.llm.groups import numbered
-from matinee.llm.rows import map_texts
+from matinee.llm.rows import map_batches
 from matinee.operators.joins import across_cores
 from matinee.sources.scratch import stored
 
 CAPACITY = 4096
 
-_ID_BYTES = 4
-_CACHED_WORDS = 600_000
+# The text and the words that a task encodes at a time, and the distinct words that it remembers.
+_ENCODED_BYTES = 8 << 20
+_ENCODED_WORDS = 1_500_000
+_KNOWN_WORDS = 1_000_000
+_JOINED_WORDS = 512
 
 
 def cut_pieces(
@@ -43,19 +45,24 @@ def cut_pieces(
     ``ids`` as little-endian unsigned 32-bit numbers. Every row is taken, also with a null or
     repeated id, since a mix repeats documents on purpose. A null or empty text gives the end id.
     """
-    definition = Path(tokenizer_file).read_bytes()
-
-    def tokenise(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = _Encoder(definition)
-        for doc_id, text in rows:
-            ids = encoder.encode(text) + _packed([end_id])
-            for piece, start in enumerate(range(0, len(ids) // _ID_BYTES, capacity)):
-                part = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
-                yield doc_id, piece, start, len(part) // _ID_BYTES, part
-
-    texts = across_cores(docs.select(F.col("doc_id").cast("long"), text_bytes()))
+    shared = docs.sparkSession.sparkContext.broadcast({"file": Path(tokenizer_file).read_bytes()})
+
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        # A Python worker keeps a broadcast value between tasks, and with it the words it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["file"])
+        encoder = shared.value["encoder"]
+        for batch in text_slices(batches, _ENCODED_BYTES):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
+                for piece, start in enumerate(range(0, len(ids), capacity)):
+                    part = ids[start : start + capacity]
+                    yield doc_id, piece, start, len(part), part.tobytes()
+
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    texts = across_cores(docs.select(F.col("doc_id").cast("long"), text))
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-    return map_texts(texts, tokenise, schema)
+    return map_batches(texts, tokenise, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -191,12 +198,8 @@ class _Plan:
         self.fill(_Run(run.gap, run.first_bin, used), (length, per_bin))
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class _Encoder:
-    """Texts to packed ids. A tokenizer that marks word ends and drops blanks sees a word once."""
+    """Texts to ids. A tokenizer that marks word ends and drops blanks sees each word only once."""
 
     def __init__(self, definition: bytes):
         # A task has one core.
@@ -204,26 +207,39 @@ class _Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._divider = self._ids_of(" \t\n\0\v\f\r")
         marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._by_word = marks_ends and self._encode_each([b" \t\n\v\f\r"]) == [b""]
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        if self._by_word:
-            return b"".join(map(self._encode_words, word_blocks(text)))
-        return self._encode_each([text])[0]
-
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            # Frequent words arrive early, so the latest entries are the cheapest to lose.
-            while len(known) > _CACHED_WORDS * 3 // 4:
-                known.popitem()
-        unknown = list(set(filterfalse(known.__contains__, words)))
-        known.update(zip(unknown, self._encode_each(unknown), strict=True))
-        return b"".join(map(known.__getitem__, words))
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [_packed(encoding.ids) for encoding in encodings]
+        self._by_word = marks_ends and len(self._divider) == 1
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.StringArray) -> Iterable[np.ndarray]:
+        if not self._by_word:
+            return map(self._ids_of, texts.to_pylist())
+        lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words, steps = lists.flatten(), range(0, len(lists.values), _ENCODED_WORDS)
+        ids = pa.concat_arrays([self._look_up(words.slice(at, _ENCODED_WORDS)) for at in steps])
+        return np.split(ids.values.to_numpy(), ids.offsets.take(lists.offsets[1:-1]).to_numpy())
+
+    def _look_up(self, words: pa.StringArray) -> pa.ListArray:
+        # Frequent words arrive early, so those are the ones to remember.
+        known, ids = self._words[:_KNOWN_WORDS], self._ids[:_KNOWN_WORDS]
+        coded = pa.concat_arrays([known, words]).dictionary_encode()
+        fresh = coded.dictionary[len(known) :]
+        groups = (fresh.slice(at, _JOINED_WORDS) for at in range(0, len(fresh), _JOINED_WORDS))
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([ids, *map(self._encode_words, groups)])
+        return self._ids.take(coded.indices[len(known) :])
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """One call encodes many words, with a divider after each, unless one of them has it too."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " \0 ")
+        ids = self._ids_of(f"{joined[0].as_py()} \0")
+        ends = np.flatnonzero(ids == self._divider)
+        if len(ends) != len(words):
+            return pa.array(list(map(self._ids_of, words.to_pylist())), self._ids.type)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)

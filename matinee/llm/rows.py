@@ -1,6 +1,7 @@
 """Running a Python function over each text of a table, in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import batched
 
 import pyarrow as pa
@@ -13,20 +14,31 @@ from matinee.llm.corpus import text_slices
 _OUTPUT_ROWS = 512
 
 
-def map_texts(
-    rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Call ``work`` once per task. It turns that task's rows into rows of ``schema``, as tuples."""
+    """Call ``work`` once per task. It turns that task's batches into rows of ``schema``."""
     output = to_arrow_schema(StructType.fromDDL(schema))
 
+    @wraps(work, assigned=["__name__"])
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (
+        for results in batched(work(batches), _OUTPUT_ROWS):
+            yield pa.record_batch(list(map(list, zip(*results, strict=True))), schema=output)
+
+    return rows.mapInArrow(run, schema)
+
+
+def map_texts(
+    rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """:func:`map_batches` for ``work`` that also takes its rows as tuples."""
+
+    @wraps(work, assigned=["__name__"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
+        return work(
             row
             for batch in text_slices(batches)
             for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)
         )
-        for results in batched(work(inputs), _OUTPUT_ROWS):
-            yield pa.record_batch(list(map(list, zip(*results, strict=True))), schema=output)
 
-    run.__name__ = work.__name__
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
