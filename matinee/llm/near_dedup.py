@@ -2,8 +2,9 @@
 
 Documents that agree in a band of their signatures share a bucket, and any two of a bucket are
 candidates. They are never listed as pairs. Each is first compared with the smallest document of the
-bucket only, which already connects most groups of copies. Buckets that still span several components
-are then compared in full, in tiles of bounded size, so that no link among the candidates is lost.
+bucket only, which already connects most groups of copies. Buckets that still span several
+components are then compared in full, in tiles of bounded size, so that no link among the candidates
+is lost.
 """
 
 import hashlib
@@ -92,8 +93,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Group the documents whose sets of shingles have at least the given Jaccard similarity.
 
-    Words stand between blanks, with A-Z lower-cased. The number of bands follows from ``miss_rate``,
-    the chance that a pair exactly at the threshold shares none. No pair below it is ever linked.
+    Words stand between blanks, with A-Z lower-cased. The number of bands follows from
+    ``miss_rate``, the chance that a pair exactly at the threshold shares none. No pair below it is
+    ever linked.
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
     links reach) and ``kept`` (whether that is its own). A text of fewer words is one shingle. One
@@ -163,13 +165,14 @@ def _sign(texts: DataFrame, words: int, bands: int, band_size: int, seed: int) -
 
 
 def _shared_buckets(signed: DataFrame, folder: str) -> DataFrame:
-    """``(bucket, doc_id, size, pivot)`` for buckets of several documents; the least is the pivot."""
+    """``(bucket, doc_id, size, pivot)`` for buckets of several; the least id is the pivot."""
     entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("doc_id").alias("pivot")
     )
     shared = stored(buckets.where("size > 1"), folder)
-    return stored(join_groups(entries, shared, ["bucket"], size="size", spread_by=["doc_id"]), folder)
+    members = join_groups(entries, shared, ["bucket"], size="size", spread_by=["doc_id"])
+    return stored(members, folder)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -181,12 +184,16 @@ def _similar[T: (Column, np.ndarray)](shared: T, both_sizes: T, threshold: Fract
     return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
 
 
-def _pivot_links(members: DataFrame, sets: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
+def _pivot_links(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, folder: str
+) -> DataFrame:
+    """Links ``(a, b)`` from documents to those of their buckets' pivots that are similar."""
     pairs = stored(members.where("doc_id != pivot").select("doc_id", "pivot").distinct(), folder)
     pivots = pairs.groupBy("pivot").count().join(sets.toDF("pivot", "n_others", "others"), "pivot")
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
+    pairs = pairs.join(sets, "doc_id")
     return (
-        join_groups(pairs.join(sets, "doc_id"), pivots, ["pivot"], size="count", spread_by=["doc_id"])
+        join_groups(pairs, pivots, ["pivot"], size="count", spread_by=["doc_id"])
         .where(_similar(shared, F.col("n_shingles") + F.col("n_others"), threshold))
         .selectExpr("doc_id AS a", "pivot AS b")
     )
@@ -223,17 +230,16 @@ def _remaining_links(
         folder,
     )
 
-    def blocks_of(condition: Column) -> Column:
-        weight = F.sum(F.when(condition, F.col("weight")))
-        return F.ceil(weight / TILE_SHINGLES.of(sets.sparkSession))
+    homes, found = store_and_measure(_homes(guests), folder, most=F.max("foreign_blocks"))
+    if (found["most"] or 0) > 1:
+        crowds = homes.where("foreign_blocks > 1")
+        crowded = join_groups(guests, crowds, ["home"], size="size", spread_by=["doc_id"])
+        loners = _loners(crowded.join(sets, "doc_id"), threshold)
+        guests = stored(guests.join(loners, ["home", "doc_id"], "anti"), folder)
+        homes = stored(_homes(guests), folder)
 
-    at_home = F.col("component") == F.col("home")
-    homes = guests.groupBy("home").agg(
-        F.least(blocks_of(~at_home), F.count_if(~at_home)).alias("foreign_blocks"),
-        F.least(blocks_of(at_home), F.count_if(at_home)).alias("own_blocks"),
-        F.count("*").alias("size"),
-    )
-    foreign, own, draw = F.col("foreign_blocks"), F.col("own_blocks"), F.xxhash64("doc_id")
+    at_home, draw = F.col("component") == F.col("home"), F.xxhash64("doc_id")
+    foreign, own = F.col("foreign_blocks"), F.col("own_blocks")
     blocks = join_groups(guests, homes, ["home"], size="size", spread_by=["doc_id"]).withColumn(
         "block", F.when(at_home, foreign + F.pmod(draw, own)).otherwise(F.pmod(draw, foreign))
     )
@@ -257,6 +263,40 @@ def _remaining_links(
     )
 
 
+def _homes(guests: DataFrame) -> DataFrame:
+    """Each home's number of documents, and the blocks that its own and the foreign ones need."""
+
+    def blocks_of(condition: str) -> Column:
+        weight = F.sum(F.when(F.expr(condition), F.col("weight")))
+        by_weight = F.ceil(weight / TILE_SHINGLES.of(guests.sparkSession))
+        return F.least(by_weight, F.count_if(F.expr(condition)))
+
+    homes = guests.groupBy("home").agg(
+        blocks_of("component != home").alias("foreign_blocks"),
+        blocks_of("component = home").alias("own_blocks"),
+        F.count("*").alias("size"),
+    )
+    return homes.where("foreign_blocks > 0")
+
+
+def _loners(guests: DataFrame, threshold: Fraction) -> DataFrame:
+    """The guests with too many shingles that no other guest of their home has, to match any.
+
+    Setting them aside dissolves, in linear time, a crowd that only a common passage gathered.
+    """
+    size = F.col("n_shingles")
+    shared = size - F.col("count")
+    return (
+        guests.select("home", "doc_id", size, F.explode("shingles").alias("shingle"))
+        .groupBy("home", "shingle")
+        .agg(F.expr("count(*) n"), F.min("doc_id").alias("doc_id"), F.min(size).alias("n_shingles"))
+        .where("n = 1")
+        .groupBy("home", "doc_id", size)
+        .count()
+        .where(~_similar(shared, size + shared, threshold))
+    )
+
+
 def _similar_rows(
     sets: pa.ListArray, on_left: np.ndarray, on_right: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -264,8 +304,7 @@ def _similar_rows(
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     rows = np.repeat(np.arange(len(sizes)), sizes)
     columns = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
-    # A set with too many shingles of its own can match no other. That ends most buckets that only
-    # a common passage made.
+    # Shingles of one set only add to no overlap, and a set with too many of them matches no other.
     for _ in range(3):
         shared = np.bincount(columns)[columns] > 1
         most = np.bincount(rows[shared], minlength=len(sizes))

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from matinee.llm import queries
+from matinee.llm import near_dedup, queries
 from matinee.llm.near_dedup import CirculantMinHash, near_duplicates
 from tests.llm.corpora import ODD_TEXTS, by_id, components_of, corpus, prose
 
@@ -58,7 +58,8 @@ def test_groups_on_both_sides_of_the_threshold_equal_brute_force(spark, tiny_lim
     for _ in range(15):
         chain.append(edited(chain[-1], 18 // words, rng))
     cloud = [edited(prose(1, 200), rng.randint(1, 24 // words), rng) for _ in range(50)]
-    # Twins that share a long passage with all the others, and so buckets, but match only each other.
+    # Twins that share a long passage with all the others, and so buckets, but match only each
+    # other.
     framed = [f"{prose(2, 160)} {prose(10 + n // 2, 30)} end{n}" for n in range(40)]
     texts = [*ODD_TEXTS, ODD_TEXTS[-1] + " more", *chain, *cloud, *framed, *[prose(3, 50)] * 20]
     rng.shuffle(texts)
@@ -74,5 +75,18 @@ def test_a_link_is_found_when_neither_end_is_ever_a_pivot(spark):
     assert {id: component for id, (component,) in found.items() if id != component} == {200: 199}
 
 
+def test_a_crowd_around_a_common_passage_never_enters_the_tiles(spark, tiny_limits, monkeypatch):
+    copied, tiled = [], near_dedup.tiled
+
+    def counting(*args):
+        copied.append(tiled(*args).count())
+        return tiled(*args)
+
+    monkeypatch.setattr(near_dedup, "tiled", counting)
+    docs = corpus(spark, [f"{prose(0, 150)} {prose(n, 50)}" for n in range(1, 1001)])
+    assert near_duplicates(docs).where("kept").count() == 1000
+    assert copied == [0]
+
+
 def test_the_report_equals_brute_force_on_the_sample(spark, sample, sample_texts):
     assert by_id(queries.near_copies(spark, sample)) == brute_force(sample_texts, 2)
