@@ -6,5 +6,6 @@ Nothing else in the library depends on this package. Its operators share these r
 - Columns that an operator does not name are ignored, whatever they are called.
 - An empty table gives an empty result with the usual columns.
 - Where a result has *one row per document*, a document is an id. Rows without one are left out, and
-  rows that share one count once, with the greatest content. Other operators take every row as it is.
+  rows that share one count once, with the greatest content. Other operators take every row as it
+  is.
 """

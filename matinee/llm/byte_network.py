@@ -1,7 +1,7 @@
 """A small convolutional network over the bytes of a text, in NumPy.
 
-A text is covered by overlapping chunks. Learned filters slide over the embedded bytes of a chunk and
-are max-pooled, and a dense layer turns these maxima into the chunk's features. The mean and the
+A text is covered by overlapping chunks. Learned filters slide over the embedded bytes of a chunk
+and are max-pooled, and a dense layer turns these maxima into the chunk's features. The mean and the
 maximum of the features over all chunks give one probability.
 """
 
@@ -42,7 +42,7 @@ class ByteNetwork:
         return cls({name: values.astype(np.float32) for name, values in weights.items()})
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Each text's probability of label 1. Memory beyond the texts' own does not grow with them."""
+        """Each text's probability of label 1, from a few chunks at a time."""
         data, starts, owners = _chunks(texts)
         total, most = np.zeros((len(texts), _FEATURES)), np.full((len(texts), _FEATURES), -1.0)
         for at in range(0, len(starts), _SLAB):
@@ -115,7 +115,7 @@ def train_network(
     weight_decay: float = 0.1,
     seed: int = 0,
 ) -> ByteNetwork:
-    """Fit all layers by AdamW. Without examples of both labels, all texts get their smoothed mean."""
+    """Fit all layers by AdamW. Without examples of both labels, every text gets their mean."""
     labels, rng = np.array(labels, float), np.random.default_rng(seed)
     network = ByteNetwork.untrained(seed, (labels.sum() + 1) / (len(labels) + 2))
     if labels.sum() in (0, len(labels)):
@@ -144,5 +144,5 @@ def _chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     counts = -(-(sizes - _CHUNK) // _STRIDE) + 1
     owners = np.repeat(np.arange(len(texts)), counts)
     number = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
-    starts = (np.cumsum(sizes) - sizes)[owners] + np.minimum(number * _STRIDE, sizes[owners] - _CHUNK)
+    starts = np.cumsum(sizes)[owners] - np.maximum(sizes[owners] - number * _STRIDE, _CHUNK)
     return sliding_window_view(np.frombuffer(b"".join(texts), np.uint8), _CHUNK), starts, owners

@@ -1,4 +1,4 @@
-"""Bringing tables of documents into the shape that the operators expect, and reading their texts."""
+"""Bringing documents into the shape that the operators expect, and reading their texts."""
 
 import re
 from collections.abc import Iterable, Iterator

@@ -1,12 +1,12 @@
 """Near-duplicate vectors by counting collisions in sorted random projections (Huang et al., 2015).
 
 Close vectors have close values in most one-dimensional projections. Two vectors *collide* in one if
-the second lies in a window centred on the first. A pair is verified if it collides so often as a pair
-at the threshold almost surely does.
+the second lies in a window centred on the first. A pair is verified if it collides so often as a
+pair at the threshold almost surely does.
 
 A window holds a fixed share of any table, so counting over the whole table would be quadratic. It
-is counted within *cells*: vectors that lie on the same sides of a few further projections. There are
-as many cells as keep them small, and the table is laid out in as many ways as the recall needs.
+is counted within *cells*: vectors that lie on the same sides of a few further projections. There
+are as many cells as keep them small, and the table is laid out in as many ways as the recall needs.
 """
 
 import math
@@ -96,7 +96,7 @@ def near_duplicate_vectors(
     sound, tile_size = rows.where("usable"), CELL_VECTORS.of(vectors.sparkSession)
     with work_folder(vectors.sparkSession) as folder:
         classes, found = store_and_measure(
-            sound.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
+            sound.groupBy("embedding").agg(F.expr("min(vec_id) AS id"), F.expr("count(*) copies")),
             folder,
             n=F.count("*"),
         )
@@ -133,7 +133,7 @@ def near_duplicate_vectors(
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as doubles, each scaled by a power of two so that no square overflows."""
+    """Vectors of one length as doubles, scaled by powers of two so that no square overflows."""
     values = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 

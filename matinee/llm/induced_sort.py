@@ -3,10 +3,10 @@
 The method is that of Nong, Zhang and Chan (2009), in the form with priority queues and induced
 common prefixes of Bingmann, Fischer and Osipov (2013).
 
-A suffix is *large* or *small* compared with the one that follows it in the text, and a *valley* is a
-small one after a large one. Given the valleys in order, a rising scan sorts all large suffixes: each
-suffix that leaves the queue enters the one before it in the text. A falling scan then sorts all
-small ones in the same way. The valleys themselves are sorted by recursion, on a text of at most
+A suffix is *large* or *small* compared with the one that follows it in the text, and a *valley* is
+a small one after a large one. Given the valleys in order, a rising scan sorts all large suffixes:
+each suffix that leaves the queue enters the one before it in the text. A falling scan then sorts
+all small ones in the same way. The valleys themselves are sorted by recursion, on a text of at most
 half the length that has a name for each stretch between two of them.
 
 Queues spill to disk, arrays as long as the text are mapped from files, and all work is done on
@@ -49,7 +49,8 @@ class _Level:
     """One text of the recursion."""
 
     text: np.ndarray
-    # Cuts the symbols into buckets, each with one symbol only or with at most two blocks of suffixes.
+    # Cuts the symbols into buckets, each with one symbol only or with at most two blocks of
+    # suffixes.
     bounds: np.ndarray
     memory_bytes: int
 
@@ -93,7 +94,8 @@ class _Level:
             positions = positions[_stable_order(text[positions])[::-1]]
             rising.seed_backwards(positions, np.zeros_like(positions))
 
-        # A name is the highest rank among equal stretches, so names at even ranks bound the buckets.
+        # A name is the highest rank among equal stretches, so names at even ranks bound the
+        # buckets.
         names, marks = zeros(count, np.uint32, self.memory_bytes), []
         rank, last_name, last_position, last_size = count, count, 0, 0
         for block in self.coalesced(block.compress(~seed) for block, seed in rising.turned()):
@@ -204,7 +206,7 @@ class _Scan:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Order a bucket of several keys, with all that its suffixes induce inside of it."""
         inside = self._suffixes(self._chains(induced, seeds, end_key), _UNKNOWN)
-        block = np.frombuffer(b"".join(part.tobytes() for part in (induced, inside, seeds)), _SUFFIX)
+        block = np.frombuffer(induced.tobytes() + inside.tobytes() + seeds.tobytes(), _SUFFIX)
         order = _stable_order(block["key"])
         return block.take(order), order >= len(block) - len(seeds)
 

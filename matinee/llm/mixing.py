@@ -7,15 +7,15 @@ decides which. Only those counts, never the documents, meet in one task.
 
 import zlib
 from collections.abc import Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.corpus import BLANKS, documents
 from matinee.llm.groups import join_groups, numbered
+from matinee.operators.ranking import ranked
 from matinee.sources.scratch import stored
 
 # The most sums that the knapsack's table holds. Longer remainders are first shortened greedily.
@@ -76,15 +76,9 @@ def mix_sources(
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)`` with the weights of ``cycle`` in turn, by code point and null last."""
-    order = F.col("source").asc_nulls_last()
-    sources = docs.where("doc_id IS NOT NULL").select("source").distinct().repartitionByRange(order)
-    sources = stored(sources.withColumn("part", F.spark_partition_id()))
-    # One row for each partition.
-    sizes = dict(sources.groupBy("part").count().collect())
-    before = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
-    turns = F.lit([n % len(cycle) for n in before])[F.col("part")]
-    turn = (turns + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1) % len(cycle)
-    return sources.select("source", F.lit(list(map(float, cycle)))[turn].alias("weight"))
+    sources = docs.where("doc_id IS NOT NULL").select("source").distinct()
+    weight = F.lit(list(map(float, cycle)))[((F.col("rank") - 1) % len(cycle)).cast("int")]
+    return ranked(sources, [F.asc_nulls_last("source")]).select("source", weight.alias("weight"))
 
 
 def _source_key() -> Column:
@@ -93,7 +87,7 @@ def _source_key() -> Column:
 
 
 def _target(sources: DataFrame, share: float, max_copies: int) -> Column:
-    """Each source's words. Sources at their ceiling leave the division until no further one does."""
+    """Each source's words. Those at their ceiling leave the division until no other does."""
     ceiling = (max_copies * F.col("source_size")).cast("double")
     capped, n_capped = F.lit(False), -1
     while True:
@@ -119,7 +113,8 @@ def fit_budget(
 
     Every length gets its proportional share, so that the mix keeps the source's spread of lengths.
     A few documents are then put back, and the knapsack fills the remaining budget. More are put
-    back until the sum is exact, all are free, or the knapsack's table is full; the nearest sum wins.
+    back until the sum is exact, all are free, or the knapsack's table is full; the nearest sum
+    wins.
     """
     if not budget:
         return np.zeros_like(counts)

@@ -89,8 +89,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         .where("slot >= 0 AND slot < bins * per_bin")
         .selectExpr(
             "row.*",
-            "first_bin + slot DIV per_bin AS sequence_id",
-            "filled + slot % per_bin * length AS offset",
+            # Dealing round the bins keeps the copies of a repeated document apart where it can.
+            "first_bin + slot % bins AS sequence_id",
+            "filled + slot DIV bins * length AS offset",
         )
     )
 

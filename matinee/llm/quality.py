@@ -22,8 +22,9 @@ def fit_quality(
     """Train the network on a seeded sample of the documents in ``labels(doc_id, quality)``.
 
     The sample has at most ``max_examples`` whole texts of ``max_bytes`` together, none with more
-    than a hundredth of that. Qualities other than 0 and 1 are ignored, null included, and of several
-    for one document the lowest holds. Without examples of both, all texts get the same score.
+    than a hundredth of that. Qualities other than 0 and 1 are ignored, null included, and of
+    several for one document the lowest holds. Without examples of both, all texts get the same
+    score.
     """
     texts = documents(docs).select("doc_id", text_bytes())
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))

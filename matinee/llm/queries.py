@@ -55,7 +55,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     pieces = training_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
@@ -73,8 +75,9 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
-    """The secrets in each document. With the ``ledger`` of an earlier run, known texts are skipped."""
-    docs, ledger = read_table(spark, folder, "documents"), ledger or f"{scratch_folder(spark)}/ledger"
+    """The secrets in each document. Texts known to an earlier run's ``ledger`` are skipped."""
+    docs = read_table(spark, folder, "documents")
+    ledger = ledger or f"{scratch_folder(spark)}/ledger"
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of(*wanted: str) -> Column:

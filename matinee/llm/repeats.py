@@ -5,9 +5,10 @@ shorter strings in it, so equal windows have equal anchors, and consecutive wind
 form a *segment*. Sharding segments by anchor therefore brings all copies of a window together,
 wherever they stand. A shard's suffix array shows them as neighbours with a long common prefix.
 
-Three steps keep the shards small without losing a repeat. A segment whose anchor occurs nowhere else
-stays where it is. Identical segments enter a shard once, with their number. And an anchor with very
-many different segments is replaced by anchors from longer strings, at last by the windows' own hash.
+Three steps keep the shards small without losing a repeat. A segment whose anchor occurs nowhere
+else stays where it is. Identical segments enter a shard once, with their number. And an anchor with
+very many different segments is replaced by anchors from longer strings, at last by the windows' own
+hash.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -65,11 +66,9 @@ def remove_repeats(
             .agg(F.sort_array(F.collect_list(span)).alias("spans"))
             .selectExpr("doc_id", "spans.start AS starts", "spans.end AS ends")
         )
-    return map_texts(
-        texts.join(removed, "doc_id", "left"),
-        _cut_out,
-        "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY",
-    )
+    spans = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+    schema = f"doc_id BIGINT, n_bytes BIGINT, spans {spans}, kept BINARY"
+    return map_texts(texts.join(removed, "doc_id", "left"), _cut_out, schema)
 
 
 def _candidates(texts: DataFrame, length: int, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -194,7 +193,8 @@ def _substrings(joined: bytes, starts: np.ndarray, sizes: np.ndarray) -> list[by
 def _shared(segments: DataFrame, folder: str) -> DataFrame:
     """The segments whose anchor occurs more than once."""
     segments = stored(segments, folder)
-    anchors = stored(segments.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1"), folder)
+    anchors = segments.groupBy("anchor").agg(F.sum("times").alias("n"))
+    anchors = stored(anchors.where("n > 1"), folder)
     return join_groups(
         segments.drop("times"), anchors, ["anchor"], size="n", spread_by=["doc_id", "start"]
     )
@@ -246,7 +246,10 @@ def _numbered_shards(
         held, last_anchor = held + batch["text"].nbytes, anchors[-1]
 
 
-def _repeats_in_shard(batches: Iterable[pa.RecordBatch], length: int, memory: int) -> Iterator[list]:
+def _repeats_in_shard(
+    batches: Iterable[pa.RecordBatch], length: int, memory: int
+) -> Iterator[list]:
+    """Join a shard's segments into one text, sort its suffixes, and give each segment's runs."""
     writers = [ArrayWriter(t, memory) for t in (np.uint8, np.uint8, np.int64, _DIGEST, np.int64)]
     text, weights, offsets, digests, copies = writers
     offsets.append([size := 0])
@@ -281,8 +284,10 @@ def _repeats_in_shard(batches: Iterable[pa.RecordBatch], length: int, memory: in
         ]
 
 
-def _repeated_windows(text: np.ndarray, weights: np.ndarray, length: int, memory: int) -> np.ndarray:
-    """Marks the windows whose equals in the suffix array, themselves included, weigh two or more."""
+def _repeated_windows(
+    text: np.ndarray, weights: np.ndarray, length: int, memory: int
+) -> np.ndarray:
+    """Marks each run of equal windows in the suffix array that weighs two or more."""
     repeated = zeros(len(text), bool, memory)
     n_groups, last = 0, (np.zeros(0, np.int64), np.zeros(0, np.int64))
     for positions, common in sorted_suffixes(text, length, memory):

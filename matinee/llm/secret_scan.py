@@ -1,8 +1,8 @@
 """Secrets in every version of every file, scanning each content once per version of a rule.
 
-A *blob* is a text, addressed by its SHA-256. The ledger is a table that only grows. Each of its rows
-says which rule versions were run over one blob and where they matched; it never holds the secrets.
-A row stands for itself, so a run that is stopped or repeated leaves the ledger correct.
+A *blob* is a text, addressed by its SHA-256. The ledger is a table that only grows. Each of its
+rows says which rule versions were run over one blob and where they matched; it never holds the
+secrets. A row stands for itself, so a run that is stopped or repeated leaves the ledger correct.
 """
 
 import hashlib

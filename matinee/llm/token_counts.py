@@ -6,8 +6,8 @@ overlap. From there on, the right chunk's tokens are those of the whole text:
 - With a SentencePiece BPE model a unit is a token. A list of tokens is the BPE encoding of its text
   exactly if every two neighbours are the encoding of theirs, and after a splice at a shared token
   every two neighbours come from one chunk's own encoding.
-- With a ``tokenizers`` file a unit is a word of its pre-tokenizer. Words are encoded separately, and
-  the search for the next word depends only on where the last one ended.
+- With a ``tokenizers`` file a unit is a word of its pre-tokenizer. Words are encoded separately,
+  and the search for the next word depends only on where the last one ended.
 
 Where two chunks share no unit, the document is encoded again with wider overlaps.
 """
@@ -34,8 +34,8 @@ _MARGIN = 32
 
 _WIDENING = 8
 
-# ``head`` maps a unit of the overlap on the left to the number of tokens up to its end, and ``tail``
-# maps a unit of the overlap on the right to the number of tokens after it.
+# ``head`` maps a unit of the overlap on the left to the number of tokens up to its end, and
+# ``tail`` maps a unit of the overlap on the right to the number of tokens after it.
 _ENCODED = (
     "doc_id BIGINT, n_bytes BIGINT, chunk INT, n_tokens BIGINT,"
     " head MAP<BIGINT, INT>, tail MAP<BIGINT, INT>"

@@ -26,7 +26,7 @@ def turned(vectors: np.ndarray, cosine: float, rng) -> np.ndarray:
 def brute_force(ids, vectors: np.ndarray) -> dict:
     linked = unit(vectors) @ unit(vectors).T >= 0.9
     component = components_of(ids, np.asarray(ids)[np.argwhere(linked)].tolist())
-    return {id: (linked[i].sum() - 1, component[id], component[id] == id) for i, id in enumerate(ids)}
+    return {id: (n - 1, component[id], component[id] == id) for id, n in zip(ids, linked.sum(1))}
 
 
 def test_collisions_are_counted_as_by_comparing_every_pair():
@@ -43,8 +43,8 @@ def test_cliques_chains_and_copies_equal_brute_force(spark, any_limits):
     for _ in range(12):
         chain.append(turned(chain[-1], 0.94, rng))
     clique, copies = turned(base[[1] * 150], 0.999, rng), base[[1] * 5 + [2] * 30]
-    vectors = np.vstack([base, *chain, clique, copies, 7 * base[3:9], turned(base[10:], 0.899, rng)])
-    vectors = rng.permutation(vectors)
+    longer, too_far = 7 * base[3:9], turned(base[10:], 0.899, rng)
+    vectors = rng.permutation(np.vstack([base, *chain, clique, copies, longer, too_far]))
     expected = brute_force(range(len(vectors)), vectors)
     assert by_id(near_duplicate_vectors(embeddings(spark, vectors))) == expected
 

@@ -52,7 +52,7 @@ def test_the_filters_lose_no_match_among_many_near_misses(spark, containment):
     phrases = {"f f f": "overlapping", "a b": "short"}
     texts = [babble(rng.randrange(90)) for _ in range(150)]
     found = by_id(scan_licenses(corpus(spark, texts), templates, phrases, containment))
-    assert found == {n: brute_force(t, templates, phrases, containment) for n, t in enumerate(texts)}
+    assert found == dict(enumerate(brute_force(t, templates, phrases, containment) for t in texts))
 
 
 def test_notices_are_found_through_case_marks_and_edits(spark):

@@ -31,7 +31,7 @@ def expected_targets(sizes: Counter) -> dict:
 
 
 def assert_mix(rows: list[tuple], mix) -> None:
-    """Right sizes and targets, and for each source the sum of whole documents nearest its target."""
+    """Right sizes and targets, and for each source the sum of documents nearest its target."""
     found = by_id(mix, "size", "source_size", "target", "taken")
     size = {id: len((text or "").encode().split()) for id, _, text in rows}
     sizes, taken, sums = Counter(), Counter(), {}

@@ -23,14 +23,18 @@ REPORTS = {
         "offset:bigint",
         "row",
     ),
-    queries.similar_embeddings: ("vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean", "id"),
+    queries.similar_embeddings: (
+        "vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean",
+        "id",
+    ),
     queries.license_labels: (
         "doc_id:bigint,n_words:bigint,n_base:bigint,first_word:bigint,last_word:bigint,"
         "base_labels:string,labels:string,score:double",
         "id",
     ),
     queries.secret_spans: (
-        "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
+        "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,"
+        "spans:string",
         "row",
     ),
     queries.token_counts: ("doc_id:bigint,n_bytes:bigint,n_tokens:bigint,over_limit:boolean", "id"),

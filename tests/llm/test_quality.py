@@ -76,7 +76,8 @@ def test_the_sample_keeps_its_bounds(spark, examples, bound, n):
 def test_held_out_labels_are_never_learned_from(spark, tmp_path, examples):
     table(spark, LABELS, [(id, 1) for id in range(50)]).write.parquet(f"{tmp_path}/labels.parquet")
     queries.quality_network(corpus(spark, map(str, range(50))), str(tmp_path))
-    assert [int(text) for text, _ in examples] == [n for n in range(50) if zlib.crc32(b"%d" % n) % 5]
+    learned = [int(text) for text, _ in examples]
+    assert learned == [n for n in range(50) if zlib.crc32(b"%d" % n) % 5]
 
 
 def test_held_out_documents_of_the_sample_are_classified_well(spark, data_dir):
