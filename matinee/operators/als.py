@@ -120,8 +120,8 @@ class _Side:
         if not self.has_shards:
             return solved
 
-        # The plan stays a single chain, so it needs no checkpoint. That moves each vector once more,
-        # which is little next to its delivery to every reading block.
+        # The plan stays a single chain, so it needs no checkpoint. That moves each vector once
+        # more, which is little next to its delivery to every reading block.
         by_id = solved.repartition(self.n_tasks, "id").sortWithinPartitions("id", "block")
         return by_id.mapInArrow(solver.solve_shards, schema)
 
@@ -145,7 +145,8 @@ class _Pairs:
             ids=F.greatest(F.approx_count_distinct("uid"), F.approx_count_distinct("mid")),
             typical_score=F.expr("coalesce(nullif(round(avg(abs(total) / count), 1), 0), 1)"),
         )
-        block_size, most_vectors = BLOCK_RATINGS.of(spark), _BLOCK_VECTOR_BYTES // solver.vector_bytes
+        block_size = BLOCK_RATINGS.of(spark)
+        most_vectors = _BLOCK_VECTOR_BYTES // solver.vector_bytes
         if measured["ids"] > most_vectors:
             block_size = min(block_size, most_vectors)
         n_cores = cores(spark)

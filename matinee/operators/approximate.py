@@ -77,7 +77,7 @@ class _Bands:
         return (band << self.bits) + (unit_vectors @ planes > 0) @ (1 << np.arange(self.bits))
 
     def route(self, vectors: DataFrame, first: int, end: Column) -> DataFrame:
-        """``(id, features, shard)``: each vector's cell in the bands from ``first`` up to ``end``."""
+        """``(id, features, shard)``: a vector's cell in each band from ``first`` to ``end``."""
 
         def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -129,7 +129,8 @@ def search_tiles(
 def merge_lists(lists: DataFrame, limit: int | None) -> DataFrame:
     """Merge the lists that a query got from different tiles."""
     if limit is not None:
-        return nest(top_k(lists.selectExpr("id", "inline(recs)"), ["id"], by_score(), limit), ["id"])
+        entries = lists.selectExpr("id", "inline(recs)")
+        return nest(top_k(entries, ["id"], by_score(), limit), ["id"])
 
     def keyed(entry: Column) -> Column:
         return F.struct((-comparable(entry.score)).alias("key"), entry.alias("entry"))
@@ -144,8 +145,9 @@ def _search_half_grid(vectors: Vectors, match: Match, n_blocks: int) -> DataFram
     n_blocks = max(n_blocks, math.isqrt(2 * cores(vectors.table.sparkSession)))
     grid = ["0 AS shard", f"{n_blocks} AS query_blocks", f"{n_blocks} AS item_blocks"]
     rows = vectors.table.selectExpr("id", "features", *grid)
+    twice = "query_block < item_block AS twice"
     asking, offered = (
-        tiles.where("query_block <= item_block").selectExpr("*", "query_block < item_block AS twice")
+        tiles.where("query_block <= item_block").selectExpr("*", twice)
         for tiles in (query_tiles(rows), item_tiles(rows))
     )
 

@@ -160,12 +160,13 @@ def _meetings(asking: DataFrame, offered: DataFrame) -> DataFrame:
     def sector(of: str) -> str:
         return f"floor(({of}) * pow(2, level))"
 
+    fitting = f"least(floor(-log2(reach)), {narrowest})"
     reached = f"sequence({sector(f'{angle} - reach')}, {sector(f'{angle} + reach')})"
     hopeful = (
         asking.selectExpr("*", "explode(array(true, false)) AS alone")
         .where(f"if(alone, w > {floor}, rest > 0 AND {length} > {floor})")
         .withColumn("reach", F.expr(f"acos(greatest({floor}, 0) / {length} / {longest})"))
-        .withColumn("level", F.expr(f"if(alone, {widest}, least(floor(-log2(reach)), {narrowest}))"))
+        .withColumn("level", F.expr(f"if(alone, {widest}, {fitting})"))
         .selectExpr("*", f"explode(if(alone, array(0L), {reached})) AS sector")
     )
     # Whoever asks in narrow sectors can only be satisfied by a point of nearly full length.

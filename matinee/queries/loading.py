@@ -73,7 +73,7 @@ def store_transfer_job(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the stored tables into compressed JSON lines, and stack what is read back."""
     target = replace(Warehouse.temporary(spark), format="json", options={"compression": "gzip"})
     transfer.run_transfer(Warehouse(spark, folder), target)
-    copies = (target.read(name).withColumn("source", F.lit(name)) for name in transfer.STORED_TABLES)
+    copies = (target.read(t).withColumn("source", F.lit(t)) for t in transfer.STORED_TABLES)
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), copies)
     texts = F.when(F.col("source") == "movies", F.array(*MOVIE_TEXT_FIELDS)).alias("texts")
     return stacked.select("source", "mid", "uid", "score", "ts", "tag", texts, "recs")

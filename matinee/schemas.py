@@ -61,7 +61,8 @@ TABLES = {
     "content_features": "mid BIGINT, tf ARRAY<INT>, features ARRAY<DOUBLE>",
     "content_neighbours": f"mid BIGINT, recs {RECS}",
     "comparison_by_user": (
-        f"recommender STRING, uid BIGINT, n_listed INT, n_targets BIGINT, n_hits INT, {LIST_QUALITY}"
+        "recommender STRING, uid BIGINT, n_listed INT, n_targets BIGINT, n_hits INT,"
+        f" {LIST_QUALITY}"
     ),
     "comparison_report": f"recommender STRING, n_users BIGINT, {LIST_QUALITY}",
     # Inputs of the live jobs.

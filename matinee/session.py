@@ -68,11 +68,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Apply session settings for the length of a block. Those that already hold are left alone."""
+    current = {name: spark.conf.get(name, None) for name in settings}
+    before = {name: value for name, value in current.items() if value != settings[name]}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():

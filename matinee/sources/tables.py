@@ -10,7 +10,8 @@ from matinee.schemas import TABLES
 from matinee.sources.folders import full_name, is_file
 from matinee.sources.scratch import scratch_folder
 
-# Left alone, the text formats turn a record that they cannot read into nulls, and a long text is one.
+# Left alone, the text formats turn a record that they cannot read into nulls, and a long text is
+# one.
 _STRICT_READING = {
     "json": {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)},
     "csv": {"mode": "FAILFAST"},

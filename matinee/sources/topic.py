@@ -56,4 +56,5 @@ def as_messages(records: DataFrame) -> DataFrame:
     ``seq`` is unique and rises within a partition. It orders one user's messages as long as
     producers key them by user.
     """
-    return records.selectExpr(f"topic_offset * {_MAX_PARTITIONS} + topic_partition AS seq", "payload")
+    seq = f"topic_offset * {_MAX_PARTITIONS} + topic_partition AS seq"
+    return records.selectExpr(seq, "payload")

@@ -28,7 +28,7 @@ def spark():
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder of the sample tables.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

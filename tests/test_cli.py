@@ -110,7 +110,8 @@ def test_jobs_run_on_a_store_of_another_format(spark, odd_folder, warehouse, for
 
 def test_topic_options_reach_the_reader(loaded, warehouse):
     warehouse.replace("rating_messages", loaded.read("rating_messages").repartition(3))
-    run("follow", warehouse, warehouse, "monthly-counts --catch-up --topic-option maxFilesPerTrigger=1")
+    options = "monthly-counts --catch-up --topic-option maxFilesPerTrigger=1"
+    run("follow", warehouse, warehouse, options)
     assert monthly_counts_table(warehouse).latest_version() == 3
 
 
