@@ -58,12 +58,8 @@ class ByteNetwork:
         w = self.weights
         data, starts, owners = _chunks(texts)
         chunks, counts = data[starts], np.bincount(owners)
-        peaks = np.concatenate(
-            [
-                self._responses(chunks[at : at + _SLAB]).argmax(axis=0)
-                for at in range(0, len(chunks), _SLAB)
-            ]
-        )
+        slabs = (chunks[at : at + _SLAB] for at in range(0, len(chunks), _SLAB))
+        peaks = np.concatenate([_peak_places(self._responses(slab)) for slab in slabs])
         # Only the bytes under a filter's peak count from here on.
         seen = chunks[np.arange(len(chunks))[:, None], peaks.T[:, :, None] + np.arange(_WIDTH)]
         windows = w["embedding"][seen].reshape(_FILTERS, len(chunks), -1)
@@ -134,6 +130,15 @@ def train_network(
     return network
 
 
+def _peak_places(responses: np.ndarray) -> np.ndarray:
+    """Where each filter peaks. Overwrites the responses, of which a chunk has at most 256."""
+    # A maximum that carries the place in its last byte is several times faster than ``argmax``.
+    bits = responses.view(f"i{responses.itemsize}")
+    bits &= ~0xFF
+    bits |= np.arange(len(bits), dtype=bits.dtype)[:, None, None]
+    return responses.max(axis=0).view(bits.dtype) & 0xFF
+
+
 def _chunks(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A view of all possible chunks of the joined texts, the rows to use, and the text of each.
 
