@@ -60,7 +60,7 @@ def start_event_neighbours(
 
     def enriched(batch: Batch) -> DataFrame:
         bounded = neighbours.for_requests_within(batch.size * ROW_BYTES)
-        # An outer join is not turned round, so a hot movie's messages stay spread over the tasks.
+        # An outer join keeps its sides, so a hot movie's messages stay spread over the tasks.
         return bounded.of(spread(batch.rows, ["seq"]), how="left").drop("rank")
 
     events = rating_events(messages).select("seq", "uid", "mid")

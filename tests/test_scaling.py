@@ -11,6 +11,7 @@ from matinee.operators.joins import salted_join, sized_join
 from matinee.operators.lookup import KeySet
 from matinee.operators.neighbours import Neighbours
 from matinee.session import BROADCAST_BYTES, overridden
+from matinee.sources.layout import lookup_options
 from matinee.sources.scratch import checkpointed, scratch_folder, shared_folder
 from matinee.sources.tables import Warehouse
 from tests.helpers import plan_of, rows_of, table
@@ -82,6 +83,17 @@ def test_a_key_set_restricts_alike_at_any_size(spark, ratings):
         assert restricted.count() == ratings.where("uid = 1").count()
 
 
+def test_a_thousand_scattered_ids_skip_the_row_groups_between_them(spark, tmp_path):
+    options = lookup_options("uid") | {"parquet.block.size": "65536"}
+    rows = spark.range(0, 400_000, 1, 1).toDF("uid")
+    rows.write.options(**options).parquet(location := str(tmp_path / "ratings"))
+    ids = rows.where("uid < 500 OR uid >= 399500")
+    found = KeySet(ids, 1000).rows_of(spark.read.parquet(location))
+    assert len(found.collect()) == 1000
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 40_000
+
+
 def test_top_k_trims_groups_before_the_shuffle(ratings):
     assert "row_number(), 20, Partial" in plan_of(recent_ratings(ratings))
 
