@@ -1,10 +1,10 @@
 """Near-duplicate texts by circulant MinHash, banding, and exact Jaccard similarity on full sets.
 
 Documents that agree in a band of their signatures share a bucket, and any two of a bucket are
-candidates. They are never listed as pairs. Each is first compared with the smallest document of the
-bucket only, which already connects most groups of copies. Buckets that still span several
-components are then compared in full, in tiles of bounded size, so that no link among the candidates
-is lost.
+candidates. They are never listed as pairs. A bucket's smallest document is its *pivot*. Each
+document is first compared with the two pivots that it meets most often, which already connects
+most groups of copies. Buckets that still span several components are then compared in full, in
+tiles of bounded size, so that no link among the candidates is lost.
 """
 
 import hashlib
@@ -17,7 +17,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -32,6 +32,8 @@ from matinee.sources.scratch import store_and_measure, stored, work_folder
 TILE_SHINGLES = Limit("spark.matinee.llm.tileShingles", 500_000)
 _LEAST_WEIGHT = 500
 
+_PIVOTS_TRIED_FIRST = 2
+
 # The rows or columns of a matrix that are built at a time.
 _SLAB = 1024
 
@@ -187,8 +189,17 @@ def _similar[T: (Column, np.ndarray)](shared: T, both_sizes: T, threshold: Fract
 def _pivot_links(
     members: DataFrame, sets: DataFrame, threshold: Fraction, folder: str
 ) -> DataFrame:
-    """Links ``(a, b)`` from documents to those of their buckets' pivots that are similar."""
-    pairs = stored(members.where("doc_id != pivot").select("doc_id", "pivot").distinct(), folder)
+    """Links ``(a, b)`` from documents to their likeliest pivots, where these are similar."""
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("times"), "pivot"))
+    pairs = stored(
+        members.where("doc_id != pivot")
+        .groupBy("doc_id", "pivot")
+        .agg(F.count("*").alias("times"), F.expr("any(size = 2) AS whole_bucket"))
+        .withColumn("place", place)
+        .where(f"place <= {_PIVOTS_TRIED_FIRST} OR whole_bucket")
+        .select("doc_id", "pivot"),
+        folder,
+    )
     pivots = pairs.groupBy("pivot").count().join(sets.toDF("pivot", "n_others", "others"), "pivot")
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
     pairs = pairs.join(sets, "doc_id")
