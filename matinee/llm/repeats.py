@@ -6,9 +6,9 @@ form a *segment*. Sharding segments by anchor therefore brings all copies of a w
 wherever they stand. A shard's suffix array shows them as neighbours with a long common prefix.
 
 Three steps keep the shards small without losing a repeat. A segment whose anchor occurs nowhere
-else stays where it is. Identical segments enter a shard once, with their number. And an anchor with
-very many different segments is replaced by anchors from longer strings, at last by the windows' own
-hash.
+else stays where it is. Identical segments enter a shard once, with their number. And an anchor
+whose segments would overfill a shard is replaced by anchors from longer strings, at last by the
+windows' own hash.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -17,7 +17,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,7 +27,6 @@ from matinee.llm.groups import MAX_HOT_GROUPS, join_groups
 from matinee.llm.induced_sort import sorted_suffixes
 from matinee.llm.rows import map_texts
 from matinee.llm.spill import ArrayWriter, zeros
-from matinee.session import HOT_KEY_ROWS
 from matinee.sources.scratch import store_and_measure, stored, work_folder
 
 # The text that is hashed at once, small enough for the processor's cache.
@@ -54,7 +53,7 @@ def remove_repeats(
     texts = documents(docs).select("doc_id", text_bytes())
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     with work_folder(docs.sparkSession) as folder:
-        segments, variants = _candidates(texts, length, folder)
+        segments, variants = _candidates(texts, length, shard_bytes, folder)
         shards = variants.repartition("anchor").sortWithinPartitions("anchor").select("*", digest)
         repeats = stored(_sort_shards(shards, length, shard_bytes, memory_bytes), folder)
         places = segments.select(digest, "doc_id", "start")
@@ -71,21 +70,23 @@ def remove_repeats(
     return map_texts(texts.join(removed, "doc_id", "left"), _cut_out, schema)
 
 
-def _candidates(texts: DataFrame, length: int, folder: str) -> tuple[DataFrame, DataFrame]:
+def _candidates(
+    texts: DataFrame, length: int, shard_bytes: int, folder: str
+) -> tuple[DataFrame, DataFrame]:
     """The segments that may hold a repeat, and the distinct ones as ``(anchor, text, copies)``."""
-    crowd = HOT_KEY_ROWS.of(texts.sparkSession)
     gram, *longer = sorted({max(1, length // 6), length - length // 12, length})
     whole = texts.withColumn("start", F.lit(0).cast("long"))
     segments = _with_text(_shared(_segments(whole, length, gram, with_text=False), folder), texts)
     levels = []
     while True:
         segments = stored(segments, folder)
-        variants = stored(segments.groupBy("anchor", "text").agg(_count("copies")), folder)
+        variants = segments.groupBy("anchor", "text").agg(F.count("*").alias("copies"))
+        variants = stored(variants, folder)
         crowded, found = store_and_measure(
             variants.groupBy("anchor")
-            .agg(_count("n"))
-            .where(F.col("n") > crowd)
-            .orderBy(F.desc("n"), "anchor")
+            .agg(F.sum(F.length("text")).alias("bytes"))
+            .where(F.col("bytes") > shard_bytes)
+            .orderBy(F.desc("bytes"), "anchor")
             .limit(MAX_HOT_GROUPS),
             folder,
             n=F.count("*"),
@@ -99,10 +100,6 @@ def _candidates(texts: DataFrame, length: int, folder: str) -> tuple[DataFrame,
         segments = _shared(finer, folder).select("anchor", "doc_id", "start", "text")
 
 
-def _count(name: str) -> Column:
-    return F.count("*").alias(name)
-
-
 def _segments(rows: DataFrame, length: int, gram: int, with_text: bool = True) -> DataFrame:
     """Cut ``rows(doc_id, start, text)`` into segments, by anchors from strings of ``gram`` bytes.
 

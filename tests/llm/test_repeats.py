@@ -81,7 +81,8 @@ def test_odd_texts_and_a_crowded_passage_equal_brute_force(spark, tiny_limits, l
     texts = [*ODD_TEXTS[:-1], prose(2, 9000), prose(3, 50) + prose(2, 5000), prose(4, 60) * 3]
     texts += [f"{prose(10 + n, 30)} {common[n % 7 :]} {prose(500 + n, 30)}" for n in range(60)]
     texts += [prose(5, 100)] * 20
-    result = remove_repeats(corpus(spark, texts), length, shard_bytes=1, memory_bytes=1 << 19)
+    docs = corpus(spark, texts)
+    result = remove_repeats(docs, length, shard_bytes=1500, memory_bytes=1 << 19)
     assert by_id(result) == brute_force(dict(enumerate(texts)), length)
 
 
@@ -89,7 +90,7 @@ def test_a_passage_in_many_contexts_does_not_crowd_one_anchor(spark, tiny_limits
     texts = [f"{prose(10 + n, 30)} {prose(1, 40)} {prose(500 + n, 30)}" for n in range(200)]
     with work_folder(spark) as folder:
         rows = corpus(spark, texts).select("doc_id", text_bytes())
-        _, variants = repeats._candidates(rows, 200, folder)
+        _, variants = repeats._candidates(rows, 200, 5 * 200, folder)
         assert variants.groupBy("anchor").count().agg(F.max("count")).first()[0] <= 5
 
 
