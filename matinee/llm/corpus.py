@@ -9,7 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import ROW_BYTES, fits_broadcast
 from matinee.session import cores
+from matinee.sources.scratch import store_and_measure
 
 # The characters that separate words, for use inside a character class.
 BLANKS = r"\x20\x09-\x0D"
@@ -55,19 +57,35 @@ def documents(rows: DataFrame, *columns: str) -> DataFrame:
     return one_row_per_id(rows.select("doc_id", text_or_empty(), *columns), "doc_id")
 
 
+def for_join_with_texts(notes: DataFrame, folder: str | None = None) -> DataFrame:
+    """Store a table of a few numbers per document, and choose how texts are joined with it.
+
+    While its counted rows allow a broadcast, no text moves. Beyond that each task hashes its share
+    of the table, so texts are shuffled once but never sorted or spilled.
+    """
+    notes, found = store_and_measure(notes, folder, n=F.count("*"))
+    small = fits_broadcast(notes, found["n"] * ROW_BYTES)
+    return notes.hint("broadcast" if small else "shuffle_hash")
+
+
 def repeat_documents(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    """Each document with all its columns, as often as ``copies(doc_id, copies)`` says."""
+    """Each document with all its columns, as often as ``copies(doc_id, copies)`` says.
+
+    A document that is not listed, or is listed with null, stays once.
+    """
     whole = F.struct(*(rows[f"`{name}`"] for name in rows.columns)).alias("row")
+    changes = for_join_with_texts(copies.where("copies != 1").select("doc_id", "copies"))
+    times = F.coalesce(F.col("copies").cast("int"), F.lit(1))
     return (
         one_row_per_id(rows.select("doc_id", whole), "doc_id")
-        .join(copies.where("copies > 0").select("doc_id", "copies"), "doc_id")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        .join(changes, "doc_id", "left")
+        .select("row", F.explode(F.array_repeat(F.lit(0), times)))
         .select("row.*")
     )
 
 
 def keep_documents(rows: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that ``decisions(doc_id, kept)`` keeps."""
+    """The documents, with all their columns, that ``decisions(doc_id, kept)`` does not drop."""
     return repeat_documents(rows, decisions.selectExpr("doc_id", "int(kept) AS copies"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from matinee.llm.components import connected_components, local_roots
-from matinee.llm.corpus import documents, text_bytes, word_blocks
+from matinee.llm.corpus import documents, for_join_with_texts, text_bytes, word_blocks
 from matinee.llm.groups import join_groups, tiled
 from matinee.llm.rows import map_texts
 from matinee.session import Limit
@@ -123,9 +123,10 @@ def near_duplicates(
             folder,
         )
         members = _shared_buckets(signed.join(classes, "doc_id", "semi"), folder)
+        candidates = for_join_with_texts(members.select("doc_id").distinct(), folder)
         sets = stored(
             map_texts(
-                texts.join(members.select("doc_id").distinct(), "doc_id", "semi"),
+                texts.join(candidates, "doc_id", "semi"),
                 list_shingles,
                 "doc_id BIGINT, n_shingles BIGINT, shingles ARRAY<BIGINT>",
             ),

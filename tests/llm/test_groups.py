@@ -1,12 +1,13 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm.components import connected_components, local_roots
 from matinee.llm.corpus import documents, repeat_documents, word_blocks
 from matinee.llm.groups import join_groups, numbered
-from matinee.session import overridden
+from matinee.session import BROADCAST_BYTES, overridden
 from matinee.sources.scratch import work_folder
 from tests.helpers import rows_of, table
 from tests.llm.corpora import components_of, prose
@@ -34,6 +35,19 @@ def test_a_document_is_an_id(spark):
     assert rows_of(repeat_documents(docs, copies)) == [(2, None)] * 3
 
 
+@pytest.mark.parametrize(
+    ("limit", "join"), [("1000000", "BroadcastHashJoin"), ("100", "ShuffledHashJoin")]
+)
+def test_decisions_are_broadcast_only_within_the_limit(spark, capsys, limit, join):
+    docs = table(spark, "doc_id BIGINT, text STRING", enumerate("abcdef"))
+    decided = [(0, 0), (1, 1), (2, 2), (3, None), (4, -1), (9, 2)]
+    with overridden(spark, {BROADCAST_BYTES.setting: limit}):
+        repeated = repeat_documents(docs, table(spark, "doc_id BIGINT, copies INT", decided))
+        repeated.explain()
+        assert join in capsys.readouterr().out
+        assert rows_of(repeated) == [(1, "b"), (2, "c"), (2, "c"), (3, "d"), (5, "f")]
+
+
 def test_word_blocks_never_cut_a_word():
     text = prose(0, 300_000).encode()
     blocks = list(word_blocks(text))
