@@ -25,6 +25,7 @@ from matinee.llm.corpus import text_or_empty, text_slices
 from matinee.llm.groups import numbered
 from matinee.llm.rows import map_batches
 from matinee.operators.joins import across_cores
+from matinee.session import overridden
 from matinee.sources.scratch import stored
 
 CAPACITY = 4096
@@ -35,6 +36,9 @@ _ENCODED_WORDS = 1_500_000
 _KNOWN_WORDS = 1_000_000
 _JOINED_WORDS = 512
 
+# A batch of texts is held several times over outside the heap, on its way to Python and in there.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_ENCODED_BYTES // 2)}
+
 
 def cut_pieces(
     docs: DataFrame, tokenizer_file: str | Path, *, end_id: int, capacity: int = CAPACITY
@@ -58,6 +62,8 @@ def cut_pieces(
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     yield doc_id, piece, start, len(part), part.tobytes()
+            # Arrow would keep its freed buffers for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(text_or_empty()).alias("text")
     texts = across_cores(docs.select(F.col("doc_id").cast("long"), text))
@@ -73,7 +79,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``piece``, so a rerun gives the same sequences.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    pieces = stored(pieces.select("doc_id", "piece", "length", F.struct("*").alias("row")))
+    with overridden(pieces.sparkSession, _SMALL_BATCHES):
+        pieces = stored(pieces.select("doc_id", "piece", "length", F.struct("*").alias("row")))
     # All lengths out of range meet in one row, which bounds the counts by the capacity.
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(length).count().collect())
@@ -224,12 +231,17 @@ class _Encoder:
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
         # Frequent words arrive early, so those are the ones to remember.
         known, ids = self._words[:_KNOWN_WORDS], self._ids[:_KNOWN_WORDS]
-        coded = pa.concat_arrays([known, words]).dictionary_encode()
-        fresh = coded.dictionary[len(known) :]
+        coded = words.dictionary_encode()
+        # The many known words probe the few at hand, which keeps the hash table small.
+        places = pc.index_in(known, value_set=coded.dictionary)
+        rows = np.full(len(coded.dictionary), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        fresh = coded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(known) + np.arange(len(fresh))
         groups = (fresh.slice(at, _JOINED_WORDS) for at in range(0, len(fresh), _JOINED_WORDS))
-        self._words = coded.dictionary
+        self._words = pa.concat_arrays([known, fresh])
         self._ids = pa.concat_arrays([ids, *map(self._encode_words, groups)])
-        return self._ids.take(coded.indices[len(known) :])
+        return self._ids.take(rows).take(coded.indices)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """One call encodes many words, with a divider after each, unless one of them has it too."""

@@ -7,10 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from matinee.llm import queries
+from matinee.llm import packing, queries
 from matinee.llm.packing import assemble, cut_pieces, pack, plan_slots
 from tests.helpers import table
-from tests.llm.corpora import ODD_TEXTS, corpus
+from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
 
 def one_by_one(lengths: list[int], capacity: int) -> list[int]:
@@ -80,6 +80,15 @@ def test_odd_texts_come_back_from_their_sequences(spark, tokenizer_dir, name):
     assert gapless_fills(rows) == one_by_one([row.length for row in rows], 99)
 
 
+def test_ids_do_not_depend_on_how_many_words_a_task_remembers(spark, tokenizer_dir, monkeypatch):
+    for name, value in {"_KNOWN_WORDS": 40, "_ENCODED_WORDS": 70, "_ENCODED_BYTES": 900}.items():
+        monkeypatch.setattr(packing, name, value)
+    texts = dict(enumerate(["", *(prose(n, 50, vocabulary=200) for n in range(30)), None, " "]))
+    path = tokenizer_dir / "word_bpe_49k.json"
+    rows = cut_pieces(corpus(spark, texts), path, end_id=1).collect()
+    assert sorted(map(tuple, rows)) == expected_pieces(path, texts, packing.CAPACITY)
+
+
 def test_other_columns_are_carried_whatever_their_names(spark):
     schema = "doc_id BIGINT, piece INT, length BIGINT, place STRING, bins STRING, offset STRING"
     (row,) = pack(table(spark, schema, [(1, 0, 5, "p", "b", "old")]), 10).collect()
