@@ -249,9 +249,10 @@ def _alternate(pairs: _Pairs, movies: DataFrame, solver: Solver, iterations: int
     spark = pairs.rows.sparkSession
     training = sibling_session(spark, _WHILE_ITERATING)
     pairs, movies = replace(pairs, rows=moved_to(training, pairs.rows)), moved_to(training, movies)
+    packed = replace(solver, packed=True)
     with _cached_sides(pairs) as (by_user, by_movie):
         for done in range(1, iterations):
-            movies = by_movie.solve(by_user.solve(movies, solver), solver)
+            movies = by_movie.solve(by_user.solve(movies, packed), packed)
             if done % _ITERATIONS_PER_CHECKPOINT == 0:
                 movies = checkpointed(movies)
         users, n_users = checkpoint_and_count(by_user.solve(movies, solver))
