@@ -30,6 +30,8 @@ def scan_licenses(
     templates: Mapping[str, str] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     containment: float = 0.8,
+    *,
+    with_blocks: bool = False,
 ) -> DataFrame:
     """Label documents by ``phrases`` that stand word for word, and by ``templates`` that nearly do.
 
@@ -40,7 +42,9 @@ def scan_licenses(
     - ``doc_id`` and ``n_words``;
     - ``n_base``, the number of places where a phrase stands, ``first_word`` and ``last_word``, the
       first and last of them (null without any), and the phrases' sorted ``base_labels``;
-    - the sorted ``labels`` of all matching templates and the best containment, ``score``.
+    - the sorted ``labels`` of all matching templates and the best containment, ``score``;
+    - if asked, ``blocks``: every match as ``(start, end, label, containment)``, in that order. The
+      block runs from word ``start`` to before word ``end``.
 
     A text without words has no labels and the score 0.
     """
@@ -70,7 +74,8 @@ def scan_licenses(
         .unionByName(similar, allowMissingColumns=True)
     )
     base_label = F.when(F.col("start").isNotNull(), F.col("label"))
-    return found.groupBy("doc_id").agg(
+    block = F.when(F.col("block").isNotNull(), F.struct("block", "label", "containment"))
+    labelled_docs = found.groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.count("start").alias("n_base"),
         F.min("start").cast("long").alias("first_word"),
@@ -78,6 +83,19 @@ def scan_licenses(
         F.sort_array(F.collect_set(base_label)).alias("base_labels"),
         F.sort_array(F.collect_set("label")).alias("labels"),
         F.coalesce(F.max("containment"), F.lit(0.0)).alias("score"),
+        F.sort_array(F.collect_list(block)).alias("blocks"),
+    )
+    if not with_blocks:
+        return labelled_docs.drop("blocks")
+    return labelled_docs.withColumn("blocks", F.transform("blocks", _within_text))
+
+
+def _within_text(match: Column) -> Column:
+    """A match whose block ends with the text at the latest."""
+    return F.struct(
+        match["block"]["start"].alias("start"),
+        F.least(match["block"]["end"], "n_words").alias("end"),
+        *(match[name].alias(name) for name in ("label", "containment")),
     )
 
 
@@ -135,7 +153,7 @@ def _phrase_places(hits: DataFrame, phrases: Sequence[tuple[str, list[int]]]) ->
 def _matching_blocks(
     hits: DataFrame, templates: Sequence[tuple[str, list[int]]], containment: float
 ) -> DataFrame:
-    """``(doc_id, label, containment)`` for every pair of block and template that matches."""
+    """``(doc_id, block, label, containment)`` for every matching pair of block and template."""
     spark = hits.sparkSession
     # At most one row for each token of the templates.
     frequency = dict(hits.groupBy("token").count().collect())
@@ -177,11 +195,12 @@ def _matching_blocks(
         .where("reachable >= needed")
     )
     whole = _literal(spark, "template INT, label STRING, wanted ARRAY<INT>", sets)
+    words = f"struct(block * {stride} AS start, (block + 2) * {stride} + 1 AS end) AS block"
     return (
         candidates.join(whole, "template")
         .withColumn("overlap", F.size(F.array_intersect("ranks", "wanted")))
         .where("overlap >= needed")
-        .selectExpr("doc_id", "label", "overlap / size(wanted) AS containment")
+        .selectExpr("doc_id", words, "label", "overlap / size(wanted) AS containment")
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 from matinee.llm import queries
 from matinee.llm.license_texts import PHRASES, TEMPLATES
 from matinee.llm.licenses import scan_licenses
+from tests.helpers import plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 
 
@@ -70,6 +71,16 @@ def test_notices_are_found_through_case_marks_and_edits(spark):
     assert found == {n: brute_force(t, TEMPLATES, PHRASES, 0.8) for n, t in enumerate(texts)}
 
 
+def test_blocks_tell_where_notices_stand_and_cost_nothing_unless_asked(spark):
+    docs, templates = corpus(spark, ["x x x x x a b c x x", "a b c", None]), {"a b c": "abc"}
+    assert by_id(scan_licenses(docs, templates, {}, with_blocks=True), "blocks") == {
+        0: ([(4, 9, "abc", 1.0)],),
+        1: ([(0, 3, "abc", 1.0)],),
+        2: ([],),
+    }
+    assert "collect_list" not in plan_of(scan_licenses(docs, templates, {}))
+
+
 def test_the_report_equals_brute_force_on_the_sample(spark, sample, sample_texts):
     rows = {id: brute_force(text, TEMPLATES, PHRASES, 0.8) for id, text in sample_texts.items()}
     expected = {id: (*r[:4], ",".join(r[4]), ",".join(r[5]), r[6]) for id, r in rows.items()}
