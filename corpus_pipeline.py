@@ -4,6 +4,9 @@ Each stage is a function of the session, the documents that the stage before it
 of the input tables. All but the last return the columns of the documents.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +15,11 @@ from matinee.llm.corpus import keep_documents, repeat_documents
 from matinee.llm.exact_dedup import exact_duplicates
 from matinee.llm.mixing import cyclic_weights, mix_sources
 from matinee.llm.near_dedup import near_duplicates
-from matinee.llm.packing import pack
+from matinee.llm.packing import assemble, pack
 from matinee.llm.quality import quality_score
+from matinee.llm.stages import run_stages
 from matinee.operators.joins import across_cores
+from matinee.session import build_session
 from matinee.sources.scratch import stored
 
 
@@ -59,3 +64,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store every stage's result and the assembled sequences. Started again, the job resumes."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables")
+    args = parser.parse_args(argv)
+    spark = build_session("matinee corpus")
+    docs = queries.read_table(spark, args.input, "documents")
+    stages = [*STAGES, ("sequences", lambda spark, pieces, folder: assemble(pieces))]
+    for name, location in run_stages(docs, stages, args.input, args.output).items():
+        print(f"{name}: {spark.read.parquet(location).count()} rows in {location}")
+
+
+if __name__ == "__main__":
+    main()

@@ -96,6 +96,13 @@ def test_the_pipeline_takes_empty_and_broken_tables(spark, no_rows, broken_ids):
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, broken_ids).collect()) == [1, 2]
 
 
+def test_the_command_stores_the_sequences(spark, broken_ids, tmp_path, capsys):
+    corpus_pipeline.main(["--input", broken_ids, "--output", str(tmp_path)])
+    (sequence,) = spark.read.parquet(f"{tmp_path}/sequences/attempt-1").collect()
+    assert sorted(sequence.doc_ids) == [1, 2]
+    assert "packing: 2 rows" in capsys.readouterr().out
+
+
 def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     clean = [prose(n, 120) for n in range(80)]
     # Made-up junk: clean texts with symbols after every word.
