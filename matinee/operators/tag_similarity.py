@@ -17,6 +17,8 @@ only if the two point in nearly the same direction. They are joined by sectors o
 the narrower the higher the score, and the pairs that cannot win mostly never meet.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,17 @@ from matinee.functions.numbers import SCORE_DECIMALS, uniform_sql
 from matinee.functions.text import trim_blanks
 from matinee.operators.joins import ROW_BYTES, salted_join, sized_join
 from matinee.operators.lookup import KeySet
+from matinee.operators.pairing import End, Scores, score_pairs
 from matinee.operators.ranking import by_score, top_k
 from matinee.operators.search import LIST_LENGTH, NEIGHBOUR_SIMILARITY
+from matinee.operators.tile import places
 from matinee.sources.scratch import checkpoint_and_measure, checkpointed
 
 # Bounds are loosened by this much, so that floating-point error never prunes a true neighbour.
 _SLACK = 1e-6
 _BANDS_PER_DOUBLING = 8
 _POSTINGS_PER_TASK = 1_000
+_LOOKUPS_PER_STEP = 1 << 20
 _FIRST_WAVE = 160
 _WAVE_GROWTH = 6
 # A sector of level ``n`` spans ``2 ** -n`` radians. The slack makes narrower ones useless.
@@ -64,7 +69,7 @@ def tag_neighbours(
     best, to_beat = None, asking.withColumn("to_beat", F.lit(above))
     for wave in range(n_waves):
         pairs = checkpointed(_proposed_pairs(to_beat, offered.where(f"wave = {wave}")))
-        cosines = _cosines(pairs, postings, size).where(F.col("score") > above)
+        cosines = _cosines(pairs, postings, n_movies, size).where(F.col("score") > above)
         if best is not None:
             cosines = cosines.unionByName(best.drop("pos")).dropDuplicates(["mid", "other_mid"])
         best = top_k(cosines, ["mid"], by_score("other_mid"), limit)
@@ -82,7 +87,7 @@ def _term_counts(tags: DataFrame) -> DataFrame:
 
 
 def _postings(counts: DataFrame, n_movies: int, size: int) -> DataFrame:
-    """``(mid, term, w, rest, tail, n_terms)`` for the weighted terms that movies share.
+    """``(mid, term, w, rest, tail)`` for the weighted terms that movies share.
 
     ``tail`` is a fingerprint. Running sums go over a movie's few bands, not its many terms.
     """
@@ -106,7 +111,6 @@ def _postings(counts: DataFrame, n_movies: int, size: int) -> DataFrame:
             f"sum(n) {tail} AS tail_terms",
             f"sum(square) {tail} AS tail_square",
             f"bit_xor(content) {tail} AS tail_content",
-            f"sum(n) {whole} AS n_terms",
             f"sqrt(sum(square) {whole}) AS norm",
         )
     )
@@ -118,7 +122,6 @@ def _postings(counts: DataFrame, n_movies: int, size: int) -> DataFrame:
         "if(tail_terms = 1, 0, sqrt(greatest(tail_square - weight * weight, 0)) / norm"
         f" + {_SLACK}) AS rest",
         "xxhash64(tail_content, norm) AS tail",
-        "n_terms",
     )
 
 
@@ -143,11 +146,11 @@ def _offered(postings: DataFrame, limit: int, above: float, size: int) -> tuple[
 
 
 def _proposed_pairs(asking: DataFrame, offered: DataFrame) -> DataFrame:
-    """``(mid, other_mid, is_shorter)`` for the pairs whose bound reaches ``to_beat``."""
+    """``(mid, other_mid)`` for the pairs whose bound reaches ``to_beat``."""
     return (
         _meetings(asking, offered)
         .where(f"mid != other_mid AND w * other_w + rest * other_rest > to_beat - {_SLACK}")
-        .selectExpr("mid", "other_mid", "n_terms <= other_n_terms AS is_shorter")
+        .select("mid", "other_mid")
         .distinct()
     )
 
@@ -178,7 +181,7 @@ def _meetings(asking: DataFrame, offered: DataFrame) -> DataFrame:
         "alone",
         "level",
         f"{sector(angle)} AS sector",
-        *(f"{name} AS other_{name}" for name in ("mid", "w", "rest", "n_terms")),
+        *(f"{name} AS other_{name}" for name in ("mid", "w", "rest")),
     )
     key = ["term", "alone", "level", "sector"]
     return salted_join(hopeful, others, key, rows_per_task=_POSTINGS_PER_TASK)
@@ -195,16 +198,35 @@ def _heaviest(postings: DataFrame, k: int, above: float) -> DataFrame:
     return ranked.withColumn("rank", F.expr(rank)).where(f"rank <= {k}").select(*postings.columns)
 
 
-def _cosines(pairs: DataFrame, postings: DataFrame, size: int) -> DataFrame:
+def _cosines(pairs: DataFrame, postings: DataFrame, n_movies: int, size: int) -> DataFrame:
+    """Add each pair's ``score``. Its terms meet inside a task, and are never shuffled with it."""
+    vectors = postings.selectExpr("mid AS id", "term", "w")
+    ends = End("mid", vectors, n_movies, size), End("other_mid", vectors, n_movies, size)
+    return score_pairs(pairs, ends, _sparse_dot_products, ["score"])
+
+
+def _sparse_dot_products(first: pa.Table, second: pa.Table) -> Scores:
     """Score pairs by looking up the terms of the shorter vector in the longer one."""
-    sides = pairs.selectExpr(
-        "mid",
-        "other_mid",
-        "if(is_shorter, mid, other_mid) AS shorter",
-        "if(is_shorter, other_mid, mid) AS longer",
-    )
-    shorter = postings.selectExpr("mid AS shorter", "term", "w")
-    longer = postings.selectExpr("mid AS longer", "term", "w AS other_w")
-    terms = sized_join(sides, shorter, ["shorter"], lookup_bytes=size)
-    shared = sized_join(terms, longer, ["longer", "term"], lookup_bytes=size)
-    return shared.groupBy("mid", "other_mid").agg(F.expr("sum(w * other_w) AS score"))
+    both = pa.concat_tables([first, second])
+    terms = both["term"].combine_chunks().dictionary_encode()
+    n_terms = len(terms.dictionary)
+    _, movies = np.unique(both["id"].to_numpy(), return_inverse=True)
+    keys, rows = np.unique(movies * n_terms + terms.indices.to_numpy(), return_index=True)
+    weights, lengths = both["w"].to_numpy()[rows], np.bincount(keys // n_terms)
+    starts = np.cumsum(lengths) - lengths
+
+    def dots(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
+        pair = np.arange(len(shorter)).repeat(lengths[shorter])
+        own = starts[shorter][pair] + places(pair)
+        wanted = keys[own] + ((longer - shorter) * n_terms)[pair]
+        other = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+        products = weights[own] * weights[other] * (keys[other] == wanted)
+        return np.bincount(pair, products, len(shorter))
+
+    def score(first_rows: np.ndarray, second_rows: np.ndarray) -> list[np.ndarray]:
+        a, b = movies[first_rows], movies[len(first) + second_rows]
+        shorter, longer = np.where(lengths[a] <= lengths[b], [a, b], [b, a])
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths[shorter]) // _LOOKUPS_PER_STEP)) + 1
+        return [np.concatenate([*map(dots, np.split(shorter, cuts), np.split(longer, cuts))])]
+
+    return score
