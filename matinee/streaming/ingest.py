@@ -64,4 +64,5 @@ def start_event_neighbours(
         return bounded.of(spread(batch.rows, ["seq"]), how="left").drop("rank")
 
     events = rating_events(messages).select("seq", "uid", "mid")
-    return maintain(event_neighbours_table(target), events, enriched, interval)
+    # The messages are spread before they multiply, so the far larger log is never shuffled.
+    return maintain(event_neighbours_table(target), events, enriched, interval, rebalance=False)
