@@ -6,12 +6,12 @@ alone, and so does the number of bands that finds them with a wanted probability
 and nothing is sampled: the recall holds for any vectors. Returned scores are exact.
 
 The number of cells grows with the table, to whatever makes the search cheapest. For a table of up
-to about a hundred thousand vectors that is a single cell. Crowded cells are cut into the same
-bounded tiles as an exact search.
+to a few million vectors that is a single cell, whose pairs are all screened. Crowded cells are cut
+into the same bounded tiles as an exact search.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
@@ -27,6 +27,8 @@ from matinee.operators.ranking import by_score, nest, top_k
 from matinee.operators.search import (
     LIST_LENGTH,
     NEIGHBOUR_SIMILARITY,
+    Strategy,
+    block_sizes,
     item_tiles,
     neighbour_match,
     prediction_match,
@@ -39,8 +41,9 @@ from matinee.operators.vectors import Vectors, to_matrix, unit_rows
 from matinee.session import TILE_VECTORS, cores
 from matinee.sources.scratch import checkpoint_and_measure, checkpointed
 
-# Sending a vector to a cell costs about as much as scoring this many pairs.
-_COPY_COST = 2_000
+# Hashing a vector, shuffling it to a cell and unpacking it there costs about as much as screening
+# this many pairs.
+_COPY_COST = 32_000
 _MAX_BITS = 32
 
 
@@ -107,11 +110,12 @@ def approximate_similar_pairs(
 
     def first_meetings(tile: Tile) -> Iterator[pa.RecordBatch]:
         """Each pair once: from its lower id, and in the first band that brings it together."""
-        sides = [unit_rows(to_matrix(s["features"], tile.size)) for s in (tile.queries, tile.items)]
         band = tile.queries["shard"][0].as_py() >> bands.bits
+        tables = (tile.queries, tile.items) if band else ()
+        sides = [unit_rows(to_matrix(rows["features"], tile.size)) for rows in tables]
         earlier = [[bands.cells(side, before) for side in sides] for before in range(band)]
         query_ids, item_ids = tile.queries["id"].to_numpy(), tile.items["id"].to_numpy()
-        for pairs in tile.matches():
+        for pairs in tile.matches(among=np.flatnonzero(query_ids < item_ids[-1])):
             pairs = pairs.take(query_ids[pairs.rows] < item_ids[pairs.columns])
             for query_cells, item_cells in earlier:
                 pairs = pairs.take(query_cells[pairs.rows] != item_cells[pairs.columns])
@@ -187,11 +191,12 @@ def _search_cells(
     items: DataFrame,
     match: Match,
     size: int,
-    strategy: Callable[[Tile], Iterator[pa.RecordBatch]] = Tile.search,
+    strategy: Strategy | None = None,
 ) -> DataFrame:
     """``(id, recs)`` from every tile of every ``shard`` that has both queries and items."""
     spark = queries.sparkSession
-    block = TILE_VECTORS.of(spark)
+    most_queries, most_items = block_sizes(spark)
+    query_blocks, item_blocks = f"ceil(n_queries / {most_queries})", f"ceil(n_items / {most_items})"
     crowds, measured = checkpoint_and_measure(
         queries.selectExpr("shard", "1 AS n_queries", "0 AS n_items")
         .union(items.selectExpr("shard", "0", "1"))
@@ -199,14 +204,14 @@ def _search_cells(
         .agg(F.sum("n_queries").alias("n_queries"), F.sum("n_items").alias("n_items"))
         .where("n_queries > 0 AND n_items > 0"),
         cells=F.count("*"),
-        tiles=F.expr(f"coalesce(sum(ceil(n_queries / {block}) * ceil(n_items / {block})), 1)"),
+        tiles=F.expr(f"coalesce(sum({query_blocks} * {item_blocks}), 1)"),
     )
     # Few tiles are cut further, to keep all cores busy.
     finer = math.ceil(cores(spark) / measured["tiles"])
     grids = crowds.selectExpr(
         "shard",
-        f"{finer} * ceil(n_queries / {block}) AS query_blocks",
-        f"ceil(n_items / {block}) AS item_blocks",
+        f"{finer} * {query_blocks} AS query_blocks",
+        f"{item_blocks} AS item_blocks",
     )
     asking, offered = (
         sized_join(side, grids, ["shard"], lookup_bytes=measured["cells"] * ROW_BYTES)
