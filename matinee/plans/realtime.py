@@ -39,7 +39,7 @@ def factor_neighbours(
 def genre_neighbours(source: Warehouse) -> Neighbours:
     """All neighbours by genre, which movies that nobody has rated have too."""
     profiles = genre_profiles(source.read("movies"))
-    return SharedNeighbours.from_profiles(profiles.lists(), profiles.members())
+    return SharedNeighbours.from_profiles(profiles.lists(), profiles.members(), profiles.links())
 
 
 def serve(
