@@ -8,6 +8,9 @@ and nothing is sampled: the recall holds for any vectors. Returned scores are ex
 The number of cells grows with the table, to whatever makes the search cheapest. For a table of up
 to a few million vectors that is a single cell, whose pairs are all screened. Crowded cells are cut
 into the same bounded tiles as an exact search.
+
+A user's best movies lie at a wide angle, where bands save little. For many users, a fitted
+:mod:`~matinee.operators.shortlist` of movies takes their place if it is cheaper.
 """
 
 import math
@@ -36,6 +39,7 @@ from matinee.operators.search import (
     search,
     search_tiles,
 )
+from matinee.operators.shortlist import SAMPLE_USERS, search_shortlist, shortlist
 from matinee.operators.tile import Match, Tile
 from matinee.operators.vectors import Vectors, to_matrix, unit_rows
 from matinee.session import TILE_VECTORS, cores
@@ -45,6 +49,8 @@ from matinee.sources.scratch import checkpoint_and_measure, checkpointed
 # this many pairs.
 _COPY_COST = 32_000
 _MAX_BITS = 32
+# Below this many users, the exact lists of a shortlist's samples are a large part of the whole job.
+_SHORTLIST_USERS = 20 * SAMPLE_USERS
 
 
 @dataclass(frozen=True)
@@ -111,9 +117,7 @@ def approximate_similar_pairs(
     def first_meetings(tile: Tile) -> Iterator[pa.RecordBatch]:
         """Each pair once: from its lower id, and in the first band that brings it together."""
         band = tile.queries["shard"][0].as_py() >> bands.bits
-        tables = (tile.queries, tile.items) if band else ()
-        sides = [unit_rows(to_matrix(rows["features"], tile.size)) for rows in tables]
-        earlier = [[bands.cells(side, before) for side in sides] for before in range(band)]
+        earlier = [[bands.cells(side, before) for side in tile.vectors] for before in range(band)]
         query_ids, item_ids = tile.queries["id"].to_numpy(), tile.items["id"].to_numpy()
         for pairs in tile.matches(among=np.flatnonzero(query_ids < item_ids[-1])):
             pairs = pairs.take(query_ids[pairs.rows] < item_ids[pairs.columns])
@@ -136,7 +140,11 @@ def approximate_recommend(
     seed: int = 42,
     bits: int | None = None,
 ) -> DataFrame:
-    """``(uid, recs)``, holding each entry of the exact lists with at least probability ``recall``.
+    """``(uid, recs)``, expected to hold at least a share ``recall`` of the exact lists' entries.
+
+    Many users are scored against a shortlist of movies, if that at least halves the work. Its
+    recall holds over all users together, and a rare taste may lose more. Otherwise, and whenever
+    ``bits`` is given, bands find each single entry with at least that probability.
 
     All users first meet the longest movie vectors and their cell of one band. To beat the end of
     that list, another movie must lie within a known angle of the user, which gives the bands that
@@ -145,6 +153,11 @@ def approximate_recommend(
     spark, match = users.table.sparkSession, prediction_match(limit)
     users, movies = users.nonzero(), movies.nonzero()
     bands = _bands(movies, NEIGHBOUR_SIMILARITY, recall, seed, bits)
+    if bits is None and users.count > _SHORTLIST_USERS:
+        promising = shortlist(users, movies, limit, recall, seed)
+        by_bands = bands.needed(NEIGHBOUR_SIMILARITY) * bands.cost(movies)
+        if 2 * promising.count < min(movies.count, by_bands):
+            return search_shortlist(users, promising, movies, limit).withColumnRenamed("id", "uid")
     if bands.bits == 0:
         return search(users, movies, match).withColumnRenamed("id", "uid")
 

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import ROW_BYTES, sized_join
+from matinee.operators.lookup import KeySet
 from matinee.operators.ranking import counted_off, ranked, top_k
 from matinee.operators.realtime import Recommender
 from matinee.operators.search import LIST_LENGTH
 from matinee.operators.statistics import rating_counts
-from matinee.sources.scratch import checkpoint_and_count, checkpointed
+from matinee.sources.scratch import checkpoint_and_count, checkpointed, store_and_measure
 
 MEASURES = ("precision_at_20", "recall_at_20", "ndcg_at_20")
 
+# The head of the popularity ranking is as long as this many lists.
+_HEAD_LISTS = 5
+
 
 def later_likes(events: DataFrame, ratings: DataFrame) -> DataFrame:
     """The distinct ``(uid, mid)`` that some event likes and that have no stored rating."""
@@ -27,11 +31,39 @@ def later_likes(events: DataFrame, ratings: DataFrame) -> DataFrame:
 def popular_unseen(users: DataFrame, ratings: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """``(uid, pos, mid)``: for each of ``users``, the most-rated movies that they have not rated.
 
-    Only rated movies are passed over, so a user needs as many places of the ranking beyond the
-    limit as they have rated movies. The work thus follows the ratings, not users times movies.
+    Nearly every list is filled from the head of the ranking, so only the ratings of those movies
+    are shuffled. The users who have rated most of the head go on down the whole ranking.
     """
     ranking = ranked(rating_counts(ratings), [F.desc("n_ratings"), "mid"]).select("mid", "rank")
     ranking, n_movies = checkpoint_and_count(ranking)
+    n_head = _HEAD_LISTS * limit
+    head = ranking.where(f"rank <= {n_head}")
+    rated = sized_join(ratings.select("uid", "mid"), head, ["mid"], lookup_bytes=n_head * ROW_BYTES)
+    seen = rated.groupBy("uid").agg(F.collect_set("rank").alias("seen"))
+    unseen = f"slice(array_except(sequence(1L, {n_head}), coalesce(seen, array())), 1, {limit})"
+    is_full = F.size("ranks") == limit
+    lists, measured = store_and_measure(
+        users.join(seen, "uid", "left").selectExpr("uid", f"{unseen} AS ranks"),
+        n_others=F.count_if(~is_full),
+    )
+    places = lists.where(is_full).selectExpr("uid", "posexplode(ranks) AS (place, rank)")
+    named = sized_join(places, head, ["rank"], lookup_bytes=n_head * ROW_BYTES)
+    found = named.selectExpr("uid", "place + 1 AS pos", "mid")
+    if not measured["n_others"]:
+        return found
+    others = lists.where(~is_full).select("uid")
+    their_ratings = KeySet(others, measured["n_others"]).rows_of(ratings)
+    return found.union(_first_unseen(others, their_ratings, ranking, n_movies, limit))
+
+
+def _first_unseen(
+    users: DataFrame, ratings: DataFrame, ranking: DataFrame, n_movies: int, limit: int
+) -> DataFrame:
+    """``(uid, pos, mid)``: each user's first unrated movies, however deep in the ranking.
+
+    Only rated movies are passed over, so a user needs as many places of the ranking beyond the
+    limit as they have rated movies. The work thus follows the ratings, not users times movies.
+    """
     size = n_movies * ROW_BYTES
     seen = sized_join(ratings.select("uid", "mid").distinct(), ranking, ["mid"], lookup_bytes=size)
     seen = checkpointed(seen.select("uid", "rank"))

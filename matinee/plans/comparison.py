@@ -9,7 +9,7 @@ from matinee.operators.vectors import N_FACTORS, Vectors
 from matinee.plans.realtime import stored_neighbours
 from matinee.session import concurrently
 from matinee.sources.delimited import rating_events
-from matinee.sources.scratch import checkpoint_and_count
+from matinee.sources.scratch import checkpoint_and_count, checkpointed
 from matinee.sources.tables import Warehouse
 
 
@@ -21,15 +21,16 @@ def run_comparison(source: Warehouse, target: Warehouse, n_factors: int = N_FACT
     """
     ratings = source.read("ratings")
     events = rating_events(source.read("rating_messages"))
-    targets, n_targets = checkpoint_and_count(later_likes(events, ratings))
-    judged = KeySet(targets.select("uid"), n_targets)
-    users = Vectors.usable(judged.joined_to(source.read("user_factors")), "uid", n_factors)
+    targets = checkpointed(later_likes(events, ratings))
+    uids, n_users = checkpoint_and_count(targets.select("uid").distinct())
+    judged = KeySet(uids, n_users)
+    users = Vectors.usable(judged.joined_once(source.read("user_factors")), "uid", n_factors)
     movies = Vectors.usable(source.read("movie_factors"), "mid", n_factors)
-    history = judged.joined_to(ratings)
+    history = judged.joined_once(ratings)
     model, popular, realtime = concurrently(
         source.spark,
         lambda: flatten(recommend(users, movies, rated=history)),
-        lambda: popular_unseen(targets.select("uid").distinct(), ratings),
+        lambda: popular_unseen(uids, ratings),
         lambda: flatten(Recommender(stored_neighbours(source)).backfill(history)),
     )
     lists = {"model": model, "popular": popular, "realtime": realtime}
